@@ -99,3 +99,23 @@ def prepare_readings(df: DataFrame, where=None, columns=None, dedup: bool = True
 def clean_readings(spark: SparkSession, base: str, where=None, columns=None) -> DataFrame:
     """``prepare_readings`` over the readings table under ``base``."""
     return prepare_readings(readings(spark, base), where=where, columns=columns)
+
+
+def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table as a stream of its Parquet files, with the table's stored schema.
+
+    A table folder is streamed as is; a table stored as a single file is
+    streamed from its folder with a file-name filter.
+    """
+    use_utc(spark)
+    path = table_path(base, name)
+    schema = spark.read.parquet(path).schema
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+    return reader.parquet(path)
