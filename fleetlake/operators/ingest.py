@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import fahrenheit, is_anomaly, utc_parts
 
 REQUIRED_KEYS = ("device_id", "timestamp", "temperature", "humidity")
-BASE64_SHAPE = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_SHAPE = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 # ISO-8601 date-time: optional fraction, optional trailing Z (no zone means UTC).
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z?$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z?\z"
 NUMERIC_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 # Epoch seconds that stay inside the timestamp range (years 0001-9999).
 EPOCH_LIMIT = 253402300799
@@ -190,7 +190,7 @@ def ledger_keys(envelopes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- telemetry
 
-TELEMETRY_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z?$"
+TELEMETRY_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z?\z"
 
 
 def parse_telemetry_time(text: Column) -> Column:

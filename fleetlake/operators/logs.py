@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import in_window, to_datetime
 
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # ASCII white space at either end (space, tab, CR, LF, VT, FF).
 ASCII_SPACE_ENDS = r"^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$"
 IPV4_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|0[0-9]{1,2}|00[0-9])"
-IPV4 = rf"^{IPV4_OCTET}\.{IPV4_OCTET}\.{IPV4_OCTET}\.{IPV4_OCTET}$"
+IPV4 = rf"^{IPV4_OCTET}\.{IPV4_OCTET}\.{IPV4_OCTET}\.{IPV4_OCTET}\z"
 
 
 def read_lines(spark, path: str) -> DataFrame:
@@ -36,7 +36,7 @@ def parse_exact_time(text, fmt: str = LOG_TIME_FORMAT, shape: str = LOG_TIME_SHA
 def whole_int(text):
     """A whole decimal number (after trimming ASCII white space) in int range; else null."""
     t = F.regexp_replace(text, ASCII_SPACE_ENDS, "")
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 def parse_log_lines(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -77,7 +77,7 @@ def safe_status_cast(lines: DataFrame, column: str = "value") -> DataFrame:
     raw = F.get(F.split(F.col(column), ",", -1), 3)
     return lines.select(F.col(column).alias("value"), raw.alias("raw_status")).select(
         "value", "raw_status",
-        F.when(F.col("raw_status").rlike(r"^[0-9]+\.?[0-9]*$"),
+        F.when(F.col("raw_status").rlike(r"^[0-9]+\.?[0-9]*\z"),
                F.col("raw_status").try_cast("double")).alias("status_value"))
 
 
