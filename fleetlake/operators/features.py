@@ -129,31 +129,59 @@ def rolling_extremes(readings: DataFrame, k: int = 10) -> DataFrame:
 def rolling_time_stats(df: DataFrame, minutes=(5, 15, 30, 60), value: str = "temperature") -> DataFrame:
     """Mean, population stddev, trend and volatility of ``value`` over (t - m, t].
 
-    ``rangeBetween`` on the microsecond clock gives the frame; the trend is the
-    slope against the per-device row number (positions in a contiguous frame
-    differ from it by a constant); the volatility uses the successive
-    differences inside the frame: the sums of ``d`` and ``d**2`` over the frame
-    minus the terms of its first row, whose difference reaches outside it.
+    Linear in the rows: running sums per device (one ordered pass), the frame
+    size from a ``count`` over the time range, and the frame's sums as the
+    difference of the running sums at its last and first row, looked up with
+    an equi-join on (device, row number).  Range frames with heavier
+    aggregates would be recomputed for every row.  The trend is the slope
+    against the position in the frame; the volatility uses the successive
+    differences inside the frame only (the first row's difference reaches
+    outside it).  Values are centred on each device's first value so the
+    running sums stay small.
     """
     base = device_window()
-    df = df.withColumns({"_r": F.row_number().over(base).cast("double"),
-                         "_t": F.unix_micros("timestamp")})
-    df = df.withColumn("_d", F.col(value) - F.lag(value).over(base))
-    cols = {}
+    run = base.rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumns({"_r": F.row_number().over(base).cast("long"), "_t": F.unix_micros("timestamp"),
+                         "_x": F.col(value) - F.first(value).over(Window.partitionBy("device_id"))})
+    df = df.withColumn("_d", F.coalesce(F.col("_x") - F.lag("_x").over(base), F.lit(0.0)))
+    df = df.withColumns({"_cx": F.sum("_x").over(run), "_cxx": F.sum(F.col("_x") * F.col("_x")).over(run),
+                         "_crx": F.sum(F.col("_r") * F.col("_x")).over(run), "_cd": F.sum("_d").over(run),
+                         "_cdd": F.sum(F.col("_d") * F.col("_d")).over(run)})
+    # Rows sharing a timestamp are all in each other's frames: the frame ends at the last of them.
+    peers = Window.partitionBy("device_id").orderBy("_t").rangeBetween(0, 0)
+    df = df.withColumns({"_e": F.max("_r").over(peers),
+                         **{f"_e{c}": F.max_by(f"_{c}", "_r").over(peers) for c in ("cx", "cxx", "crx", "cd", "cdd")}})
+    for m in minutes:
+        frame = Window.partitionBy("device_id").orderBy("_t").rangeBetween(1 - m * 60_000_000, 0)
+        df = df.withColumn(f"_k{m}", F.count("_x").over(frame))
+    look = df.select(F.col("device_id").alias("_dev"), F.col("_r").alias("_s"), F.col("_x").alias("_xs"),
+                     F.col("_cx").alias("_cxs"), F.col("_cxx").alias("_cxxs"), F.col("_crx").alias("_crxs"),
+                     F.col("_cd").alias("_cds"), F.col("_cdd").alias("_cdds"))
+    out = df
     for m in minutes:
-        w = Window.partitionBy("device_id").orderBy("_t").rangeBetween(1 - m * 60_000_000, 0)
-        k = F.count(value).over(w)
-        d_first = F.coalesce(F.min_by("_d", "_r").over(w), F.lit(0.0))
-        n_d = k - 1
-        s1 = F.coalesce(F.sum("_d").over(w), F.lit(0.0)) - d_first
-        s2 = F.coalesce(F.sum(F.col("_d") * F.col("_d")).over(w), F.lit(0.0)) - d_first * d_first
-        var_d = F.greatest(s2 / n_d - F.pow(s1 / n_d, 2), F.lit(0.0))
-        ok = k >= 2
-        cols[f"temp_mean_{m}m"] = F.when(ok, F.avg(value).over(w))
-        cols[f"temp_std_{m}m"] = F.when(ok, F.stddev_pop(value).over(w))
-        cols[f"temp_trend_{m}m"] = F.when(ok, F.regr_slope(value, "_r").over(w))
-        cols[f"temp_volatility_{m}m"] = F.when(ok, F.sqrt(var_d))
-    return df.withColumns(cols).drop("_r", "_t", "_d")
+        out = out.withColumn("_start", F.col("_e") - F.col(f"_k{m}") + 1)
+        j = out.join(look, (out["device_id"] == look["_dev"]) & (out["_start"] == look["_s"]), "left")
+        n = F.col(f"_k{m}").cast("double")
+        sx = F.col("_ecx") - F.col("_cxs") + F.col("_xs")
+        sxx = F.col("_ecxx") - F.col("_cxxs") + F.col("_xs") * F.col("_xs")
+        srx = F.col("_ecrx") - F.col("_crxs") + F.col("_s") * F.col("_xs") - F.col("_s") * sx
+        si = n * (n - 1) / 2
+        sii = (n - 1) * n * (2 * n - 1) / 6
+        sd = F.col("_ecd") - F.col("_cds")
+        sdd = F.col("_ecdd") - F.col("_cdds")
+        mean_c = sx / n
+        var = F.greatest(sxx / n - mean_c * mean_c, F.lit(0.0))
+        var_d = F.greatest(sdd / (n - 1) - F.pow(sd / (n - 1), 2), F.lit(0.0))
+        ok = F.col(f"_k{m}") >= 2
+        out = j.withColumns({
+            f"temp_mean_{m}m": F.when(ok, F.col(value) - F.col("_x") + mean_c),
+            f"temp_std_{m}m": F.when(ok, F.sqrt(var)),
+            f"temp_trend_{m}m": F.when(ok, (n * srx - si * sx) / (n * sii - si * si)),
+            f"temp_volatility_{m}m": F.when(ok, F.sqrt(var_d)),
+        }).drop("_dev", "_s", "_xs", "_cxs", "_cxxs", "_crxs", "_cds", "_cdds", "_start")
+    helpers = ["_r", "_t", "_x", "_d", "_cx", "_cxx", "_crx", "_cd", "_cdd", "_e", "_ecx", "_ecxx", "_ecrx",
+               "_ecd", "_ecdd"] + [f"_k{m}" for m in minutes]
+    return out.drop(*helpers)
 
 
 ROLLING_TIME_COLUMNS = [f"temp_{s}_{m}m" for m in (5, 15, 30, 60) for s in ("mean", "std", "trend", "volatility")]
