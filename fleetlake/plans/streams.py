@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.session import new_path
 from fleetlake.streaming import jobs
 
 
@@ -38,3 +39,13 @@ def stream_rule_score(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_live_features(spark: SparkSession, base: str) -> DataFrame:
     return jobs.run_live_features(spark, base)
+
+
+def stream_anomaly_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Train the forest and threshold in batch, then score the reading stream with them."""
+    from fleetlake.plans import scoring
+    model = new_path(spark, "anomaly_model")
+    scoring.batch_anomaly_scoring(spark, base, output=model)
+    forest = spark.read.parquet(f"{model}/forest")
+    threshold = spark.read.parquet(f"{model}/threshold").first()["threshold"]
+    return jobs.run_anomaly_scoring(spark, base, forest, threshold, sample=scoring.FOREST_SAMPLE)

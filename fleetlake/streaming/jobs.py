@@ -306,3 +306,82 @@ def run_live_features(spark: SparkSession, base: str, out: str | None = None) ->
     _await(q)
     return spark.read.schema(LIVE_SCHEMA).parquet(f"{out}/table")
 
+
+
+SCORED_SCHEMA = T.StructType([
+    T.StructField("record_seq", T.LongType()), T.StructField("device_id", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("anomaly_score", T.DoubleType()),
+    T.StructField("threshold", T.DoubleType()), T.StructField("is_anomaly", T.BooleanType())])
+ROW_HISTORY = 29
+
+
+def features_from_history(rows: pd.DataFrame) -> pd.DataFrame:
+    """The 20 model features for rows sorted by time, using only earlier rows of the frame."""
+    out = pd.DataFrame(index=rows.index)
+    ts = pd.to_datetime(rows["timestamp"])
+    for m in ("temperature", "humidity", "pressure"):
+        out[m] = rows[m].astype("float64")
+    out["hour"] = ts.dt.hour
+    out["day_of_week"] = ts.dt.weekday
+    out["is_weekend"] = (ts.dt.weekday >= 5).astype(int)
+    for m in ("temperature", "humidity", "pressure"):
+        s = rows[m].astype("float64")
+        out[f"{m}_rolling_mean_5"] = s.rolling(5).mean()
+        out[f"{m}_rolling_std_5"] = s.rolling(5).std()
+        out[f"{m}_rolling_mean_30"] = s.rolling(30).mean()
+    for m in ("temperature", "humidity"):
+        for k in (1, 5):
+            out[f"{m}_lag_{k}"] = rows[m].astype("float64").shift(k)
+    ratio = out["temperature"] / (out["humidity"] + 1)
+    out["temp_humidity_ratio"] = ratio.where(np.isfinite(ratio))
+    return out[feats.FEATURE_COLUMNS]
+
+
+def run_anomaly_scoring(spark: SparkSession, base: str, forest: DataFrame, threshold: float,
+                        sample: int = 256, out: str | None = None) -> DataFrame:
+    """Score arriving readings with a saved forest and threshold.
+
+    Each device keeps its last 29 readings as state, so the features of an
+    arriving reading (rolling statistics and lags) are the batch ones however
+    the stream is split into micro-batches; rows without full history get no
+    score, as in batch.
+    """
+    from fleetlake.operators import models
+    out = out or new_path(spark, "stream_anomaly_scoring")
+    ship_package(spark)
+    nodes = forest.toPandas()
+    trees = [g.sort_values("node").reset_index(drop=True) for _, g in nodes.groupby("tree")]
+    bc = spark.sparkContext.broadcast(trees)
+    c = models.average_path_length(sample)
+    src = stream_table(spark, base, "readings")
+    df = src.withColumns({m: nan_to_null(m) for m in MEASURES}).select(
+        "record_seq", "device_id", "timestamp", *MEASURES)
+
+    def update(key, pdfs, state):
+        new = _sorted_rows(pdfs).drop_duplicates("record_seq")
+        hist = pd.read_json(state.get[0], orient="split") if state.exists else new.iloc[0:0]
+        if len(hist):
+            hist["timestamp"] = pd.to_datetime(hist["timestamp"], unit="us")
+        both = pd.concat([hist, new], ignore_index=True).drop_duplicates("record_seq")
+        both = both.sort_values(["timestamp", "record_seq"], kind="mergesort").reset_index(drop=True)
+        fx = features_from_history(both)
+        fresh = both["record_seq"].isin(set(new["record_seq"].tolist())) & fx.notna().all(axis=1)
+        x = fx[fresh].to_numpy(dtype="float64")
+        total = np.zeros(len(x))
+        for tree in bc.value:
+            total += models._path_lengths(x, tree)
+        scores = np.power(2.0, -(total / max(len(bc.value), 1)) / c) if len(x) else np.zeros(0)
+        keep = both.tail(ROW_HISTORY).copy()
+        keep["timestamp"] = keep["timestamp"].astype("datetime64[us]").astype("int64")
+        state.update((keep.to_json(orient="split", index=False),))
+        rows = both[fresh]
+        yield pd.DataFrame({"record_seq": rows["record_seq"].values, "device_id": key[0],
+                            "timestamp": rows["timestamp"].values, "anomaly_score": scores,
+                            "threshold": threshold, "is_anomaly": scores > threshold})
+
+    scored = df.groupBy("device_id").applyInPandasWithState(
+        update, SCORED_SCHEMA, HISTORY_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    q = (scored.writeStream.format("parquet").option("path", f"{out}/table")
+               .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    _await(q)
+    return spark.read.schema(SCORED_SCHEMA).parquet(f"{out}/table")
