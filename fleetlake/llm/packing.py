@@ -15,7 +15,7 @@ them evenly even if a third of all documents have the same length.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
