@@ -119,7 +119,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     spark = pieces.sparkSession
     root = new_path(spark, "packing")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rank_in_size(pieces, parts).write.parquet(f"{root}/pieces")
+    pieces.write.parquet(f"{root}/unranked")  # ranking reads them twice
+    rank_in_size(spark.read.parquet(f"{root}/unranked"), parts).write.parquet(f"{root}/pieces")
     pieces = spark.read.parquet(f"{root}/pieces")
     waiting = Counter({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()})
     taken, gaps, sequences, rounds = Counter(), Counter(), 0, 0

@@ -34,19 +34,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
 class WordMemo(dict):
     """Values of words, worked out for all new words of a slice at once and kept while they fit.
 
-    ``evaluate`` maps a list of distinct words to their values.  At ``limit`` words the
-    memo starts afresh, so its memory stays bounded however many words a corpus has.
+    ``evaluate`` maps a list of distinct words to their values.  Beyond ``limit`` words only
+    those of the current slice stay, so memory is bounded however many words a corpus has.
     """
 
-    def __init__(self, evaluate: Callable[[list[bytes]], Iterable], limit: int = 500_000):
+    def __init__(self, evaluate: Callable[[list[bytes]], Iterable], limit: int = 600_000):
         super().__init__()
         self.evaluate, self.limit = evaluate, limit
 
     def learn(self, texts: Iterable[list[bytes]]) -> None:
-        new = set().union(*texts).difference(self)
-        if len(self) + len(new) > self.limit and len(self):
+        needed = set().union(*texts)
+        new = needed.difference(self)
+        if len(self) + len(new) > self.limit:
+            kept = {w: self[w] for w in needed if w in self}
             self.clear()
-            new = set().union(*texts)
+            self.update(kept)
         words = list(new)
         collecting = gc.isenabled()
         gc.disable()  # many small objects and no cycles: collecting would only walk them again and again
