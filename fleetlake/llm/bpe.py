@@ -17,6 +17,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,12 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
+def slices(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Parts of an array of ids, each up to one of ``ends``, as little-endian unsigned 32-bit numbers."""
+    data, cuts = ids.astype("<u4").tobytes(), (4 * ends).tolist()
+    return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
+
 class WordBpe:
     """Encoder and decoder for one tokenizer file."""
 
@@ -106,14 +113,14 @@ class WordBpe:
         found.append(token)
         return found
 
-    def merge(self, words: list[list[int]]) -> list[list[int]]:
-        """Exact merging of every word at once.
+    def merge(self, words: list[list[int]]) -> list[bytes]:
+        """Exact merging of every word at once; the ids come as in ``encode_words``.
 
         Each step replaces, in every word, the best-ranked pair of neighbours at all
         its places from left to right, until no word has a pair left that merges.
         """
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        symbols = np.fromiter((s for w in words for s in w), np.int64, sizes.sum())
+        symbols = np.fromiter(chain.from_iterable(words), np.int64, sizes.sum())
         owner = np.repeat(np.arange(len(words)), sizes)
         done_symbols, done_owners = [], []
         while len(symbols):
@@ -137,8 +144,7 @@ class WordBpe:
         symbols, owner = np.concatenate([*done_symbols, symbols]), np.concatenate([*done_owners, owner])
         order = np.argsort(owner, kind="stable")
         cuts = np.cumsum(np.bincount(owner, minlength=len(words)))
-        flat = symbols[order].tolist()
-        return [flat[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
+        return slices(symbols[order], cuts)
 
     def symbols(self, token: str) -> list[int]:
         """The ids of a string's single letters, the last one with the suffix if the string has it."""
@@ -155,23 +161,23 @@ class WordBpe:
         if len(new):
             pairs = [[x for x in (code // (self.size + 1), code % (self.size + 1) - 1) if x >= 0] for code in new.tolist()]
             merged = self.merge([[s for t in pair for s in self.symbols(self.tokens[t])] for pair in pairs])
-            stands = [a == b for a, b in zip(merged, pairs)]
+            stands = [ids == np.array(pair, "<u4").tobytes() for ids, pair in zip(merged, pairs)]
             known, stands = np.concatenate([self.known, new]), np.concatenate([self.stands, stands])
             order = np.argsort(known)
             self.known, self.stands = known[order], stands[order].astype(bool)
         return self.stands[np.searchsorted(self.known, codes)]
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of each word (bytes without white space)."""
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word (without white space) as little-endian unsigned 32-bit numbers."""
         if len(self.known) > 2_000_000:
             self.known, self.stands = self.known[:0], self.stands[:0]
         cut = [self.pieces(word) for word in words]
         pieces = list({p for parts in cut for p in parts if isinstance(p, str)})
-        ids: dict[str | int, list[int]] = {i: [i] for i in self.special.values()}
+        ids: dict[str | int, bytes] = {i: np.array([i], "<u4").tobytes() for i in self.special.values()}
         if pieces:
             proposals = [self.propose(piece) for piece in pieces]
             sizes = np.fromiter(map(len, proposals), np.int64, len(proposals))
-            left = np.fromiter((t for p in proposals for t in p), np.int64, sizes.sum())
+            left = np.fromiter(chain.from_iterable(proposals), np.int64, sizes.sum())
             ends = np.cumsum(sizes) - 1
             right = np.append(left[1:], -1)
             right[ends] = -1
@@ -181,12 +187,12 @@ class WordBpe:
             good[tested] = self.compatible(left[tested], right[tested])
             failing = np.unique(np.repeat(np.arange(len(sizes)), sizes)[~good]).tolist()
             exact = self.merge([self.symbols(pieces[k] + self.end) for k in failing])
-            ids.update(zip(pieces, proposals))
+            ids.update(zip(pieces, slices(left, ends + 1)))
             ids.update(zip((pieces[k] for k in failing), exact))
-        return [ids[parts[0]] if len(parts) == 1 else [t for p in parts for t in ids[p]] for parts in cut]
+        return [ids[parts[0]] if len(parts) == 1 else b"".join([ids[p] for p in parts]) for parts in cut]
 
     def encode(self, text: bytes) -> list[int]:
-        return [t for word in self.encode_words(text.split()) for t in word]
+        return np.frombuffer(b"".join(self.encode_words(text.split())), "<u4").tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens, joined by spaces: the file names no decoder."""
@@ -203,7 +209,7 @@ def load(path: str) -> WordBpe:
 def token_ids_memo(path: str) -> WordMemo:
     """Word to its ids as little-endian unsigned 32-bit bytes; it outlives a task."""
     bpe = load(path)
-    return WordMemo(lambda words: [np.array(ids, "<u4").tobytes() for ids in bpe.encode_words(words)])
+    return WordMemo(bpe.encode_words)
 
 
 @lru_cache(maxsize=2)
@@ -212,10 +218,11 @@ def rendered_memo(path: str) -> WordMemo:
     bpe = load(path)
 
     def render(words: list[bytes]) -> Iterator[tuple[int, bytes, bytes]]:
-        for ids in bpe.encode_words(words):
+        for packed in bpe.encode_words(words):
+            ids = np.frombuffer(packed, "<u4").tolist()
             yield len(ids), " ".join(map(str, ids)).encode(), bpe.decode(ids).encode()
 
-    return WordMemo(render)
+    return WordMemo(render, 700_000)
 
 
 def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:

@@ -38,7 +38,7 @@ class WordMemo(dict):
     those of the current slice stay, so memory is bounded however many words a corpus has.
     """
 
-    def __init__(self, evaluate: Callable[[list[bytes]], Iterable], limit: int = 600_000):
+    def __init__(self, evaluate: Callable[[list[bytes]], Iterable], limit: int = 1_200_000):
         super().__init__()
         self.evaluate, self.limit = evaluate, limit
 
