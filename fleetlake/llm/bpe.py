@@ -222,7 +222,7 @@ def rendered_memo(path: str) -> WordMemo:
             ids = np.frombuffer(packed, "<u4").tolist()
             yield len(ids), " ".join(map(str, ids)).encode(), bpe.decode(ids).encode()
 
-    return WordMemo(render, 700_000)
+    return WordMemo(render, 400_000)
 
 
 def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:

@@ -103,7 +103,7 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray, steps: int = 100, penalt
     return model
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, most: int = 1500) -> ToxicityModel:
+def fit_on_labels(documents: DataFrame, labels: DataFrame, most: int = 1000) -> ToxicityModel:
     """A model from labelled documents: at most ``most`` toxic and ``most`` other ones.
 
     If there are more, those whose ids hash lowest are taken, whole texts each.
