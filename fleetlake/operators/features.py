@@ -242,14 +242,16 @@ def score_rule_sequence(temps, hums, press, accepted):
 
     1.0 for an impossible value; 0.8 for a jump over the limit from the last
     accepted temperature; else 0.0 and the reading becomes the accepted one.
-    Missing values take their defaults.
+    Missing values take their defaults, but an accepted reading without a
+    temperature has none to jump from, which ``accepted`` = None stands for.
     """
     t_lo, t_hi = RULE_LIMITS["temperature"]
     h_lo, h_hi = RULE_LIMITS["humidity"]
     p_lo, p_hi = RULE_LIMITS["pressure"]
     scores = []
     for t, h, p in zip(temps, hums, press):
-        t = RULE_DEFAULTS["temperature"] if t is None or math.isnan(t) else t
+        missing = t is None or math.isnan(t)
+        t = RULE_DEFAULTS["temperature"] if missing else t
         h = RULE_DEFAULTS["humidity"] if h is None or math.isnan(h) else h
         p = RULE_DEFAULTS["pressure"] if p is None or math.isnan(p) else p
         if t < t_lo or t > t_hi or h < h_lo or h > h_hi or p < p_lo or p > p_hi:
@@ -258,7 +260,7 @@ def score_rule_sequence(temps, hums, press, accepted):
             scores.append(0.8)
         else:
             scores.append(0.0)
-            accepted = t
+            accepted = None if missing else t
     return scores, accepted
 
 

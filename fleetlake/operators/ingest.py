@@ -119,7 +119,8 @@ def transform_records(envelopes: DataFrame) -> DataFrame:
         F.when(F.col("_ok"), data).alias("data"),
         # Kept for downstream jobs (stream landing, de-duplication); not part of the record result.
         F.col("kinesis"),
-        F.when(F.col("_ok"), F.try_variant_get("_v", "$.pressure", "double")).alias("pressure"),
+        F.when(F.col("_ok") & (json_kind(field(F.col("_v"), "pressure")) == "number"),
+               F.try_variant_get("_v", "$.pressure", "double")).alias("pressure"),
     )
 
 

@@ -201,7 +201,7 @@ def slow_invocations(logs: DataFrame, as_of, ms: float = 5000, hours: int = 1) -
     end = to_datetime(as_of)
     df = logs.filter(in_window("log_time", end - dt.timedelta(hours=hours), end))
     v = _json_object()
-    df = logs.select("log_time", v.alias("_v"))
+    df = df.select("log_time", v.alias("_v"))
     duration_kind = F.schema_of_variant(F.variant_get("_v", "$.durationMs", "variant"))
     numeric = F.coalesce(duration_kind.rlike(NUMERIC_KINDS), F.lit(False))
     df = df.select("log_time",

@@ -49,12 +49,8 @@ def _label_match(match: dict) -> Column:
     return cond
 
 
-def snapshot_values(metrics: DataFrame, spec=SNAPSHOT_METRICS, period: int = PERIOD_S) -> DataFrame:
-    """Per hour ``hour_start`` and snapshot column: mean of that hour's period averages.
-
-    The snapshot taken at ``as_of`` covers [as_of - 1 hour, as_of); for
-    ``as_of`` on the hour this is the clock hour before it.
-    """
+def period_averages(metrics: DataFrame, spec=SNAPSHOT_METRICS, period: int = PERIOD_S) -> DataFrame:
+    """The mean ``value`` of each snapshot column (``name``) in each period, all series pooled."""
     parts = []
     for name, (metric, match) in spec.items():
         pts = metrics.filter((F.col("metric") == metric) & _label_match(match) & F.col("value").isNotNull())
@@ -62,10 +58,18 @@ def snapshot_values(metrics: DataFrame, spec=SNAPSHOT_METRICS, period: int = PER
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
-    per_period = df.groupBy("name", F.date_trunc("hour", "timestamp").alias("hour_start"),
-                            epoch_period_start("timestamp", period).alias("period_start")) \
-                   .agg(F.avg("value").alias("_avg"))
-    return per_period.groupBy("name", "hour_start").agg(F.avg("_avg").alias("value"))
+    return df.groupBy("name", F.date_trunc("hour", "timestamp").alias("hour_start"),
+                      epoch_period_start("timestamp", period).alias("period_start")) \
+             .agg(F.sum("value").alias("_sum"), F.count("value").alias("_n"))
+
+
+def snapshot_values(metrics: DataFrame, spec=SNAPSHOT_METRICS, period: int = PERIOD_S) -> DataFrame:
+    """Per hour ``hour_start`` and snapshot column: mean of that hour's period averages.
+
+    For ``as_of`` on the hour this is the snapshot of the clock hour before it.
+    """
+    return period_averages(metrics, spec, period).groupBy("name", "hour_start").agg(
+        F.avg(F.col("_sum") / F.col("_n")).alias("value"))
 
 
 def metric_snapshot(metrics: DataFrame, as_of, spec=SNAPSHOT_METRICS, period: int = PERIOD_S) -> DataFrame:
@@ -73,7 +77,8 @@ def metric_snapshot(metrics: DataFrame, as_of, spec=SNAPSHOT_METRICS, period: in
     end = to_datetime(as_of)
     window = metrics.filter((F.col("timestamp") >= as_timestamp(end - dt.timedelta(hours=1)))
                             & (F.col("timestamp") < as_timestamp(end)))
-    vals = snapshot_values(window, spec, period)
+    vals = period_averages(window, spec, period).groupBy("name", "period_start").agg(
+        (F.sum("_sum") / F.sum("_n")).alias("value"))
     wide = vals.agg(*[F.avg(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in spec])
     return wide.select(as_timestamp(end).alias("as_of"),
                        *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in spec])

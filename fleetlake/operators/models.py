@@ -43,18 +43,36 @@ def forest_sample(features: DataFrame, key: str, columns: list[str], trees: int,
                   seed: int) -> DataFrame:
     """``sample`` rows per tree, chosen by the smallest hashes of (key, seed, tree).
 
-    A first Bernoulli pass keeps about four times the rows all trees need
-    (bounded, whatever the table size), then each kept row gets a hash per
-    tree and a per-tree top-``sample`` picks the tree's rows.
+    Every row may enter every tree.  Each partition keeps its own smallest hashes
+    per tree in one pass, and the smallest of those make the tree's rows, so the
+    result doesn't depend on how the rows are partitioned.
     """
-    n = features.count()
-    want = min(1.0, 4.0 * trees * sample / max(n, 1))
-    u = (F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53))
-    pool = features.filter(u < want).select(key, *columns)
-    per_tree = pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    per_tree = per_tree.withColumn("_h", F.xxhash64(F.col(key), F.lit(seed), F.col("tree")))
-    w = Window.partitionBy("tree").orderBy("_h")
-    return per_tree.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= sample).drop("_rn", "_h")
+    rows = features.select(key, *columns, F.xxhash64(F.col(key), F.lit(seed)).alias("_h"))
+
+    def smallest(batches):
+        pool = None
+        for pdf in batches:
+            pool = pdf if pool is None else pd.concat([pool, pdf], ignore_index=True)
+            keep = np.unique(np.concatenate([at for at, _ in _per_tree(pool["_h"], trees, sample)]))
+            pool = pool.iloc[keep].reset_index(drop=True)
+        if pool is not None:
+            for tree, (at, hashes) in enumerate(_per_tree(pool["_h"], trees, sample)):
+                yield pool.iloc[at].assign(tree=tree, _h=hashes)
+
+    schema = T.StructType([*rows.schema.fields, T.StructField("tree", T.IntegerType())])
+    w = Window.partitionBy("tree").orderBy("_h", key)
+    chosen = rows.mapInPandas(smallest, schema).withColumn("_rn", F.row_number().over(w))
+    return chosen.filter(F.col("_rn") <= sample).drop("_rn", "_h")
+
+
+def _per_tree(hashes: pd.Series, trees: int, sample: int):
+    """For each tree the places of its ``sample`` smallest hashes, and those hashes."""
+    base = hashes.to_numpy().astype("int64").view("uint64")
+    for tree in range(trees):
+        mixed = (base ^ np.uint64(tree + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)).view("int64")
+        at = np.argpartition(mixed, sample - 1)[:sample] if len(mixed) > sample else np.arange(len(mixed))
+        yield at, mixed[at]
 
 
 def _grow_tree(x: np.ndarray, rng: np.random.Generator, height_limit: int, cut: str) -> list[tuple]:
@@ -185,10 +203,10 @@ def exact_percentile(df: DataFrame, column: str, q: float, accuracy: int | None
         if (below <= k_lo and below + inside > k_hi) or (lo_q == 0.0 and hi_q == 1.0):
             break
         eps *= 4
-    ranked = (vals.filter(F.col("v").between(lo, hi))
-                  .withColumn("_r", F.row_number().over(Window.orderBy("v")) - 1 + below)
-                  .filter(F.col("_r").isin(k_lo, k_hi)).collect())
-    at = {r["_r"]: r["v"] for r in ranked}
+    # Equal values are counted first, so ties take one row however many there are.
+    counted = vals.filter(F.col("v").between(lo, hi)).groupBy("v").count()
+    upto = counted.withColumn("_end", F.sum("count").over(Window.orderBy("v")) + below)
+    at = {k: upto.filter(F.col("_end") > k).agg(F.min("v")).first()[0] for k in {k_lo, k_hi}}
     return at[k_lo] + (at[k_hi] - at[k_lo]) * (pos - k_lo)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from fleetlake.functions.columns import as_timestamp
 from fleetlake.operators import ingest as ops
-from fleetlake.session import new_path
+from fleetlake.session import new_path, path_exists
 from fleetlake.sources.sinks import read_back, write_partitioned
 from fleetlake.sources.tables import TELEMETRY_SCHEMA, read_table, table_path
 
@@ -25,14 +25,15 @@ def skip_processed(spark: SparkSession, base: str, cutoff="2025-03-01 00:00:00",
                    ledger_path: str | None = None) -> DataFrame:
     """Envelopes arriving at or after ``cutoff`` whose key was never processed.
 
-    The ledger starts as the keys of envelopes before ``cutoff`` and is stored
+    A new ledger starts as the keys of envelopes before ``cutoff`` and is stored
     as Parquet; the output keys are appended to it, so rerunning the same batch
-    outputs nothing.  Returns the rows of this run.
+    with the same ``ledger_path`` outputs nothing.  Returns the rows of this run.
     """
     env = read_table(spark, base, "envelopes")
     arrival = F.col("kinesis.approximateArrivalTimestamp")
     ledger_path = ledger_path or new_path(spark, "processed_ledger")
-    ops.ledger_keys(env.filter(arrival < as_timestamp(cutoff))).write.mode("overwrite").parquet(ledger_path)
+    if not path_exists(spark, ledger_path):
+        ops.ledger_keys(env.filter(arrival < as_timestamp(cutoff))).write.parquet(ledger_path)
     batch = env.filter(arrival >= as_timestamp(cutoff))
     out = ops.skip_processed(batch, spark.read.parquet(ledger_path))
     run = new_path(spark, "skip_processed_run")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.operators import logs as ops
@@ -14,7 +15,8 @@ DEFAULT_AS_OF = "2025-04-01 00:00:00"
 
 LOG_ETL_SCHEMA = T.StructType([
     T.StructField("event_timestamp", T.TimestampType()), T.StructField("user_id", T.StringType()),
-    T.StructField("http_status_code", T.IntegerType()), T.StructField("domain", T.StringType())])
+    T.StructField("http_status_code", T.IntegerType()), T.StructField("host", T.StringType()),
+    T.StructField("domain", T.StringType())])
 
 
 def parsed_logs(spark: SparkSession, base: str) -> DataFrame:
@@ -25,13 +27,13 @@ def parsed_logs(spark: SparkSession, base: str) -> DataFrame:
 def log_etl(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Daily access-log job: parse the raw lines and write Parquet partitioned by domain.
 
-    Returns the written table read back.  A null domain lands in the default
-    partition and reads back as null.
+    Returns the written table read back.  A folder name can't tell an empty domain from
+    a missing one, so the rows also hold it, as ``host``.
     """
     out = output or new_path(spark, "log_etl")
-    write_partitioned(parsed_logs(spark, base), out, ["domain"], mode="overwrite")
+    write_partitioned(parsed_logs(spark, base).withColumn("host", F.col("domain")), out, ["domain"], mode="overwrite")
     return read_back(spark, out, LOG_ETL_SCHEMA).select(
-        "event_timestamp", "user_id", "domain", "http_status_code")
+        "event_timestamp", "user_id", F.col("host").alias("domain"), "http_status_code")
 
 
 def safe_status_cast(spark: SparkSession, base: str) -> DataFrame:

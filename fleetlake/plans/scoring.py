@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import features as feats
 from fleetlake.operators import models
 from fleetlake.operators import scoring as ops
+from fleetlake.operators.reports import hourly_summary
 from fleetlake.session import new_path
 from fleetlake.sources.sinks import export_csv
 from fleetlake.sources.tables import prepare_readings, readings
@@ -125,13 +126,19 @@ def blend_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def triage(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Route blended scores; rows are written partitioned by route."""
+    """Route blended scores; rows are written partitioned by route.
+
+    Readings that are only kept in aggregate feed an hourly summary, written to the
+    folder ``hourly`` beside the routes' folder ``rows``.
+    """
     out = output or new_path(spark, "triage")
     blended = blend_scores(spark, base)
     routed = blended.select("record_seq", "combined", ops.triage_route(F.col("combined")).alias("route"))
-    routed.write.mode("overwrite").partitionBy("route").parquet(out)
-    return spark.read.schema("record_seq bigint, combined double, route string").parquet(out) \
-                .select("record_seq", "combined", "route")
+    routed.write.mode("overwrite").partitionBy("route").parquet(f"{out}/rows")
+    written = spark.read.schema("record_seq bigint, combined double, route string").parquet(f"{out}/rows")
+    quiet = readings(spark, base).join(written.filter("route = 'aggregate'").select("record_seq"), "record_seq", "left_semi")
+    hourly_summary(quiet).write.mode("overwrite").parquet(f"{out}/hourly")
+    return written.select("record_seq", "combined", "route")
 
 
 def anomaly_score_timeline(spark: SparkSession, base: str) -> DataFrame:

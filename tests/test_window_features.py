@@ -54,7 +54,7 @@ def test_rolling_time_stats_brute_force(spark, data_dir):
 
 
 def test_rule_score_brute_force(spark, data_dir):
-    base = f"{data_dir}/sf0.001"
+    base = f"{data_dir}/sf0.01"
     df = prepare_readings(readings(spark, base),
                           columns=["device_id", "timestamp", "temperature", "humidity", "pressure"]).toPandas()
     df = df.sort_values(["device_id", "timestamp", "record_seq"])
@@ -71,6 +71,7 @@ def test_rule_score_brute_force(spark, data_dir):
                 want[row.record_seq] = 0.8
             else:
                 want[row.record_seq] = 0.0
-                accepted = t
+                # An accepted reading without a temperature allows any next one.
+                accepted = None if pd.isna(row.temperature) else t
     got = {r["record_seq"]: r["score"] for r in features.rule_score(readings(spark, base)).collect()}
     assert got == want
