@@ -21,11 +21,11 @@ from fleetlake.llm.texts import WordMemo, text_slices
 from fleetlake.session import ship_package
 
 #: Lengths of n-grams, word start and end counted as characters.
-LENGTHS = range(3, 8)
+LENGTHS = range(3, 10)
 #: N-grams are hashed into so many features.
 FEATURES = 1 << 20
 #: Words that every text has besides its own and that say nothing: steadies very short texts.
-NEUTRAL_WORDS = 10
+NEUTRAL_WORDS = 5
 
 
 @dataclass
@@ -55,6 +55,42 @@ def ngrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found).astype(np.int64), np.concatenate(owners)
 
 
+def margin(model: ToxicityModel, text: bytes) -> float:
+    """The logit of a text's score."""
+    words = text.lower().split()
+    return float(model.weights[ngrams(words)[0]].sum() / (len(words) + NEUTRAL_WORDS) + model.bias)
+
+
+def fit_calibrated(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
+    """``fit_toxicity``, with scores that are probabilities for texts outside the training set.
+
+    A classifier with so many features is too sure of its own training texts.  So each
+    half is scored by a model of the other one, and a logistic curve through these
+    margins stretches and shifts the final model's.
+    """
+    toxic = np.asarray(toxic, float)
+    model, half = fit_toxicity(texts, toxic), np.zeros(len(toxic), bool)
+    for kind in (0, 1):
+        half[np.flatnonzero(toxic == kind)[::2]] = True
+    if min(toxic[half].sum(), toxic[~half].sum(), (1 - toxic[half]).sum(), (1 - toxic[~half]).sum()) < 5:
+        return model
+    margins = np.zeros(len(toxic))
+    for part in (half, ~half):
+        other = fit_toxicity([t for t, p in zip(texts, part) if not p], toxic[~part])
+        margins[part] = [margin(other, t) for t, p in zip(texts, part) if p]
+    margins = np.clip(margins, -5, 5)  # a mislabelled text shouldn't flatten the curve
+    # Targets just short of 0 and 1 keep the curve finite if the margins separate both kinds.
+    target = np.where(toxic > 0, 1 - 1 / (toxic.sum() + 2), 1 / (len(toxic) - toxic.sum() + 2))
+    columns, curve = np.stack([margins, np.ones(len(toxic))]), np.array([1.0, 0.0])
+    for _ in range(50):  # Newton's method
+        guess = 1 / (1 + np.exp(-curve @ columns))
+        curve = curve - np.linalg.solve(columns * (guess * (1 - guess)) @ columns.T + 1e-3 * np.eye(2),
+                                        columns @ (guess - target) + 1e-3 * (curve - [1, 0]))
+    if not np.isfinite(curve).all() or curve[0] <= 0:
+        return model
+    return ToxicityModel((model.weights * curve[0]).astype(np.float32), float(model.bias * curve[0] + curve[1]))
+
+
 def fit_toxicity(texts: list[bytes], toxic: np.ndarray, steps: int = 100, penalty: float = 1e-4) -> ToxicityModel:
     """Logistic regression on the scaled n-gram shares of whole texts.
 
@@ -113,7 +149,7 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, most: int = 1000) ->
     chosen = [known.filter(F.col("toxic") == kind).orderBy("place", "doc_id").limit(most) for kind in (0, 1)]
     chosen = chosen[0].union(chosen[1]).select("doc_id", "toxic").distinct()
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").toArrow()
-    return fit_toxicity([t or b"" for t in rows.column("text").cast(pa.binary()).to_pylist()], rows.column("toxic").to_numpy())
+    return fit_calibrated([t or b"" for t in rows.column("text").cast(pa.binary()).to_pylist()], rows.column("toxic").to_numpy())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *keep: str | Column) -> DataFrame:
