@@ -84,8 +84,9 @@ def fit_calibrated(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
     columns, curve = np.stack([margins, np.ones(len(toxic))]), np.array([1.0, 0.0])
     for _ in range(50):  # Newton's method
         guess = 1 / (1 + np.exp(-curve @ columns))
-        curve = curve - np.linalg.solve(columns * (guess * (1 - guess)) @ columns.T + 1e-3 * np.eye(2),
-                                        columns @ (guess - target) + 1e-3 * (curve - [1, 0]))
+        slope = columns @ (guess - target) + 1e-3 * (curve - [1, 0])
+        step = np.linalg.solve(columns * (guess * (1 - guess)) @ columns.T + 1e-3 * np.eye(2), slope)
+        curve = curve - np.clip(step, -0.5, 0.5)
     if not np.isfinite(curve).all() or curve[0] <= 0:
         return model
     return ToxicityModel((model.weights * curve[0]).astype(np.float32), float(model.bias * curve[0] + curve[1]))
