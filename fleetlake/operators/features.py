@@ -475,11 +475,11 @@ def assign_site(readings: DataFrame, metrics: DataFrame, as_of, capacity: float
 def restrict_rows(readings: DataFrame, accounts: DataFrame, account_id: str) -> DataFrame:
     """Readings of devices granted to one account (a filter, not a security boundary).
 
-    The grant list of one account is small; it is broadcast into a semi join.
+    Spark picks the join by the size of the grant list.
     """
     grants = (accounts.filter(F.col("account_id") == account_id)
                       .select(F.explode("granted_devices").alias("device_id")).distinct())
-    return readings.join(F.broadcast(grants), "device_id", "left_semi").select(*readings.columns)
+    return readings.join(grants, "device_id", "left_semi").select(*readings.columns)
 
 
 # ---------------------------------------------------------------- maintenance features

@@ -241,3 +241,68 @@ def storage_tier_report(objects: DataFrame, as_of, ages=(30, 90, 365)) -> DataFr
              .when(age < a3, f"{a2}_to_{a3 - 1}").otherwise(f"over_{a3}"))
     return objects.groupBy(tier.alias("tier"), "storage_class").agg(
         F.count("*").alias("objects"), F.sum("size").cast("long").alias("bytes"))
+
+
+def _usable_points(metrics: DataFrame, metric: str, label: str) -> DataFrame:
+    """Points of one metric with the label and a real value: label, ``timestamp``, ``value``."""
+    points = metrics.filter((F.col("metric") == metric) & F.col("value").isNotNull() & ~F.isnan("value"))
+    return points.select(F.try_element_at("labels", F.lit(label)).alias(label), "timestamp", "value").filter(F.col(label).isNotNull())
+
+
+def shard_doubling_plan(metrics: DataFrame, start: int = 1, per_shard: float = 800.0, max_shards: int = 10) -> DataFrame:
+    """Shards of each stream, minute by minute, if their number doubles whenever it is too small.
+
+    The number only ever takes a few values, so no row-by-row replay is needed: for each
+    value in turn, the first later minute that needs more marks the step to the next one.
+    """
+    minute = F.date_trunc("minute", "timestamp").alias("minute_start")
+    rates = _usable_points(metrics, "incoming_records", "stream").groupBy("stream", minute).agg((F.sum("value") / 60).alias("rate"))
+    rates = rates.withColumn("required_shards", F.greatest(F.lit(1), F.floor(F.col("rate") / per_shard) + 1).cast("long"))
+    out, reached, now, steps = rates, None, start, [F.lit(start)]
+    while now < max_shards:
+        step = f"_step_{now}"
+        short = rates.filter(F.col("required_shards") > now)
+        if reached is not None:
+            short = short.join(reached, "stream").filter(F.col("minute_start") > F.col("_since"))
+        reached = short.groupBy("stream").agg(F.min("minute_start").alias("_since"))
+        out = out.join(reached.withColumnRenamed("_since", step), "stream", "left")
+        now = min(2 * now, max_shards)
+        steps.append(F.when(F.col("minute_start") >= F.col(step), now))
+    return out.select("stream", "minute_start", "rate", "required_shards", F.greatest(*steps, F.lit(start)).cast("long").alias("shards"))
+
+
+def outage_report(metrics: DataFrame) -> DataFrame:
+    """Outages, downtime, availability, and mean times to recovery and between failures per cluster.
+
+    A cluster is down from a time at which any of its ``cluster_up`` values is 0 to its
+    next time without one.
+    """
+    times = _usable_points(metrics, "cluster_up", "cluster").groupBy("cluster", "timestamp").agg(
+        F.bool_or(F.col("value") == 0).alias("down"))
+    order = Window.partitionBy("cluster").orderBy("timestamp")
+    seconds = F.unix_micros("timestamp") / 1e6
+    times = times.withColumns({
+        "_begins": F.col("down") & ~F.coalesce(F.lag("down").over(order), F.lit(False)),
+        "_lasts": F.coalesce(F.lead(seconds).over(order) - seconds, F.lit(0.0))})
+    out = times.groupBy("cluster").agg(
+        F.count_if("_begins").alias("outages"), (F.max(seconds) - F.min(seconds)).alias("observed_s"),
+        F.coalesce(F.sum(F.when(F.col("down"), F.col("_lasts"))), F.lit(0.0)).alias("downtime_s"))
+    ratio = lambda a, b: F.try_divide(a, b)
+    return out.select(
+        "cluster", "outages", "observed_s", "downtime_s",
+        (1 - ratio(F.col("downtime_s"), F.col("observed_s"))).alias("availability"),
+        ratio(F.col("downtime_s"), F.col("outages")).alias("mttr_s"),
+        ratio(F.col("observed_s") - F.col("downtime_s"), F.col("outages")).alias("mtbf_s"))
+
+
+def spend_anomalies(billing: DataFrame, days: int = 90, min_days: int = 7, z: float = 3.0) -> DataFrame:
+    """Each service's daily cost against the mean and deviation of its days in the ``days`` before."""
+    daily = billing.filter(F.col("blended_cost").isNotNull()).groupBy("service", "usage_date").agg(
+        F.sum("blended_cost").cast("decimal(28,2)").alias("cost"))
+    before = Window.partitionBy("service").orderBy(F.datediff("usage_date", F.lit("1970-01-01"))).rangeBetween(-days, -1)
+    enough = F.count("cost").over(before) >= min_days
+    value = F.col("cost").cast("double")
+    out = daily.select("service", "usage_date", "cost", F.when(enough, F.avg(value).over(before)).alias("expected"),
+                       F.when(enough, F.stddev_samp(value).over(before)).alias("deviation"))
+    unusual = (F.col("deviation") > 0) & (value > F.col("expected") + z * F.col("deviation"))
+    return out.withColumn("is_anomaly", F.coalesce(unusual, F.lit(False)))

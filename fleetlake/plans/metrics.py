@@ -53,3 +53,15 @@ def budget_alert(spark: SparkSession, base: str) -> DataFrame:
 
 def storage_tier_report(spark: SparkSession, base: str) -> DataFrame:
     return ops.storage_tier_report(read_table(spark, base, "storage_objects"), "2025-04-01")
+
+
+def shard_doubling_plan(spark: SparkSession, base: str) -> DataFrame:
+    return ops.shard_doubling_plan(read_table(spark, base, "metric_points"))
+
+
+def outage_report(spark: SparkSession, base: str) -> DataFrame:
+    return ops.outage_report(read_table(spark, base, "metric_points"))
+
+
+def spend_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return ops.spend_anomalies(read_table(spark, base, "billing_lines"))

@@ -86,3 +86,31 @@ def test_triage_feeds_the_hourly_summary(spark, data_dir):
     routed = scoring.triage(spark, f"{data_dir}/sf0.001", out)
     summed = spark.read.parquet(f"{out}/hourly").agg(F.sum("record_count")).first()[0]
     assert summed == routed.filter("route = 'aggregate'").count()
+
+
+def test_shards_double_once_a_minute_up_to_the_limit(spark):
+    rates = [100, 900, 9000, 9000, 9000, 100]
+    points = [("incoming_records", {"stream": "s"}, T0 + dt.timedelta(minutes=i), 60.0 * r) for i, r in enumerate(rates)]
+    points += [("incoming_records", {"stream": "quiet"}, T0, 1.0), ("incoming_records", {}, T0, 1e9)]
+    df = spark.createDataFrame(points, "metric string, labels map<string,string>, timestamp timestamp, value double")
+    out = metrics.shard_doubling_plan(df).orderBy("stream", "minute_start").collect()
+    assert [r["shards"] for r in out] == [1, 1, 2, 4, 8, 10, 10]
+
+
+def test_outages_run_to_the_next_time_up(spark):
+    values = [(0, 1.0), (60, 0.0), (120, 0.0), (120, 1.0), (300, 1.0), (360, 0.0), (420, 0.0)]
+    points = [("cluster_up", {"cluster": "c"}, T0 + dt.timedelta(seconds=s), v) for s, v in values]
+    points += [("cluster_up", {"cluster": "fine"}, T0, 1.0)]
+    df = spark.createDataFrame(points, "metric string, labels map<string,string>, timestamp timestamp, value double")
+    out = {r["cluster"]: tuple(r)[1:] for r in metrics.outage_report(df).collect()}
+    assert out["c"] == (2, 420.0, 300.0, 1 - 300 / 420, 150.0, 60.0)
+    assert out["fine"] == (0, 0.0, 0.0, None, None, None)
+
+
+def test_spend_is_compared_with_the_days_before(spark):
+    from decimal import Decimal
+    rows = [(dt.date(2025, 1, 1) + dt.timedelta(days=i), "s", Decimal(c)) for i, c in enumerate([10, 12] * 4 + [100])]
+    out = metrics.spend_anomalies(spark.createDataFrame(rows, "usage_date date, service string, blended_cost decimal(18,2)"))
+    out = out.orderBy("usage_date").collect()
+    assert [r["is_anomaly"] for r in out] == [False] * 8 + [True]
+    assert out[6]["expected"] is None and out[8]["expected"] == 11.0
