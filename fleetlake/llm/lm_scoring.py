@@ -29,6 +29,8 @@ from fleetlake.llm import ppm
 from fleetlake.llm.texts import text_slices
 from fleetlake.session import new_path, ship_package
 
+#: Text bytes of a slice.  Larger slices share more of their words, so fewer rows are shuffled.
+SLICE_BYTES = 16 << 20
 SLICE = ("slice string, word binary, place int, trained long, "
          "doc_ids binary, held_out binary, scores binary, sizes binary, places binary, numbers binary")
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, score double, known_score double"
@@ -39,7 +41,7 @@ def fit_corpus(texts: DataFrame, detail: int = 1 << 20) -> ppm.ContextModel:
     ship_package(texts.sparkSession)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in text_slices(batches):
+        for _, part in text_slices(batches, most=SLICE_BYTES):
             names, numbers = ppm.count(ppm.keys(b"".join(map(ppm.normal, part))))
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(numbers, pa.int64())], ["gram", "n"])
 
@@ -126,7 +128,7 @@ def score_documents(documents: DataFrame, held_out: Column, detail: int = 1 << 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
-        for number, (part, texts) in enumerate(text_slices(batches)):
+        for number, (part, texts) in enumerate(text_slices(batches, most=SLICE_BYTES)):
             ids = part.column(0).fill_null(NULL_ID).to_numpy()
             held = part.column(2).to_numpy(zero_copy_only=False).astype(bool)
             scores = model.value.score([ppm.normal(t) for t in texts])

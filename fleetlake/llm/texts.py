@@ -15,17 +15,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Text bytes that a task turns into Python objects at a time.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Arrow batches cut into pieces of about ``SLICE_BYTES`` of text, each with its texts."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
+                most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Arrow batches cut into pieces of about ``most`` bytes of text, each with its texts."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column)).cast(pa.binary())
         start = size = 0
         for row, length in enumerate(pa.compute.binary_length(texts).fill_null(0).to_pylist()):
             size += length
-            if size >= SLICE_BYTES or row + 1 == len(batch):
+            if size >= most or row + 1 == len(batch):
                 part = texts.slice(start, row + 1 - start).to_pylist()
                 yield batch.slice(start, row + 1 - start), [t or b"" for t in part]
                 start, size = row + 1, 0
