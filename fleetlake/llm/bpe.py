@@ -16,7 +16,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -77,6 +77,10 @@ class WordBpe:
         self.split_ascii = re.compile(pattern.replace("\\p{L}", "a-z").replace("\\p{N}", "0-9")).findall
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else None
         self.letters = dict(enumerate(byte_letters()))
+        # The ids of single letters by code point, within a word and at its end.
+        self.inner, self.final = np.full((2, 0x200), -1, np.int64)
+        for letter in self.letters.values():
+            self.inner[ord(letter)], self.final[ord(letter)] = self.ids[letter], self.ids[letter + self.end]
         self.known = np.zeros(0, np.int64)  # adjacent pairs seen so far, sorted, and whether each may stand
         self.stands = np.zeros(0, bool)
 
@@ -113,14 +117,18 @@ class WordBpe:
         found.append(token)
         return found
 
-    def merge(self, words: list[list[int]]) -> list[bytes]:
+    def merge(self, words: list[str], whole: np.ndarray | bool = True) -> list[bytes]:
         """Exact merging of every word at once; the ids come as in ``encode_words``.
 
         Each step replaces, in every word, the best-ranked pair of neighbours at all
         its places from left to right, until no word has a pair left that merges.
+        Where ``whole`` is false, the string is a part that doesn't end its word.
         """
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        symbols = np.fromiter(chain.from_iterable(words), np.int64, sizes.sum())
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        ends = np.cumsum(sizes) - 1
+        symbols = self.inner[letters]
+        symbols[ends] = np.where(whole, self.final[letters[ends]], symbols[ends])
         owner = np.repeat(np.arange(len(words)), sizes)
         done_symbols, done_owners = [], []
         while len(symbols):
@@ -146,49 +154,52 @@ class WordBpe:
         cuts = np.cumsum(np.bincount(owner, minlength=len(words)))
         return slices(symbols[order], cuts)
 
-    def symbols(self, token: str) -> list[int]:
-        """The ids of a string's single letters, the last one with the suffix if the string has it."""
-        ends = token.endswith(self.end) and len(token) > len(self.end)
-        letters = list(token[: -len(self.end)] if ends else token)
-        if ends:
-            letters[-1] += self.end
-        return [self.ids[x] for x in letters]
-
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbours stands as it is; ``right`` is -1 for a token alone."""
         codes = left * (self.size + 1) + right + 1
         new = np.setdiff1d(codes, self.known)
         if len(new):
             pairs = [[x for x in (code // (self.size + 1), code % (self.size + 1) - 1) if x >= 0] for code in new.tolist()]
-            merged = self.merge([[s for t in pair for s in self.symbols(self.tokens[t])] for pair in pairs])
+            joined = ["".join([self.tokens[t] for t in pair]) for pair in pairs]
+            whole = np.array([len(x) > len(self.end) and x.endswith(self.end) for x in joined])
+            merged = self.merge([x.removesuffix(self.end) if w else x for x, w in zip(joined, whole)], whole)
             stands = [ids == np.array(pair, "<u4").tobytes() for ids, pair in zip(merged, pairs)]
             known, stands = np.concatenate([self.known, new]), np.concatenate([self.stands, stands])
             order = np.argsort(known)
             self.known, self.stands = known[order], stands[order].astype(bool)
         return self.stands[np.searchsorted(self.known, codes)]
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word (without white space) as little-endian unsigned 32-bit numbers."""
+    def verified(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece: the proposal where it stands, else exact merging."""
         if len(self.known) > 2_000_000:
             self.known, self.stands = self.known[:0], self.stands[:0]
+        proposals = [self.propose(piece) for piece in pieces]
+        sizes = np.fromiter(map(len, proposals), np.int64, len(proposals))
+        left = np.fromiter(chain.from_iterable(proposals), np.int64, sizes.sum())
+        ends = np.cumsum(sizes) - 1
+        right = np.append(left[1:], -1)
+        right[ends] = -1
+        tested = np.ones(len(left), bool)
+        tested[ends] = sizes == 1  # the last token of several is tested with the one before
+        good = np.ones(len(left), bool)
+        good[tested] = self.compatible(left[tested], right[tested])
+        failing = np.unique(np.repeat(np.arange(len(sizes)), sizes)[~good]).tolist()
+        ids = slices(left, ends + 1)
+        for k, exact in zip(failing, self.merge([pieces[k] for k in failing])):
+            ids[k] = exact
+        return ids
+
+    def encode_words(self, words: list[bytes], speculate: bool = True) -> list[bytes]:
+        """The ids of each word (without white space) as little-endian unsigned 32-bit numbers.
+
+        Without ``speculate``, every piece is merged exactly.  The ids are the same;
+        which way is faster depends on how many proposals stand.
+        """
         cut = [self.pieces(word) for word in words]
         pieces = list({p for parts in cut for p in parts if isinstance(p, str)})
         ids: dict[str | int, bytes] = {i: np.array([i], "<u4").tobytes() for i in self.special.values()}
         if pieces:
-            proposals = [self.propose(piece) for piece in pieces]
-            sizes = np.fromiter(map(len, proposals), np.int64, len(proposals))
-            left = np.fromiter(chain.from_iterable(proposals), np.int64, sizes.sum())
-            ends = np.cumsum(sizes) - 1
-            right = np.append(left[1:], -1)
-            right[ends] = -1
-            tested = np.ones(len(left), bool)
-            tested[ends] = sizes == 1  # the last token of several is tested with the one before
-            good = np.ones(len(left), bool)
-            good[tested] = self.compatible(left[tested], right[tested])
-            failing = np.unique(np.repeat(np.arange(len(sizes)), sizes)[~good]).tolist()
-            exact = self.merge([self.symbols(pieces[k] + self.end) for k in failing])
-            ids.update(zip(pieces, slices(left, ends + 1)))
-            ids.update(zip((pieces[k] for k in failing), exact))
+            ids.update(zip(pieces, self.verified(pieces) if speculate else self.merge(pieces)))
         return [ids[parts[0]] if len(parts) == 1 else b"".join([ids[p] for p in parts]) for parts in cut]
 
     def encode(self, text: bytes) -> list[int]:
@@ -208,8 +219,7 @@ def load(path: str) -> WordBpe:
 @lru_cache(maxsize=2)
 def token_ids_memo(path: str) -> WordMemo:
     """Word to its ids as little-endian unsigned 32-bit bytes; it outlives a task."""
-    bpe = load(path)
-    return WordMemo(bpe.encode_words)
+    return WordMemo(partial(load(path).encode_words, speculate=False))
 
 
 @lru_cache(maxsize=2)
