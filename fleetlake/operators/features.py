@@ -1,34 +1,30 @@
 """Per-device time-series features: rolling statistics, lags, as-of lags, rule scores,
 calendar features, trends, seasonal decomposition and spectra.
 
-Windows are ``partitionBy(device_id)`` ordered by ``(timestamp, record_seq)``;
-row frames are ``rowsBetween`` and time frames ``rangeBetween`` on
-``unix_micros(timestamp)``.  Everything stays in built-in window functions
-except the edge rule score, a true recurrence, which streams each device's
-rows in order through ``mapInPandas`` with O(1) state.
+A device's history is windowed in blocks (see ``blocks``), so a busy device is shared by
+many tasks.  Row windows and as-of lags are built-in window functions; time windows are
+NumPy running sums per block.  The edge rule score, a true recurrence, streams each
+device's rows in order through ``mapInPandas`` with O(1) state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.columns import as_timestamp, haversine_km, to_datetime
+from fleetlake.operators.blocks import DAY, MINUTE, ORDER, day_of, time_blocks, with_row_windows
 from fleetlake.session import ship_package
 from fleetlake.sources.tables import prepare_readings
 
-ORDER = ["timestamp", "record_seq"]
-
-
-def device_window(key: str = "device_id") -> Window:
-    return Window.partitionBy(key).orderBy(*ORDER)
-
-
 # ---------------------------------------------------------------- calendar, flatten, keys
 
 def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
@@ -62,13 +58,12 @@ def salt_keys(df: DataFrame, buckets: int = 1000, key: str = "device_id") -> Dat
 
 # ---------------------------------------------------------------- row windows
 
-def rolling_row_stats(df: DataFrame, measures=("temperature", "humidity", "pressure"),
-                      short: int = 5, long: int = 30) -> DataFrame:
-    """Per device: ``short``-row mean and sample stddev, ``long``-row mean of each measure.
+def rolling_columns(w: WindowSpec, measures=("temperature", "humidity", "pressure"),
+                    short: int = 5, long: int = 30) -> dict[str, Column]:
+    """``short``-row mean and sample stddev, ``long``-row mean of each measure.
 
     A value is null unless its frame holds the full count of non-null values.
     """
-    w = device_window()
     ws, wl = w.rowsBetween(1 - short, 0), w.rowsBetween(1 - long, 0)
     cols = {}
     for m in measures:
@@ -77,13 +72,22 @@ def rolling_row_stats(df: DataFrame, measures=("temperature", "humidity", "press
         cols[f"{m}_rolling_mean_{short}"] = F.when(full_s, F.avg(m).over(ws))
         cols[f"{m}_rolling_std_{short}"] = F.when(full_s, F.stddev_samp(m).over(ws))
         cols[f"{m}_rolling_mean_{long}"] = F.when(full_l, F.avg(m).over(wl))
-    return df.withColumns(cols)
+    return cols
+
+
+def lag_columns(w: WindowSpec, measures=("temperature", "humidity"), lags=(1, 5)) -> dict[str, Column]:
+    """Values ``k`` readings earlier."""
+    return {f"{m}_lag_{k}": F.lag(m, k).over(w) for m in measures for k in lags}
 
 
-def lag_features(df: DataFrame, measures=("temperature", "humidity"), lags=(1, 5)) -> DataFrame:
-    """Values ``k`` readings earlier, per device."""
-    w = device_window()
-    return df.withColumns({f"{m}_lag_{k}": F.lag(m, k).over(w) for m in measures for k in lags})
+def rolling_row_stats(df: DataFrame, block_rows: int = 50_000) -> DataFrame:
+    """Adds ``rolling_columns`` per device."""
+    return with_row_windows(df, 29, rolling_columns, block_rows)
+
+
+def lag_features(df: DataFrame, block_rows: int = 50_000) -> DataFrame:
+    """Adds ``lag_columns`` per device."""
+    return with_row_windows(df, 5, lag_columns, block_rows)
 
 
 FEATURE_COLUMNS = [
@@ -96,15 +100,14 @@ FEATURE_COLUMNS = [
 ]
 
 
-def feature_matrix(readings: DataFrame) -> DataFrame:
+def feature_matrix(readings: DataFrame, block_rows: int = 50_000) -> DataFrame:
     """The anomaly model's 20 numeric features per reading, complete rows only.
 
     Rolling statistics and lags share one window specification, so Spark sorts
-    each device once for all of them.
+    each block of a device once for all of them.
     """
     df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature", "humidity", "pressure"])
-    df = rolling_row_stats(df)
-    df = lag_features(df)
+    df = with_row_windows(df, 29, lambda w: rolling_columns(w) | lag_columns(w), block_rows)
     df = df.withColumns({
         "hour": F.hour("timestamp").cast("int"),
         "day_of_week": F.weekday("timestamp").cast("int"),
@@ -115,73 +118,95 @@ def feature_matrix(readings: DataFrame) -> DataFrame:
     return out.dropna(subset=FEATURE_COLUMNS)
 
 
-def rolling_extremes(readings: DataFrame, k: int = 10) -> DataFrame:
+def rolling_extremes(readings: DataFrame, k: int = 10, block_rows: int = 50_000) -> DataFrame:
     """Minimum and maximum temperature of each device's last ``k`` readings."""
     df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature"])
-    w = device_window().rowsBetween(1 - k, 0)
-    return df.select("record_seq", "device_id", "timestamp",
-                     F.min("temperature").over(w).alias("temp_min"),
-                     F.max("temperature").over(w).alias("temp_max"))
+
+    def extremes(w: WindowSpec) -> dict[str, Column]:
+        last = w.rowsBetween(1 - k, 0)
+        return {"temp_min": F.min("temperature").over(last), "temp_max": F.max("temperature").over(last)}
+
+    return with_row_windows(df, k - 1, extremes, block_rows).select(
+        "record_seq", "device_id", "timestamp", "temp_min", "temp_max")
 
 
 # ---------------------------------------------------------------- time windows
 
-def rolling_time_stats(df: DataFrame, minutes=(5, 15, 30, 60), value: str = "temperature") -> DataFrame:
+def frame_stats(t: np.ndarray, x: np.ndarray, minutes: int) -> tuple[np.ndarray, ...]:
+    """Row count, mean, stddev, trend and volatility of ``x`` over (t - minutes, t] for every row.
+
+    ``t`` ascends, in microseconds; rows of equal time are in each other's frames.  Every
+    frame is the difference of two running sums, so the work is linear in the rows.
+    """
+    def total(values: np.ndarray, start: np.ndarray) -> np.ndarray:
+        running = np.concatenate([[0], np.cumsum(values, dtype=np.longdouble)])
+        return (running[end] - running[start]).astype("float64")
+
+    start, end = np.searchsorted(t, t - minutes * MINUTE, "right"), np.searchsorted(t, t, "right")
+    n = (end - start).astype("float64")
+    centre = x.mean()
+    x = x - centre
+    step = np.diff(x, prepend=x[:1])  # a frame's first row has no step inside the frame
+    sx, sd = total(x, start), total(step, start + 1)
+    place = np.arange(len(x)) - len(x) / 2
+    middle = (start + end - 1) / 2 - len(x) / 2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean = sx / n
+        std = np.sqrt(np.maximum(total(x * x, start) / n - mean ** 2, 0))
+        trend = (total(place * x, start) - middle * sx) / (n * (n * n - 1) / 12)
+        volatility = np.sqrt(np.maximum(total(step * step, start + 1) / (n - 1) - (sd / (n - 1)) ** 2, 0))
+    return n, mean + centre, std, trend, volatility
+
+
+def rolling_time_stats(df: DataFrame, minutes=(5, 15, 30, 60), value: str = "temperature",
+                       block: int = DAY) -> DataFrame:
     """Mean, population stddev, trend and volatility of ``value`` over (t - m, t].
 
-    Linear in the rows: running sums per device (one ordered pass), the frame
-    size from a ``count`` over the time range, and the frame's sums as the
-    difference of the running sums at its last and first row, looked up with
-    an equi-join on (device, row number).  Range frames with heavier
-    aggregates would be recomputed for every row.  The trend is the slope
-    against the position in the frame; the volatility uses the successive
-    differences inside the frame only (the first row's difference reaches
-    outside it).  Values are centred on each device's first value so the
-    running sums stay small.
+    The trend is the slope against the position in the frame; the volatility is the
+    stddev of the steps inside it.  Frames of one row give nulls.  ``value`` and
+    ``timestamp`` have no nulls.  Each device is worked on in blocks of ``block``
+    microseconds with the longest frame before them: one shuffle, and sums that stay
+    small however long the history is.
     """
-    base = device_window()
-    run = base.rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumns({"_r": F.row_number().over(base).cast("long"), "_t": F.unix_micros("timestamp"),
-                         "_x": F.col(value) - F.first(value).over(Window.partitionBy("device_id"))})
-    df = df.withColumn("_d", F.coalesce(F.col("_x") - F.lag("_x").over(base), F.lit(0.0)))
-    df = df.withColumns({"_cx": F.sum("_x").over(run), "_cxx": F.sum(F.col("_x") * F.col("_x")).over(run),
-                         "_crx": F.sum(F.col("_r") * F.col("_x")).over(run), "_cd": F.sum("_d").over(run),
-                         "_cdd": F.sum(F.col("_d") * F.col("_d")).over(run)})
-    # Rows sharing a timestamp are all in each other's frames: the frame ends at the last of them.
-    peers = Window.partitionBy("device_id").orderBy("_t").rangeBetween(0, 0)
-    df = df.withColumns({"_e": F.max("_r").over(peers),
-                         **{f"_e{c}": F.max_by(f"_{c}", "_r").over(peers) for c in ("cx", "cxx", "crx", "cd", "cdd")}})
-    for m in minutes:
-        frame = Window.partitionBy("device_id").orderBy("_t").rangeBetween(1 - m * 60_000_000, 0)
-        df = df.withColumn(f"_k{m}", F.count("_x").over(frame))
-    look = df.select(F.col("device_id").alias("_dev"), F.col("_r").alias("_s"), F.col("_x").alias("_xs"),
-                     F.col("_cx").alias("_cxs"), F.col("_cxx").alias("_cxxs"), F.col("_crx").alias("_crxs"),
-                     F.col("_cd").alias("_cds"), F.col("_cdd").alias("_cdds"))
-    out = df
-    for m in minutes:
-        out = out.withColumn("_start", F.col("_e") - F.col(f"_k{m}") + 1)
-        j = out.join(look, (out["device_id"] == look["_dev"]) & (out["_start"] == look["_s"]), "left")
-        n = F.col(f"_k{m}").cast("double")
-        sx = F.col("_ecx") - F.col("_cxs") + F.col("_xs")
-        sxx = F.col("_ecxx") - F.col("_cxxs") + F.col("_xs") * F.col("_xs")
-        srx = F.col("_ecrx") - F.col("_crxs") + F.col("_s") * F.col("_xs") - F.col("_s") * sx
-        si = n * (n - 1) / 2
-        sii = (n - 1) * n * (2 * n - 1) / 6
-        sd = F.col("_ecd") - F.col("_cds")
-        sdd = F.col("_ecdd") - F.col("_cdds")
-        mean_c = sx / n
-        var = F.greatest(sxx / n - mean_c * mean_c, F.lit(0.0))
-        var_d = F.greatest(sdd / (n - 1) - F.pow(sd / (n - 1), 2), F.lit(0.0))
-        ok = F.col(f"_k{m}") >= 2
-        out = j.withColumns({
-            f"temp_mean_{m}m": F.when(ok, F.col(value) - F.col("_x") + mean_c),
-            f"temp_std_{m}m": F.when(ok, F.sqrt(var)),
-            f"temp_trend_{m}m": F.when(ok, (n * srx - si * sx) / (n * sii - si * si)),
-            f"temp_volatility_{m}m": F.when(ok, F.sqrt(var_d)),
-        }).drop("_dev", "_s", "_xs", "_cxs", "_cxxs", "_crxs", "_cds", "_cdds", "_start")
-    helpers = ["_r", "_t", "_x", "_d", "_cx", "_cxx", "_crx", "_cd", "_cdd", "_e", "_ecx", "_ecxx", "_ecrx",
-               "_ecd", "_ecdd"] + [f"_k{m}" for m in minutes]
-    return out.drop(*helpers)
+    ship_package(df.sparkSession)
+    names = [f"temp_{s}_{m}m" for m in minutes for s in ("mean", "std", "trend", "volatility")]
+    schema = T.StructType([*df.schema.fields, *[T.StructField(n, T.DoubleType()) for n in names]])
+    columns = df.columns
+
+    def starts(rows: pa.Table) -> np.ndarray:
+        """Where each block of a device begins."""
+        device = rows["device_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        at = rows["_block"].to_numpy()
+        return np.flatnonzero(np.append(True, (device[1:] != device[:-1]) | (at[1:] != at[:-1])))
+
+    def add(rows: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        t, x = rows["_t"].to_numpy(), rows[value].to_numpy()
+        found = [[frame_stats(t[a:b], x[a:b], m) for a, b in zip(cuts, [*cuts[1:], len(t)])] for m in minutes]
+        out = rows.select(columns)
+        stats = []
+        for parts in found:
+            n, *values = map(np.concatenate, zip(*parts))
+            stats += [pa.array(v, mask=n < 2) for v in values]
+        for name, column in zip(names, stats):
+            out = out.append_column(name, column)
+        yield from out.filter(rows["_own"]).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the last block so far, which may go on in the next batch
+        for batch in batches:
+            if len(batch):
+                rows = pa.Table.from_batches([batch])
+                rows = rows if held is None else pa.concat_tables([held, rows])
+                cuts = starts(rows)
+                if len(cuts) > 1:
+                    yield from add(rows.slice(0, cuts[-1]), cuts[:-1])
+                held = rows.slice(cuts[-1])
+        if held is not None:
+            yield from add(held, np.array([0]))
+
+    blocks = time_blocks(df, max(minutes) * MINUTE, block).withColumn("_t", F.unix_micros("timestamp"))
+    return (blocks.repartition("device_id", "_block").sortWithinPartitions("device_id", "_block", *ORDER)
+            .mapInArrow(run, schema))
 
 
 ROLLING_TIME_COLUMNS = [f"temp_{s}_{m}m" for m in (5, 15, 30, 60) for s in ("mean", "std", "trend", "volatility")]
@@ -303,27 +328,30 @@ def time_lag_features(readings: DataFrame, hours=(1, 6, 24)) -> DataFrame:
     """Each reading's device temperature at or before ``t - N`` hours (as-of join).
 
     Spark has no as-of join, so probes (one per reading and lag) are unioned
-    with the candidate readings and ``last(ignorenulls)`` over the device's
-    time order picks the latest candidate at or before each probe.  Candidates
-    sort before probes at equal times, and by ``record_seq`` among themselves.
+    with the candidate readings and ``last(ignorenulls)`` in time order picks the
+    latest candidate at or before each probe.  Candidates sort before probes at
+    equal times, and by ``record_seq`` among themselves.  Each day of a device is
+    one window, which starts with the last candidate of the days before.
     """
     df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature"])
-    cand = df.filter(F.col("temperature").isNotNull()).select(
-        "device_id", F.unix_micros("timestamp").alias("_t"), F.lit(0).alias("_kind"),
-        F.col("record_seq").alias("_seq"), F.col("temperature").alias("_v"),
-        F.lit(None).cast("long").alias("_probe_seq"), F.lit(None).cast("int").alias("_lag"))
-    probes = df.select("device_id", "record_seq", "timestamp",
-                       F.explode(F.array(*[F.lit(h) for h in hours])).alias("_lag"))
-    probes = probes.select(
-        "device_id", (F.unix_micros("timestamp") - F.col("_lag") * 3_600_000_000).alias("_t"),
-        F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_seq"),
-        F.lit(None).cast("double").alias("_v"), F.col("record_seq").alias("_probe_seq"), "_lag")
-    w = (Window.partitionBy("device_id").orderBy("_t", "_kind", "_seq")
+    at = F.unix_micros("timestamp")
+    events = df.select(
+        "device_id", "record_seq", "temperature",
+        F.explode(F.array(*[F.struct(F.lit(h).alias("lag"), (at - h * 60 * MINUTE).alias("t")) for h in (0, *hours)])).alias("e"))
+    events = events.select(
+        "device_id", day_of(F.col("e.t")).alias("_day"), F.col("e.t").alias("_t"), F.col("e.lag").alias("_lag"),
+        "record_seq", F.when(F.col("e.lag") == 0, F.col("temperature")).alias("_v"))
+    before = Window.partitionBy("device_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct("_t", "record_seq")))
+    carried = events.groupBy("device_id", "_day").agg(newest.alias("_v")).select(
+        "device_id", "_day", F.lit(None).cast("long").alias("_t"), F.lit(-1).alias("_lag"),
+        F.lit(None).cast("long").alias("record_seq"), F.last("_v", ignorenulls=True).over(before).alias("_v"))
+    w = (Window.partitionBy("device_id", "_day").orderBy(F.col("_t").asc_nulls_first(), F.col("_lag") > 0, "record_seq")
                .rowsBetween(Window.unboundedPreceding, 0))
-    found = (cand.unionByName(probes)
-                 .withColumn("_found", F.last("_v", ignorenulls=True).over(w))
-                 .filter(F.col("_kind") == 1))
-    pivot = found.groupBy(F.col("_probe_seq").alias("record_seq")).agg(
+    found = (events.unionByName(carried)
+                   .withColumn("_found", F.last("_v", ignorenulls=True).over(w))
+                   .filter(F.col("_lag") > 0))
+    pivot = found.groupBy("record_seq").agg(
         *[F.max(F.when(F.col("_lag") == h, F.col("_found"))).alias(f"temp_lag_{h}h") for h in hours])
     return df.select("record_seq", "device_id", "timestamp").join(pivot, "record_seq", "left")
 

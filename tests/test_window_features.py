@@ -53,6 +53,40 @@ def test_rolling_time_stats_brute_force(spark, data_dir):
             assert _close(row[f"temp_volatility_{m}m"], vol)
 
 
+def test_time_frames_cross_block_borders(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    pdf = _once(spark, base)
+    df = prepare_readings(readings(spark, base), columns=["device_id", "timestamp", "temperature"],
+                          where=lambda d: d["temperature"].isNotNull())
+    got = {r["record_seq"]: r for r in features.rolling_time_stats(df, (60,), block=3_600_000_000).collect()}
+    want = _brute(pdf, 60)
+    assert got.keys() == want.keys()
+    for seq, values in want.items():
+        assert all(_close(got[seq][f"temp_{s}_60m"], v) for s, v in zip(("mean", "std", "trend", "volatility"), values))
+
+
+def test_row_frames_cross_block_borders(spark, data_dir):
+    df = prepare_readings(readings(spark, f"{data_dir}/sf0.001"), columns=["device_id", "timestamp", "temperature", "humidity", "pressure"])
+    pdf = df.toPandas().sort_values(["device_id", "timestamp", "record_seq"]).set_index("record_seq")
+    by_device = pdf.groupby("device_id", dropna=False)["temperature"]
+    rolling = features.rolling_row_stats(df, block_rows=31).toPandas().set_index("record_seq").loc[pdf.index]
+    lagged = features.lag_features(df, block_rows=7).toPandas().set_index("record_seq").loc[pdf.index]
+    assert len(rolling) == len(lagged) == len(pdf)
+    mean = by_device.transform(lambda x: x.rolling(30).mean())
+    np.testing.assert_allclose(rolling["temperature_rolling_mean_30"].astype(float), mean, rtol=1e-9)
+    np.testing.assert_array_equal(lagged["temperature_lag_5"].astype(float), by_device.shift(5))
+
+
+def test_earlier_temperature_is_found_across_days(spark):
+    # Readings made up for the test: one device, silent for three days.
+    rows = [(1, "a", "2024-01-01 10:00:00", 20.0), (2, "a", "2024-01-01 11:00:00", None),
+            (3, "a", "2024-01-04 12:00:00", 25.0), (4, "b", "2024-01-04 12:00:00", 1.0)]
+    df = spark.createDataFrame(rows, "record_seq long, device_id string, timestamp string, temperature double")
+    df = df.withColumn("timestamp", df["timestamp"].cast("timestamp"))
+    got = {r["record_seq"]: (r["temp_lag_1h"], r["temp_lag_24h"]) for r in features.time_lag_features(df).collect()}
+    assert got == {1: (None, None), 2: (20.0, None), 3: (20.0, 20.0), 4: (None, None)}
+
+
 def test_rule_score_brute_force(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     df = prepare_readings(readings(spark, base),
