@@ -36,6 +36,13 @@ def test_encoding_equals_the_library(own, library, text):
     assert own.decode(want) == library.decode(want, skip_special_tokens=False)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.text(st.characters(codec="utf-8"), max_size=60))
+def test_exact_merging_alone_gives_the_same_ids(own, text):
+    words = text.encode().split()
+    assert own.encode_words(words, speculate=False) == own.encode_words(words)
+
+
 def test_documents_round_trip(odd_documents, library):
     rows = encode_and_decode(odd_documents, WORD_BPE).collect()
     texts = {r["doc_id"]: r["text"] or "" for r in odd_documents.collect()}
