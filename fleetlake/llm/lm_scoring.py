@@ -1,21 +1,24 @@
 """Language-model scoring: how likely each document is under the rest of the corpus.
 
-The model is a byte-context trie (``ppm``) over all training texts.  Of all contexts of
-one length it keeps those (context, next byte) pairs that make up at least one in
-``detail`` bytes of the corpus.  There can't be more than ``detail`` of them, so the
-tables that every task gets are bounded whatever the corpus holds; rarer pairs count as
-escapes to shorter contexts, which have the counts of the whole corpus.
+The model is a byte-context trie (``ppm``) over all training texts, with every (context,
+next byte) pair that occurs in them.  It grows with the corpus, so it lies in a table and
+no task holds it.  Each slice of documents asks for the probabilities of its distinct
+pairs by a shuffle, and sums them up per document.
+
+A pair's probability depends on pairs whose contexts have the same end.  So pairs are
+dealt out by the last bytes of their context, as many as ``SHARED``, and each task finds
+all longer contexts in its own part.  Shorter ones are known to every task; there are no
+more of them than bytes allow, whatever the size of the corpus.
 
 Beside it stands a plain word model as a base line.  Its word counts grow with the
-corpus and are never broadcast: each slice of documents keeps which of its words occur
-in which document, asks for the counts of its distinct words by a shuffle, and sums
-them up per document.
+corpus too: each slice keeps which of its words occur in which document and asks for
+the counts of its distinct words in the same way.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -31,45 +34,77 @@ from fleetlake.session import new_path, ship_package
 
 #: Text bytes of a slice.  Larger slices share more of their words, so fewer rows are shuffled.
 SLICE_BYTES = 16 << 20
-SLICE = ("slice string, word binary, place int, trained long, "
-         "doc_ids binary, held_out binary, scores binary, sizes binary, places binary, numbers binary")
+SLICE = ("slice long, gram long, word binary, place int, trained long, "
+         "doc_ids binary, held_out binary, texts binary, lengths binary, sizes binary, places binary, numbers binary")
+SLICE_SCHEMA = pa.schema([(name, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[kind])
+                          for name, kind in map(str.split, SLICE.split(", "))])
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, score double, known_score double"
+#: Bytes at the end of a context that decide which task works out its pairs.
+SHARED = 3
+#: Pairs that a task works out at a time, if no context's end has more.
+PAIRS = 1 << 20
+
+
+def _whole_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``end`` in tables of about ``PAIRS`` rows, none of which cuts through an ``end``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= PAIRS:
+            table = pa.Table.from_batches(held)
+            ends = table.column("end").to_numpy()
+            if cut := int(np.searchsorted(ends, ends[-1])):
+                yield table.slice(0, cut)
+            held = table.slice(cut).to_batches()
+            size -= cut
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def pair_costs(pairs: DataFrame) -> DataFrame:
+    """``gram`` and ``cost``, the log10 probability of each pair, from how often (``n``) texts have it.
+
+    Pairs that no training text has are given with ``n`` zero.
+    """
+    spark = pairs.sparkSession
+    ship_package(spark)
+    pairs.write.parquet(path := new_path(spark, "pairs"))
+    pairs = spark.read.parquet(path)
+    short = (pairs.filter("n > 0").groupBy(F.col("gram").bitwiseAND(F.lit(int(ppm.mask(SHARED - 1)))).alias("gram"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    levels = ppm.count_levels(short.column("gram").to_numpy().astype(np.uint64), short.column("n").to_numpy(), 0, SHARED - 1)
+    shorter = spark.sparkContext.broadcast(ppm.ContextModel(levels).levels)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_ends(batches):
+            names, numbers = part.column("gram").to_numpy().astype(np.uint64), part.column("n").to_numpy()
+            known = numbers > 0
+            model = ppm.ContextModel(ppm.count_levels(names[known], numbers[known], SHARED, ppm.ORDER), shorter.value)
+            yield pa.RecordBatch.from_arrays([part.column("gram").combine_chunks(), pa.array(model.costs(names), pa.float32())], ["gram", "cost"])
+
+    end = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    return pairs.withColumn("end", end).repartition("end").sortWithinPartitions("end").mapInArrow(run, "gram long, cost float")
+
+
+def _rows(**columns: pa.Array) -> pa.RecordBatch:
+    """Rows of a slice; columns that aren't given are null."""
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in SLICE_SCHEMA], schema=SLICE_SCHEMA)
+
+
+def _slice_rows(name: int, ids: np.ndarray, held_out: np.ndarray, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """A slice's distinct pairs and words, a row for each, and one row that says which document has which."""
+    plain = [ppm.normal(t) for t in texts]
+    found = []
+    for held in (False, True):
+        own = [t for t, h in zip(plain, held_out) if h == held]
+        found.append(ppm.count(ppm.text_keys(b"".join(own), np.fromiter(map(len, own), np.int64, len(own)))))
+    (grams, trained), (others, _) = found
+    others = np.setdiff1d(others, grams, assume_unique=True)
+    grams, trained = np.concatenate([grams, others]), np.concatenate([trained, np.zeros(len(others), np.int64)])
+    yield _rows(slice=pa.array(np.full(len(grams), name)), gram=pa.array(grams.view(np.int64)), trained=pa.array(trained))
 
-def fit_corpus(texts: DataFrame, detail: int = 1 << 20) -> ppm.ContextModel:
-    """The byte-context trie of all texts; see the module for what ``detail`` bounds."""
-    ship_package(texts.sparkSession)
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in text_slices(batches, most=SLICE_BYTES):
-            names, numbers = ppm.count(ppm.keys(b"".join(map(ppm.normal, part))))
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(numbers, pa.int64())], ["gram", "n"])
-
-    longest = texts.select("text").mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    longest.write.parquet(path := new_path(texts.sparkSession, "grams"))
-    longest = texts.sparkSession.read.parquet(path)
-    least = (longest.agg(F.sum("n")).first()[0] or 0) / detail
-    levels = []
-    for order in range(ppm.ORDER + 1):
-        gram = longest.groupBy(F.col("gram").bitwiseAND(F.lit(int(ppm.mask(order)))).alias("gram")).agg(F.sum("n").alias("n"))
-        # A context has at most 256 next bytes, so its list is short.
-        kept = F.filter(F.collect_list(F.struct("gram", "n")), lambda x: x["n"] >= least)
-        found = (gram.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("total"), kept.alias("kept"))
-                 .select("total", F.inline("kept")).toArrow())
-        columns = [found.column(c).to_numpy() for c in ("gram", "n", "total")]
-        by_gram = np.argsort(columns[0])
-        levels.append((columns[0][by_gram].astype(np.uint64), columns[1][by_gram], columns[2][by_gram]))
-    return ppm.ContextModel(levels)
-
-
-def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """One binary value for each part of an array; the parts end at ``ends``."""
-    offsets = np.concatenate([[0], ends]).astype(np.int32) * values.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _slice_rows(name: str, ids: np.ndarray, held_out: np.ndarray, scores: np.ndarray, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct word of a slice, and one that says which document has which."""
     places: defaultdict[bytes, int] = defaultdict(count().__next__)
     split = [t.lower().split() + [ppm.END] for t in texts]
     lengths = np.fromiter(map(len, split), np.int64, len(split))
@@ -77,26 +112,34 @@ def _slice_rows(name: str, ids: np.ndarray, held_out: np.ndarray, scores: np.nda
     owner = np.repeat(np.arange(len(split)), lengths)
     trained = np.bincount(tokens, ~held_out[owner], len(places)).astype(np.int64)
     pairs, numbers = np.unique(owner << 32 | tokens, return_counts=True)
-    schema = pa.schema([("slice", pa.string()), ("word", pa.binary()), ("place", pa.int32()), ("trained", pa.int64()),
-                        *((c, pa.binary()) for c in ("doc_ids", "held_out", "scores", "sizes", "places", "numbers"))])
     n = len(places)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([name] * n), pa.array(list(places), pa.binary()), pa.array(np.arange(n, dtype=np.int32)), pa.array(trained),
-         *[pa.nulls(n, pa.binary())] * 6], schema=schema)
+    yield _rows(slice=pa.array(np.full(n, name)), word=pa.array(list(places), pa.binary()),
+                place=pa.array(np.arange(n, dtype=np.int32)), trained=pa.array(trained))
     # The bytes of the word numbers lie plane by plane, which compresses well.
     planes = (pairs & 0xFFFFFFFF).astype("<u4").view(np.uint8).reshape(-1, 4).T
-    packed = [ids.tobytes(), held_out.tobytes(), scores.tobytes(), np.bincount(pairs >> 32, minlength=len(split)).tobytes(),
-              planes.tobytes(), numbers.astype("<u4").tobytes()]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([name]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()),
-         *(pa.array([x], pa.binary()) for x in packed)], schema=schema)
+    packed = {"doc_ids": ids.tobytes(), "held_out": held_out.tobytes(), "texts": b"".join(plain),
+              "lengths": np.fromiter(map(len, plain), np.int64, len(plain)).tobytes(),
+              "sizes": np.bincount(pairs >> 32, minlength=len(split)).tobytes(),
+              "places": planes.tobytes(), "numbers": numbers.astype("<u4").tobytes()}
+    yield _rows(slice=pa.array([name], pa.int64()), **{c: pa.array([x], pa.binary()) for c, x in packed.items()})
+
+
+def _text_scores(texts: bytes, lengths: np.ndarray, costs: ppm.Table) -> np.ndarray:
+    """The sum of the costs of each text's pairs."""
+    names = ppm.text_keys(texts, lengths)
+    each = np.concatenate([costs.get(names[at:at + ppm.BLOCK])[0] for at in range(0, len(names), ppm.BLOCK)])
+    return np.add.reduceat(each, np.cumsum(lengths) - lengths, dtype=float)
 
 
-def _sum_up(documents: pa.Table, words: pa.Table) -> pa.Table:
-    """Per document of one slice: tokens, known tokens and the sum of log10(count + 1)."""
+def _sum_up(documents: pa.Table, asked: pa.Table) -> pa.Table:
+    """Per document of one slice: its score, tokens, known tokens and the sum of log10(count + 1)."""
     row = {c: documents.column(c)[0].as_py() for c in documents.column_names}
-    counts = np.zeros(len(words), np.int64)
-    counts[words.column("place").to_numpy()] = words.column("count").to_numpy()
+    is_gram = asked.column("is_gram").to_numpy()
+    key, value = asked.column("key").to_numpy(), asked.column("value").to_numpy()
+    scores = _text_scores(row["texts"], np.frombuffer(row["lengths"], np.int64),
+                          ppm.Table(key[is_gram].astype(np.uint64), value[is_gram]))
+    counts = np.zeros(np.count_nonzero(~is_gram), np.int64)
+    counts[key[~is_gram]] = value[~is_gram]
     sizes = np.frombuffer(row["sizes"], np.int64)
     places = np.frombuffer(row["places"], np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
     numbers = np.frombuffer(row["numbers"], "<u4").astype(float)
@@ -106,14 +149,14 @@ def _sum_up(documents: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table({
         "doc_id": pa.array(ids, mask=ids == NULL_ID), "held_out": np.frombuffer(row["held_out"], bool),
         "n_tokens": per_doc[0].astype(np.int64), "n_known": per_doc[1].astype(np.int64),
-        "score": np.frombuffer(row["scores"], float), "known_score": per_doc[2]})
+        "score": scores, "known_score": per_doc[2]})
 
 
 #: Stands for a null id inside packed arrays.
 NULL_ID = np.iinfo(np.int64).min
 
 
-def score_documents(documents: DataFrame, held_out: Column, detail: int = 1 << 20) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """Scores every whole text under models of the texts that are not ``held_out``.
 
     Tokens are words in ASCII lower case and one end for each text.  ``score`` is the
@@ -124,29 +167,33 @@ def score_documents(documents: DataFrame, held_out: Column, detail: int = 1 << 2
     """
     spark = documents.sparkSession
     rows = documents.select("doc_id", "text", held_out.alias("held_out"))
-    model = spark.sparkContext.broadcast(fit_corpus(rows.filter(~F.col("held_out")), detail))
+    ship_package(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for number, (part, texts) in enumerate(text_slices(batches, most=SLICE_BYTES)):
             ids = part.column(0).fill_null(NULL_ID).to_numpy()
             held = part.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            scores = model.value.score([ppm.normal(t) for t in texts])
-            yield from _slice_rows(f"{partition}-{number}", ids, held, scores, texts)
+            yield from _slice_rows(partition << 32 | number, ids, held, texts)
 
     rows.mapInArrow(run, SLICE).write.option("compression", "zstd").parquet(path := new_path(spark, "slices"))
     slices = spark.read.parquet(path)
+    grams = slices.filter("gram IS NOT NULL").select("slice", "gram", "trained")
+    costs = pair_costs(grams.groupBy("gram").agg(F.sum("trained").alias("n")))
+    costs = grams.select("slice", "gram").join(costs, "gram")
     # A word has at most one row for each slice of documents, so none fills a task.
     words = slices.filter("word IS NOT NULL").select("slice", "word", "place", "trained")
     counted = words.select("slice", "place", F.sum("trained").over(W.partitionBy("word")).alias("count"))
     totals = words.groupBy("word").agg(F.sum("trained").alias("n")).agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    packed = slices.filter("word IS NULL").drop("word", "place", "trained")
+    packed = slices.filter("doc_ids IS NOT NULL").drop("gram", "word", "place", "trained")
+    asked = costs.select(F.col("slice").alias("slice"), F.lit(True).alias("is_gram"), F.col("gram").alias("key"), F.col("cost").cast("double").alias("value")).union(
+        counted.select("slice", F.lit(False), F.col("place").cast("long"), F.col("count").cast("double")))
 
-    def finish(own: pa.Table, of_words: pa.Table) -> pa.Table:
-        return _sum_up(own, of_words)
+    def finish(own: pa.Table, of_slice: pa.Table) -> pa.Table:
+        return _sum_up(own, of_slice)
 
-    summed = packed.groupBy("slice").cogroup(counted.groupBy("slice")).applyInArrow(finish, RESULT)
+    summed = packed.groupBy("slice").cogroup(asked.groupBy("slice")).applyInArrow(finish, RESULT)
     return summed.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(totals[0]).cast("long").alias("train_tokens"),
         (F.col("known_score") - F.col("n_tokens") * F.lit(float(np.log10(totals[0] + totals[1] + 1)))).alias("base_score"), "score")

@@ -43,6 +43,18 @@ def mask(order: int) -> np.uint64:
     return np.uint64((1 << 8 * (order + 1)) - 1)
 
 
+def text_keys(texts: bytes, lengths: np.ndarray) -> np.ndarray:
+    """``keys`` of joined texts, each of which starts with no context from the one before it."""
+    out = keys(texts)
+    ends = np.cumsum(lengths)
+    blank = np.uint64(int.from_bytes(END * (ORDER + 1), "big"))
+    for order in range(ORDER):
+        at = ends - lengths + order
+        at = at[at < ends]
+        out[at] = out[at] & mask(order) | blank & ~mask(order)
+    return out
+
+
 class Table:
     """Values by 64-bit key: open addressing, looked up for whole arrays."""
 
@@ -85,13 +97,14 @@ class ContextModel:
     ``levels[k]`` holds for contexts of k bytes: the sorted keys (context and byte), how
     often each occurred, and how often its context did.  Rare keys may be left out at
     any level (their share then counts as escape), but a key that is there must be
-    there at all shorter levels too.
+    there at all shorter levels too.  The shortest levels can be those of another model,
+    whose texts include this one's.
     """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        self.levels = []
-        below = None
-        for order, (grams, counts, totals) in enumerate(levels):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], shorter: list[dict[str, np.ndarray]] = ()):
+        self.levels = list(shorter)
+        below = self.levels[-1] if self.levels else None
+        for order, (grams, counts, totals) in enumerate(levels, len(self.levels)):
             contexts, first, owner = np.unique(grams >> np.uint64(8), return_index=True, return_inverse=True)
             total = totals[first].astype(float)
             kept, kinds = np.bincount(owner, counts, len(contexts)), np.bincount(owner, minlength=len(contexts))
@@ -143,17 +156,6 @@ class ContextModel:
         out[rest] = cost
         return out
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each text, all given as ``normal`` returns them."""
-        data = b"".join(texts)
-        running, total, before = np.zeros(len(data) + 1), 0.0, END * ORDER
-        for at in range(0, len(data), BLOCK):
-            part = data[at:at + BLOCK]
-            sums = np.cumsum(self.costs(keys(part, before)), dtype=float)
-            running[at + 1:at + 1 + len(part)] = total + sums
-            total, before = total + sums[-1], (before + part)[-ORDER:]
-        return np.diff(running[np.cumsum([0, *map(len, texts)])])
-
 
 def word_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """``keys`` of words, each with a space after it and no context from before it, and whose they are."""
@@ -173,14 +175,18 @@ def count(names: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndar
     return distinct, np.bincount(at, weights).astype(np.int64)
 
 
-def fit_words(words: dict[bytes, int]) -> ContextModel:
-    """A model of words that fit into memory, with the number of times each occurs."""
-    names, owner = word_keys(list(words))
-    grams, counts = count(names, np.fromiter(words.values(), np.int64, len(words))[owner])
+def count_levels(grams: np.ndarray, counts: np.ndarray, shortest: int, longest: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The levels of a ``ContextModel`` between two orders, from keys that are at least as long."""
     levels = []
-    for order in range(ORDER, -1, -1):
-        if order < ORDER:
-            grams, counts = count(grams & mask(order), counts)
+    for order in range(longest, shortest - 1, -1):
+        grams, counts = count(grams & mask(order), counts)
         _, owner = np.unique(grams >> np.uint64(8), return_inverse=True)
         levels.append((grams, counts, np.bincount(owner, counts)[owner] if len(grams) else counts))
-    return ContextModel(levels[::-1])
+    return levels[::-1]
+
+
+def fit_words(words: dict[bytes, int]) -> ContextModel:
+    """A model of words that fit into memory, with the number of times each occurs."""
+    names, owner = word_keys(list(words))
+    counts = np.fromiter(words.values(), np.int64, len(words))[owner]
+    return ContextModel(count_levels(names, counts, 0, ORDER))

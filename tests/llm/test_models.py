@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from fleetlake.llm import ppm
+from fleetlake.llm import lm_scoring, ppm
 from fleetlake.llm.language_id import fit_languages, identify
 from fleetlake.llm.lm_scoring import score_documents
 from fleetlake.llm.texts import remainder
@@ -40,6 +40,20 @@ def test_language_model_scores_equal_brute_force(documents):
         assert row["score"] < 0
 
 
+def test_every_context_counts_however_rare(documents, monkeypatch):
+    # Made-up texts: one common word fills the corpus, the others occur once or twice.
+    monkeypatch.setattr(lm_scoring, "PAIRS", 50)
+    texts = ["common " * 200_000, "zebra quilt", "zebra quartz", "vexing jumbo", "zebra quilt vexed", "jumble über", None]
+    held_out = {4, 5}
+    rows = {r["doc_id"]: r["score"] for r in score_documents(documents(list(enumerate(texts))), F.col("doc_id").isin(held_out)).collect()}
+    plain = [ppm.normal((t or "").encode()) for t in texts]
+    names = [ppm.text_keys(t, np.array([len(t)])) for t in plain]
+    trained = np.concatenate([n for i, n in enumerate(names) if i not in held_out])
+    model = ppm.ContextModel(ppm.count_levels(trained, np.ones(len(trained)), 0, ppm.ORDER))
+    for i, own in enumerate(names):
+        assert math.isclose(rows[i], model.costs(own).sum(dtype=float), rel_tol=1e-5)
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, data_dir):
     df = read_table(spark, f"{data_dir}/sf0.1", "documents").filter("doc_id < 4000")
     held = score_documents(df, remainder("doc_id", 7) == 2).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
