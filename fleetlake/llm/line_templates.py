@@ -6,6 +6,10 @@ each of which another quarter of its words is variable, so lines that agree word
 but for one quarter share a template.  Templates found in several documents are
 boilerplate: the first document keeps its line, all others lose theirs.
 
+Passages inside a line are sorted in the same way, so that a repeated one is found in a
+line that is otherwise a document's own.  At each sentence starts a passage, which ends
+with the sentence that makes it long.
+
 A path down the tree is hashed into one number, which is the shuffle key, so the tree
 is spread over the cluster and words never leave the task that reads them.
 """
@@ -32,16 +36,50 @@ LONG = 16
 SHORTEST = 5
 
 VARIABLE = re.compile(rb"[^\s\d]*\d\S*")
-
-
-def templates(line: bytes) -> list[int]:
-    """Hashes of the templates that a line belongs to."""
-    words = VARIABLE.sub(b"*", line).split()
+#: Between a sentence's end mark (also the Devanagari, Arabic and Urdu ones) and the space after it.
+SENTENCE_END = re.compile(rb"(?=[ \t])(?:(?<=[.!?])|(?<=\xe0\xa5\xa4)|(?<=\xd8\x9f)|(?<=\xdb\x94))")
+
+
+def passages(line: bytes) -> tuple[list[bytes], list[tuple[int, int, list[bytes]]]]:
+    """A line's sentences, and for each passage its first sentence, the one after its last, and its words."""
+    sentences = SENTENCE_END.split(line)
+    found = []
+    if len(sentences) > 1:
+        words = [VARIABLE.sub(b"*", s).split() for s in sentences]
+        for start in range(len(words)):
+            own, end = words[start], start + 1
+            while len(own) < LONG and end < len(words):
+                own, end = own + words[end], end + 1
+            if len(own) < LONG:
+                break
+            found.append((start, end, own))
+    return sentences, found
+
+
+def name(sentences: list[bytes]) -> int:
+    """A hash that tells a document's lines and passages apart."""
+    return xxhash.xxh64_intdigest(b"".join(sentences).lstrip())
+
+
+def entries(line: bytes) -> Iterator[tuple[int, int]]:
+    """The names of a line and its passages, each with every template that it belongs to."""
+    own = name([line])
+    for template in templates(VARIABLE.sub(b"*", line).split()):
+        yield own, template
+    sentences, found = passages(line)
+    for start, end, words in found:
+        own = name(sentences[start:end])
+        for template in templates(words, varied=end == start + 1):
+            yield own, template
+
+
+def templates(words: list[bytes], varied: bool = True) -> list[int]:
+    """Hashes of the templates that words belong to; a quarter may only vary if ``varied``."""
     n = len(words)
     if n < SHORTEST:
         return []
     paths = [b" ".join(words)]
-    if n >= LONG:
+    if n >= LONG and varied:
         quarter = -(-(n - DEPTH) // 4)
         for k in range(4):
             at = DEPTH + k * quarter
@@ -50,13 +88,13 @@ def templates(line: bytes) -> list[int]:
 
 
 def line_templates(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (a hash of the whole line) and ``template``, once for each document."""
+    """``doc_id``, ``line`` (the ``name`` of a line or passage) and ``template``, once for each document."""
     ship_package(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
-            found = [(row, xxhash.xxh64_intdigest(line), t) for row, text in enumerate(texts)
-                     for line in dict.fromkeys(text.split(b"\n")) for t in templates(line)]
+            found = [(row, *entry) for row, text in enumerate(texts)
+                     for line in dict.fromkeys(text.split(b"\n")) for entry in entries(line)]
             row, line, template = (np.array(x, np.uint64) for x in zip(*found)) if found else [np.zeros(0, np.uint64)] * 3
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0).take(pa.array(row.view(np.int64))), pa.array(line.view(np.int64)), pa.array(template.view(np.int64))],
@@ -66,7 +104,7 @@ def line_templates(documents: DataFrame) -> DataFrame:
 
 
 def recurring_lines(documents: DataFrame, least_documents: int) -> DataFrame:
-    """``doc_id`` and ``lines``, the hashes of the lines that the document must lose."""
+    """``doc_id`` and ``lines``, the names of the lines and passages that the document must lose."""
     spark = documents.sparkSession
     line_templates(documents).write.parquet(path := new_path(spark, "line-templates"))
     lines = spark.read.parquet(path)
@@ -77,13 +115,32 @@ def recurring_lines(documents: DataFrame, least_documents: int) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 
+def without(text: bytes, gone: set[int]) -> tuple[bytes, int]:
+    """A text without the lines and passages of these names, and how many lines went."""
+    left, dropped = [], 0
+    for line in text.split(b"\n"):
+        if name([line]) in gone:
+            dropped += 1
+            continue
+        sentences, found = passages(line)
+        out = {i for start, end, _ in found if name(sentences[start:end]) in gone for i in range(start, end)}
+        if len(out) == len(sentences):
+            dropped += 1
+        elif out:
+            rest = b"".join(s for i, s in enumerate(sentences) if i not in out)
+            left.append(rest.lstrip() if 0 in out else rest)
+        else:
+            left.append(line)
+    return b"\n".join(left), dropped
+
+
 def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> DataFrame:
-    """All documents, without lines whose template at least ``least_documents`` of them share.
+    """All documents, without lines and passages whose template at least ``least_documents`` share.
 
     The document with the smallest ``doc_id`` keeps its line.  A document that loses all
     lines stays with an empty text.  Texts that lose nothing, null ones among them, are
     returned as they are, as are documents without an id.  All columns stay; only
-    ``text`` changes.  ``dropped_lines`` is added: how many lines went.
+    ``text`` changes.  ``dropped_lines`` is added: how many whole lines went.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -102,9 +159,8 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> Data
                 if not texts[i].is_valid:
                     continue
                 gone = set(lines[i].values.to_numpy().view(np.uint64).tolist())
-                own = texts[i].as_py().encode().split(b"\n")
-                left = [x for x in own if xxhash.xxh64_intdigest(x) not in gone]
-                changed[i], dropped[i] = b"\n".join(left).decode(), len(own) - len(left)
+                left, dropped[i] = without(texts[i].as_py().encode(), gone)
+                changed[i] = left.decode()
             if changed:
                 mask = np.zeros(len(batch), bool)
                 mask[list(changed)] = True

@@ -67,6 +67,16 @@ def test_recurring_lines_go_from_all_but_the_first_document(documents):
     assert out[9]["text"] == "short line\nfew words" and out[10]["text"] is None
 
 
+def test_repeated_passages_go_from_within_lines(documents):
+    # Made-up prose: a passage with a very short sentence, inside lines that are otherwise different.
+    passage = "The harbour opens at dawn on every working day. Why? Because boats that carry fish must leave before the market does."
+    rows = [(i, f"Own beginning {w}. {passage} Own ending {w} of this line.\nLast line {w}") for i, w in enumerate(("red", "blue", "green"))]
+    out = {r["doc_id"]: r for r in drop_recurring_lines(documents(rows)).collect()}
+    assert out[0]["text"] == rows[0][1]
+    for i, w in ((1, "blue"), (2, "green")):
+        assert out[i]["text"] == f"Own beginning {w}. Own ending {w} of this line.\nLast line {w}" and out[i]["dropped_lines"] == 0
+
+
 def test_line_dedup_keeps_odd_rows(odd_documents):
     out = drop_recurring_lines(odd_documents)
     assert out.columns == [*odd_documents.columns, "dropped_lines"]
