@@ -74,7 +74,7 @@ def entries(line: bytes) -> Iterator[tuple[int, int]]:
 
 
 def templates(words: list[bytes], varied: bool = True) -> list[int]:
-    """Hashes of the templates that words belong to; a quarter may only vary if ``varied``."""
+    """Hashes of the templates that words belong to, odd for long ones; a quarter may only vary if ``varied``."""
     n = len(words)
     if n < SHORTEST:
         return []
@@ -84,7 +84,7 @@ def templates(words: list[bytes], varied: bool = True) -> list[int]:
         for k in range(4):
             at = DEPTH + k * quarter
             paths.append(b"%d %d " % (n, k) + b" ".join(words[:at] + words[at + quarter:]))
-    return [xxhash.xxh64_intdigest(p) for p in paths]
+    return [xxhash.xxh64_intdigest(p) & ~1 | (n >= LONG) for p in paths]
 
 
 def line_templates(documents: DataFrame) -> DataFrame:
@@ -108,9 +108,13 @@ def recurring_lines(documents: DataFrame, least_documents: int) -> DataFrame:
     spark = documents.sparkSession
     line_templates(documents).write.parquet(path := new_path(spark, "line-templates"))
     lines = spark.read.parquet(path)
-    once = lines.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
-    recurring = (once.groupBy("template").agg(F.count("doc_id").alias("documents"), F.min("doc_id").alias("first"))
-                 .filter(F.col("documents") >= least_documents))
+    is_long = F.col("template").bitwiseAND(F.lit(1)) == 1
+    once = lines.filter(~is_long).groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
+    short = (once.groupBy("template").agg(F.count("doc_id").alias("documents"), F.min("doc_id").alias("first"))
+             .filter(F.col("documents") >= least_documents))
+    # Two documents have a template if its smallest and largest ids differ.
+    long = lines.filter(is_long).groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    recurring = short.select("template", "first").union(long.select("template", "first"))
     return (lines.join(recurring, "template").filter("doc_id <> first")
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
@@ -135,9 +139,10 @@ def without(text: bytes, gone: set[int]) -> tuple[bytes, int]:
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> DataFrame:
-    """All documents, without lines and passages whose template at least ``least_documents`` share.
+    """All documents, without lines and passages whose template several of them share.
 
-    The document with the smallest ``doc_id`` keeps its line.  A document that loses all
+    Two documents are enough for long ones, short lines need ``least_documents``.  The
+    document with the smallest ``doc_id`` keeps its line.  A document that loses all
     lines stays with an empty text.  Texts that lose nothing, null ones among them, are
     returned as they are, as are documents without an id.  All columns stay; only
     ``text`` changes.  ``dropped_lines`` is added: how many whole lines went.

@@ -77,6 +77,14 @@ def test_repeated_passages_go_from_within_lines(documents):
         assert out[i]["text"] == f"Own beginning {w}. Own ending {w} of this line.\nLast line {w}" and out[i]["dropped_lines"] == 0
 
 
+def test_two_documents_are_enough_for_long_lines(documents):
+    # Made-up lines: the long one is boilerplate in two documents, the short one would need three.
+    long_line, short_line = " ".join(f"word{c}" for c in "abcdefghijklmnopqrst"), "five words make a line"
+    rows = [(i, f"{long_line}\n{short_line}\nown {i}") for i in range(2)]
+    out = {r["doc_id"]: r["text"] for r in drop_recurring_lines(documents(rows)).collect()}
+    assert out == {0: rows[0][1], 1: f"{short_line}\nown 1"}
+
+
 def test_line_dedup_keeps_odd_rows(odd_documents):
     out = drop_recurring_lines(odd_documents)
     assert out.columns == [*odd_documents.columns, "dropped_lines"]
