@@ -24,7 +24,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.components import components
@@ -57,16 +57,18 @@ def fingerprint(text: bytes, words_per_shingle: int) -> int:
     return int.from_bytes(np.packbits((2 * (counts @ BYTE_BITS) > n).ravel()).tobytes(), "big")
 
 
-def fingerprints(documents: DataFrame, words_per_shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a signed number) of every whole text."""
+def fingerprints(documents: DataFrame, words_per_shingle: int, *keep: Column) -> DataFrame:
+    """``doc_id``, what to ``keep`` and ``fingerprint`` (its 64 bits as a signed number) of every whole text."""
     ship_package(documents.sparkSession)
+    documents = documents.select("text", "doc_id", *keep)
+    schema = documents.drop("text").schema.add("fingerprint", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             prints = np.array([fingerprint(t, words_per_shingle) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(prints)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*rows.columns[1:], pa.array(prints)], schema.names)
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return documents.mapInArrow(run, schema)
 
 
 @lru_cache(maxsize=1)
@@ -134,6 +136,19 @@ def close_pairs(prints: DataFrame, threshold: int) -> DataFrame:
         compare(replicate(crowded, threshold, finest=True), threshold))
 
 
+def grouped(documents: DataFrame, words_per_shingle: int, threshold: int, *keep: Column) -> DataFrame:
+    """``fingerprints`` with ``component_id`` and ``root``, the smallest fingerprint of the component."""
+    spark = documents.sparkSession
+    fingerprints(documents, words_per_shingle, *keep).write.parquet(path := new_path(spark, "fingerprints"))
+    prints = spark.read.parquet(path)
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
+    linked = components(close_pairs(distinct, threshold)).withColumnRenamed("node", "fingerprint")
+    # Copies of one text share a fingerprint, so the graph has no node more for them.
+    named = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    names = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    return prints.join(named.join(names, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, threshold: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
 
@@ -143,25 +158,20 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, threshold:
     give repeated results; null ids are carried along but never name a component unless
     nothing else does; an empty table gives an empty one.
     """
-    spark = documents.sparkSession
-    fingerprints(documents, words_per_shingle).write.parquet(path := new_path(spark, "fingerprints"))
-    prints = spark.read.parquet(path)
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
-    linked = components(close_pairs(distinct, threshold)).withColumnRenamed("node", "fingerprint")
-    # Copies of one text share a fingerprint, so the graph has no node more for them.
-    named = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = named.join(names, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    return grouped(documents, words_per_shingle, threshold).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(documents: DataFrame, words_per_shingle: int = 3, threshold: int = 2) -> DataFrame:
-    """The documents with the smallest id of their near-duplicates, once each, with all columns.
+    """One document of each group of near-duplicates, with all columns: the one with the smallest id.
 
-    Of rows with the same id one stays.  Documents without an id only stay if no
-    near-duplicate has one.
+    Documents without an id only stay if no near-duplicate has one.  Among equal ids a
+    digest of the text decides, so different texts with one id, or none, stay if they
+    aren't near-duplicates.
     """
-    groups = near_duplicates(documents, words_per_shingle, threshold)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    digest = F.sha2("text", 256)
+    groups = grouped(documents, words_per_shingle, threshold, digest.alias("digest"))
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    first = groups.groupBy("root").agg(F.min(rank).alias("first")).select("first.kept_id", "first.kept_digest")
+    same = documents["doc_id"].eqNullSafe(first["kept_id"]) & F.sha2(documents["text"], 256).eqNullSafe(first["kept_digest"])
+    return documents.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -55,6 +55,13 @@ def test_near_duplicates_of_odd_texts(odd_documents):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(map(str, [0, 4, 5, 6, 7, 8, 9, 10, None]))
 
 
+def test_different_texts_stay_whatever_their_ids(documents):
+    # Made-up texts; ids are missing or used twice.
+    rows = [(None, "one text without id"), (None, "quite another story"), (7, "seventh heaven awaits us"), (7, "all roads lead home"),
+            (8, "all roads lead home"), (None, "all roads lead home"), (7, "all roads lead home")]
+    assert sorted(map(str, keep_one_of_each(documents(rows)).collect())) == sorted(map(str, documents(rows[:4]).collect()))
+
+
 def test_recurring_lines_go_from_all_but_the_first_document(documents):
     # Made-up boilerplate: one line with a variable number, one long line with a variable part.
     long_line = "one two three {} five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen"
