@@ -7,7 +7,8 @@ Sentences count as paragraphs too, so that a long paragraph with one edit still
 resembles itself.
 
 Only built-in Spark functions are used.  A fingerprint is an array of longs: the number
-of hashed parts, then the lanes, four to a long.
+of hashed parts, then the lanes, two to a long.  A lane counts to 2^30, so it can only
+wrap in a text of more parts than that.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 #: Bits between two lanes of a long; the highest bit of each keeps carries apart.
-LANE = 15
-LANES_PER_LONG = 4
+LANE = 31
+LANES_PER_LONG = 2
 #: Independent 64-bit hashes of each part; each fills ``LANE`` longs.
 HASHES = 2
 #: One set bit at the bottom of every lane, and all bits of every lane but the highest.

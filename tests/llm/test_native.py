@@ -52,6 +52,13 @@ def test_paragraph_order_is_ignored_and_parts_come_and_go(spark):
     assert list(row[:3]) == [True, True, False] and 0.3 < row[3] < 1 and row[4] == 1
 
 
+def test_very_long_texts_resemble_their_halves(spark):
+    # A line is one part as a line and one as a sentence, both with the same hash.
+    df = spark.createDataFrame([tuple("\n".join(f"line {i}" for i in range(n)) for n in (40_000, 20_000))], "a string, b string")
+    prints = df.select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
+    assert abs(prints.select(likeness(F.col("a"), F.col("b"))).first()[0] - 0.5 ** 0.5) < 0.1
+
+
 def test_edited_texts_take_the_next_document(odd_documents, spark, data_dir):
     df = read_table(spark, f"{data_dir}/sf0.001", "documents")
     texts = [r["text"] or "" for r in df.orderBy("doc_id").collect()]
