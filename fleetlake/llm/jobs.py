@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.bpe import encode_and_decode
 from fleetlake.llm.language_id import fit_languages, identify
+from fleetlake.llm.lexical_search import search
 from fleetlake.llm.line_templates import drop_recurring_lines
 from fleetlake.llm.lm_scoring import score_documents
 from fleetlake.llm.packing import pack_documents
@@ -22,6 +23,9 @@ from fleetlake.llm.simhash import near_duplicates
 from fleetlake.llm.texts import remainder
 from fleetlake.llm.token_counts import count_tokens
 from fleetlake.llm.toxicity import fit_on_labels, score_toxicity
+from fleetlake.llm.vector_codes import compress_vectors, error_by_label
+from fleetlake.llm.warc import read_archives, write_archives
+from fleetlake.session import new_path
 from fleetlake.sources.tables import read_table
 
 #: A text is called toxic from this score on.
@@ -88,3 +92,21 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """The number of tokens in every document under a unigram vocabulary."""
     return count_tokens(read_table(spark, base, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def documents_for_items(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return search(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """What WARC archives of all web pages hold when they are read back."""
+    write_archives(read_table(spark, base, "pages"), path := new_path(spark, "archives"))
+    return read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """A code of eight bytes for every embedding, and how much it loses."""
+    coded, codebooks = compress_vectors(read_table(spark, base, "embeddings"))
+    return error_by_label(coded).withColumn("codebooks_sha256", F.lit(codebooks))
