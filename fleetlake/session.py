@@ -104,15 +104,18 @@ def local_path(path: str) -> str | None:
 
 
 _SHIPPED: set[str] = set()
+#: Python workers get rows in batches of at most about so many bytes, however long texts are.
+BATCH_BYTES = "16m"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for pandas functions).
+    """Make this package importable in Python workers (for pandas functions) and bound their batches.
 
     A deployment normally passes the package with ``--py-files``; when the
     workers cannot import it, the package is zipped once per application into
     the shared folder and added with ``addPyFile``.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
