@@ -153,16 +153,17 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, most: int = 1000) ->
     return fit_calibrated([t or b"" for t in rows.column("text").cast(pa.binary()).to_pylist()], rows.column("toxic").to_numpy())
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, *keep: str | Column) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, *keep: str | Column, with_text: bool = False) -> DataFrame:
     """The ``keep`` columns and ``score`` (0 to 1, higher: likelier toxic) of every whole text.
 
-    Null and empty texts have no feature and get the model's base rate.
+    Null and empty texts have no feature and get the model's base rate.  Repeated rows give
+    repeated results, an empty table an empty one.  ``with_text`` returns ``text`` too.
     """
     spark = documents.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
     rows = documents.select(*keep, "text")
-    schema = rows.drop("text").schema.add("score", "double")
+    schema = (rows if with_text else rows.drop("text")).schema.add("score", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def word_scores(words: list[bytes]) -> list[float]:
@@ -175,6 +176,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *keep: str | Colu
             memo.learn(split)
             sums = np.array([sum(map(memo.__getitem__, words)) / (len(words) + NEUTRAL_WORDS) for words in split])
             score = 1 / (1 + np.exp(-np.clip(sums + shared.value.bias, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(score)], schema.names)
+            yield pa.RecordBatch.from_arrays([*part.columns[:len(schema) - 1], pa.array(score)], schema.names)
 
     return rows.mapInArrow(run, schema)
