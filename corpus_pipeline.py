@@ -28,8 +28,9 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't call toxic."""
     model = fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    scored = score_toxicity(docs, model, F.struct(*docs.columns).alias("row"))
-    return scored.filter(F.col("score") < jobs.TOXIC).select("row.*")
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    kept = score_toxicity(docs, model, others, with_text=True).filter(F.col("score") < jobs.TOXIC)
+    return kept.select("row.*", "text").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
