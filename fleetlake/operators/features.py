@@ -14,7 +14,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from pyspark.sql import types as T
 
 from fleetlake.functions.columns import as_timestamp, haversine_km, to_datetime
 from fleetlake.operators.blocks import DAY, MINUTE, ORDER, day_of, time_blocks, with_row_windows
+from fleetlake.operators.rule_score import rule_score
 from fleetlake.session import ship_package
 from fleetlake.sources.tables import prepare_readings
 
@@ -252,76 +252,6 @@ def live_features(readings: DataFrame) -> DataFrame:
         (F.col("pressure") - F.col("_fleet_pressure")).alias("pressure_vs_global"))
 
 
-# ---------------------------------------------------------------- edge rule score
-
-RULE_LIMITS = {"temperature": (-40.0, 80.0), "humidity": (0.0, 100.0), "pressure": (800.0, 1200.0)}
-RULE_DEFAULTS = {"temperature": 20.0, "humidity": 50.0, "pressure": 1013.0}
-JUMP_LIMIT = 20.0
-RULE_SCORE_SCHEMA = T.StructType([
-    T.StructField("record_seq", T.LongType()), T.StructField("device_id", T.StringType()),
-    T.StructField("timestamp", T.TimestampType()), T.StructField("score", T.DoubleType())])
-
-
-def score_rule_sequence(temps, hums, press, accepted):
-    """Score one device's readings in time order; returns scores and the new accepted value.
-
-    1.0 for an impossible value; 0.8 for a jump over the limit from the last
-    accepted temperature; else 0.0 and the reading becomes the accepted one.
-    Missing values take their defaults, but an accepted reading without a
-    temperature has none to jump from, which ``accepted`` = None stands for.
-    """
-    t_lo, t_hi = RULE_LIMITS["temperature"]
-    h_lo, h_hi = RULE_LIMITS["humidity"]
-    p_lo, p_hi = RULE_LIMITS["pressure"]
-    scores = []
-    for t, h, p in zip(temps, hums, press):
-        missing = t is None or math.isnan(t)
-        t = RULE_DEFAULTS["temperature"] if missing else t
-        h = RULE_DEFAULTS["humidity"] if h is None or math.isnan(h) else h
-        p = RULE_DEFAULTS["pressure"] if p is None or math.isnan(p) else p
-        if t < t_lo or t > t_hi or h < h_lo or h > h_hi or p < p_lo or p > p_hi:
-            scores.append(1.0)
-        elif accepted is not None and abs(t - accepted) > JUMP_LIMIT:
-            scores.append(0.8)
-        else:
-            scores.append(0.0)
-            accepted = None if missing else t
-    return scores, accepted
-
-
-def _rule_score_partitions(batches):
-    device, accepted = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        out = []
-        # Rows arrive sorted by device then time; state resets at each new device.
-        for dev, grp in pdf.groupby("device_id", sort=False):
-            if dev != device:
-                device, accepted = dev, None
-            t = grp["temperature"].astype("float64").tolist()
-            h = grp["humidity"].astype("float64").tolist()
-            p = grp["pressure"].astype("float64").tolist()
-            scores, accepted = score_rule_sequence(t, h, p, accepted)
-            out.append(pd.DataFrame({"record_seq": grp["record_seq"].values, "device_id": dev,
-                                     "timestamp": grp["timestamp"].values, "score": scores}))
-        yield pd.concat(out, ignore_index=True)
-
-
-def rule_score(readings: DataFrame) -> DataFrame:
-    """Sequential edge rule score per reading.
-
-    Rows are hash-partitioned by device and sorted by (device, time, seq)
-    within each partition, then streamed through ``mapInPandas`` in Arrow
-    batches carrying only the last accepted temperature, so a device's history
-    is never held in memory at once.
-    """
-    ship_package(readings.sparkSession)
-    df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature", "humidity", "pressure"])
-    ordered = df.repartition("device_id").sortWithinPartitions("device_id", *ORDER)
-    return ordered.mapInPandas(_rule_score_partitions, RULE_SCORE_SCHEMA)
-
-
 # ---------------------------------------------------------------- as-of lags
 
 def time_lag_features(readings: DataFrame, hours=(1, 6, 24)) -> DataFrame:
