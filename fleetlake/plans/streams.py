@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.session import new_path
-from fleetlake.streaming import jobs
+from fleetlake.streaming import jobs, readings
 
 
 def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
@@ -14,15 +14,15 @@ def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, base: str) -> DataFrame:
-    return jobs.run_stream_dedup(spark, base)
+    return readings.run_stream_dedup(spark, base)
 
 
 def stream_window_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return jobs.run_window_metrics(spark, base)
+    return readings.run_window_metrics(spark, base)
 
 
 def stream_anomaly_alert(spark: SparkSession, base: str) -> DataFrame:
-    return jobs.run_anomaly_alert(spark, base)
+    return readings.run_anomaly_alert(spark, base)
 
 
 def sensor_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -34,11 +34,11 @@ def telemetry_stream_landing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_rule_score(spark: SparkSession, base: str) -> DataFrame:
-    return jobs.run_rule_score(spark, base)
+    return readings.run_rule_score(spark, base)
 
 
 def stream_live_features(spark: SparkSession, base: str) -> DataFrame:
-    return jobs.run_live_features(spark, base)
+    return readings.run_live_features(spark, base)
 
 
 def stream_anomaly_scoring(spark: SparkSession, base: str) -> DataFrame:
@@ -48,4 +48,4 @@ def stream_anomaly_scoring(spark: SparkSession, base: str) -> DataFrame:
     scoring.batch_anomaly_scoring(spark, base, output=model)
     forest = spark.read.parquet(f"{model}/forest")
     threshold = spark.read.parquet(f"{model}/threshold").first()["threshold"]
-    return jobs.run_anomaly_scoring(spark, base, forest, threshold, sample=scoring.FOREST_SAMPLE)
+    return readings.run_anomaly_scoring(spark, base, forest, threshold, sample=scoring.FOREST_SAMPLE)

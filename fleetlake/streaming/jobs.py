@@ -1,11 +1,9 @@
-"""Structured Streaming jobs over the landed tables.
+"""Structured Streaming jobs that count words and land stream records and telemetry.
 
 Every query keeps a checkpoint under the shared folder, so a stop and restart
 neither loses nor repeats rows.  Sinks are exactly-once: the Parquet file sink
 for appends, and ``foreachBatch`` writers that put each micro-batch in its own
 folder (``batch_id=N``), so a replayed batch overwrites its own output.
-Stateful keyed logic uses ``applyInPandasWithState``; windowed aggregates run
-with a watermark that bounds their state.
 
 Each ``run_*`` function starts a query with ``trigger(availableNow=True)``,
 waits for it to drain the input, and returns the sink's table.
@@ -13,22 +11,14 @@ waits for it to drain the input, and returns the sink's table.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from fleetlake.functions.columns import is_anomaly, nan_to_null, round_half_up
-from fleetlake.operators import features as feats
 from fleetlake.operators import ingest
 from fleetlake.operators import logs
 from fleetlake.operators.ingest import parse_telemetry_time
-from fleetlake.session import new_path, ship_package
-from fleetlake.sources.tables import MEASURES, stream_table
-
-WATERMARK = "10 minutes"
+from fleetlake.session import new_path, path_exists
+from fleetlake.sources.tables import stream_table
 
 
 def _await(query) -> None:
@@ -37,23 +27,6 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def _versioned_writer(path: str, partition_by: list[str] | None = None):
-    """foreachBatch writer: each batch overwrites its own ``batch_id=N`` folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        w = batch.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Final rows of an update-mode sink: per key, the row of the latest batch."""
-    df = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
-
-
 # ---------------------------------------------------------------- word count
 
 def run_word_count(spark: SparkSession, base: str, table: str = "documents", column: str = "text",
@@ -72,67 +45,6 @@ def run_word_count(spark: SparkSession, base: str, table: str = "documents", col
     return spark.read.parquet(f"{out}/table")
 
 
-# ---------------------------------------------------------------- reading streams
-
-def run_stream_dedup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Pass each delivery once: de-duplicate on ``record_seq`` within a 10-minute watermark
-    on ``ingest_time`` (redeliveries are identical rows, same arrival time)."""
-    out = out or new_path(spark, "stream_dedup")
-    src = stream_table(spark, base, "readings")
-    passed = src.withWatermark("ingest_time", WATERMARK).dropDuplicatesWithinWatermark(["record_seq"])
-    q = (passed.writeStream.format("parquet").option("path", f"{out}/table")
-               .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _await(q)
-    return spark.read.schema(src.schema).parquet(f"{out}/table")
-
-
-def _admitted_readings(spark: SparkSession, base: str, ahead_minutes: int = 5) -> DataFrame:
-    """Readings stream with NaN as null, clock-ahead rows excluded, watermark on event time,
-    and each record_seq once within the watermark."""
-    src = stream_table(spark, base, "readings")
-    df = src.withColumns({m: nan_to_null(m) for m in MEASURES})
-    df = df.filter(F.col("timestamp") <= F.col("ingest_time") + F.expr(f"INTERVAL {ahead_minutes} MINUTES"))
-    return df.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["record_seq"])
-
-
-def run_window_metrics(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Tumbling five-minute windows per device: count, mean and max temperature, anomalies.
-
-    Update mode: a window's row is rewritten while it changes and its state is
-    dropped once the watermark passes its end; the sink keeps every version.
-    """
-    out = out or new_path(spark, "stream_window_metrics")
-    df = _admitted_readings(spark, base)
-    agg = (df.groupBy("device_id", F.window("timestamp", "5 minutes"))
-             .agg(F.count("*").alias("readings"), F.avg("temperature").alias("avg_temperature"),
-                  F.max("temperature").alias("max_temperature"),
-                  F.count_if(is_anomaly()).alias("anomaly_count"))
-             .select("device_id", F.col("window.start").alias("window_start"),
-                     F.col("window.end").alias("window_end"), "readings", "avg_temperature",
-                     "max_temperature", "anomaly_count"))
-    q = (agg.writeStream.outputMode("update").foreachBatch(_versioned_writer(f"{out}/table"))
-            .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _await(q)
-    return latest_versions(spark, f"{out}/table", ["device_id", "window_start"])
-
-
-def run_anomaly_alert(spark: SparkSession, base: str, out: str | None = None, min_count: int = 5) -> DataFrame:
-    """Sliding windows (5 minutes, 1-minute slide) raising HIGH_ANOMALY_RATE per device."""
-    out = out or new_path(spark, "stream_anomaly_alert")
-    df = _admitted_readings(spark, base).filter(is_anomaly())
-    agg = (df.groupBy("device_id", F.window("timestamp", "5 minutes", "1 minute"))
-             .agg(F.count("*").alias("anomaly_count"), F.avg("temperature").alias("_avg"),
-                  F.max("timestamp").alias("last_anomaly_time"))
-             .filter(F.col("anomaly_count") >= min_count)
-             .select("device_id", F.col("window.start").alias("window_start"), "anomaly_count",
-                     round_half_up("_avg").alias("avg_temperature"), "last_anomaly_time",
-                     F.lit("HIGH_ANOMALY_RATE").alias("alert_type")))
-    q = (agg.writeStream.outputMode("update").foreachBatch(_versioned_writer(f"{out}/alerts"))
-            .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _await(q)
-    return latest_versions(spark, f"{out}/alerts", ["device_id", "window_start"])
-
-
 # ---------------------------------------------------------------- record ingest
 
 INGEST_COLUMNS = ["partition_key", "sequence_number", "device_id", "event_time", "temperature", "humidity",
@@ -161,14 +73,10 @@ def run_sensor_ingest(spark: SparkSession, base: str, out: str | None = None) ->
         w = Window.partitionBy("partition_key", "sequence_number").orderBy("_arrival", "recordId")
         first = keyed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
         ledger_root = f"{out}/ledger"
-        try:
-            seen = s.read.parquet(ledger_root).filter(F.col("batch_id") < batch_id)
+        if path_exists(s, ledger_root):
+            seen = s.read.schema("partition_key string, sequence_number string, batch_id long").parquet(ledger_root).filter(F.col("batch_id") < batch_id)
             first = first.join(seen.select("partition_key", "sequence_number"),
                                ["partition_key", "sequence_number"], "left_anti")
-        except Exception as err:  # the ledger does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err) \
-                    and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
         first.write.mode("overwrite").parquet(f"{out}/_staging/batch_id={batch_id}")
         staged = s.read.parquet(f"{out}/_staging/batch_id={batch_id}")
         staged.filter(F.col("result") == "Ok").select(*INGEST_COLUMNS).write.mode("overwrite") \
@@ -205,183 +113,3 @@ def run_telemetry_landing(spark: SparkSession, base: str, out: str | None = None
     return spark.read.schema(TELEMETRY_LANDED).parquet(f"{out}/table").select(
         "time", "DeviceId", "sensor1", "sensor2", "sensor3", "motor1", "motor2", "motor3", "isFail",
         "invalid_device_id", "event_date")
-
-
-# ---------------------------------------------------------------- keyed state
-
-def _sorted_rows(pdfs) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.sort_values(["timestamp", "record_seq"], kind="mergesort")
-
-
-def run_rule_score(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """The sequential edge rule score on the reading stream.
-
-    Each device's last accepted temperature is the only state; within a
-    micro-batch a device's rows are scored in time order.
-    """
-    out = out or new_path(spark, "stream_rule_score")
-    ship_package(spark)
-    src = stream_table(spark, base, "readings")
-    df = src.select("record_seq", "device_id", "timestamp", *MEASURES)
-
-    def score(key, pdfs, state):
-        accepted = state.get[0] if state.exists else None
-        pdf = _sorted_rows(pdfs).drop_duplicates("record_seq")
-        scores, accepted = feats.score_rule_sequence(
-            pdf["temperature"].astype("float64").tolist(), pdf["humidity"].astype("float64").tolist(),
-            pdf["pressure"].astype("float64").tolist(), accepted)
-        state.update((accepted,))
-        yield pd.DataFrame({"record_seq": pdf["record_seq"].values, "device_id": key[0],
-                            "timestamp": pdf["timestamp"].values, "score": scores})
-
-    scored = df.groupBy("device_id").applyInPandasWithState(
-        score, feats.RULE_SCORE_SCHEMA, T.StructType([T.StructField("accepted", T.DoubleType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    q = (scored.writeStream.format("parquet").option("path", f"{out}/table")
-               .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _await(q)
-    return spark.read.schema(feats.RULE_SCORE_SCHEMA).parquet(f"{out}/table")
-
-
-LIVE_SCHEMA = T.StructType([
-    T.StructField("record_seq", T.LongType()), T.StructField("device_id", T.StringType()),
-    T.StructField("timestamp", T.TimestampType()), T.StructField("temperature", T.DoubleType()),
-    *[T.StructField(c, T.DoubleType()) for c in feats.ROLLING_TIME_COLUMNS]])
-HISTORY_SCHEMA = T.StructType([T.StructField("history", T.StringType())])
-
-
-def live_window_stats(times_us: np.ndarray, temps: np.ndarray, i: int, minutes: int) -> tuple:
-    """Mean, population stddev, trend and volatility of the rows in (t_i - m, t_i]."""
-    lo = times_us[i] - minutes * 60_000_000
-    idx = np.flatnonzero((times_us > lo) & (times_us <= times_us[i]))
-    if len(idx) < 2:
-        return (None, None, None, None)
-    x = temps[idx]
-    pos = np.arange(len(x), dtype="float64")
-    slope = float(np.polyfit(pos, x, 1)[0])
-    return (float(x.mean()), float(x.std()), slope, float(np.diff(x).std()))
-
-
-def run_live_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Rolling 5/15/30/60-minute temperature statistics per arriving reading.
-
-    The device's last hour of readings is the state (pruned to the hour before
-    its newest reading), so each row's frame is complete however the rows are
-    split into micro-batches.
-    """
-    out = out or new_path(spark, "stream_live_features")
-    ship_package(spark)
-    src = stream_table(spark, base, "readings")
-    df = src.withColumn("temperature", nan_to_null("temperature")).filter(F.col("temperature").isNotNull()) \
-            .select("record_seq", "device_id", "timestamp", "temperature")
-
-    def update(key, pdfs, state):
-        new = _sorted_rows(pdfs).drop_duplicates("record_seq")
-        hist = pd.read_json(state.get[0], orient="split") if state.exists else new.iloc[0:0]
-        if len(hist):
-            hist["timestamp"] = pd.to_datetime(hist["timestamp"], unit="us")
-        both = pd.concat([hist, new], ignore_index=True).drop_duplicates("record_seq")
-        both = both.sort_values(["timestamp", "record_seq"], kind="mergesort").reset_index(drop=True)
-        t_us = both["timestamp"].astype("datetime64[us]").astype("int64").to_numpy()
-        temps = both["temperature"].astype("float64").to_numpy()
-        fresh = set(new["record_seq"].tolist())
-        rows = []
-        for i in range(len(both)):
-            if both.at[i, "record_seq"] not in fresh:
-                continue
-            stats = []
-            for m in (5, 15, 30, 60):
-                stats.extend(live_window_stats(t_us, temps, i, m))
-            rows.append((both.at[i, "record_seq"], key[0], both.at[i, "timestamp"], temps[i], *stats))
-        keep = both[t_us > t_us.max() - 3_600_000_000].copy()
-        keep["timestamp"] = keep["timestamp"].astype("datetime64[us]").astype("int64")
-        state.update((keep.to_json(orient="split", index=False),))
-        yield pd.DataFrame(rows, columns=[f.name for f in LIVE_SCHEMA.fields])
-
-    feats_df = df.groupBy("device_id").applyInPandasWithState(
-        update, LIVE_SCHEMA, HISTORY_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    q = (feats_df.writeStream.format("parquet").option("path", f"{out}/table")
-                 .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _await(q)
-    return spark.read.schema(LIVE_SCHEMA).parquet(f"{out}/table")
-
-
-
-SCORED_SCHEMA = T.StructType([
-    T.StructField("record_seq", T.LongType()), T.StructField("device_id", T.StringType()),
-    T.StructField("timestamp", T.TimestampType()), T.StructField("anomaly_score", T.DoubleType()),
-    T.StructField("threshold", T.DoubleType()), T.StructField("is_anomaly", T.BooleanType())])
-ROW_HISTORY = 29
-
-
-def features_from_history(rows: pd.DataFrame) -> pd.DataFrame:
-    """The 20 model features for rows sorted by time, using only earlier rows of the frame."""
-    out = pd.DataFrame(index=rows.index)
-    ts = pd.to_datetime(rows["timestamp"])
-    for m in ("temperature", "humidity", "pressure"):
-        out[m] = rows[m].astype("float64")
-    out["hour"] = ts.dt.hour
-    out["day_of_week"] = ts.dt.weekday
-    out["is_weekend"] = (ts.dt.weekday >= 5).astype(int)
-    for m in ("temperature", "humidity", "pressure"):
-        s = rows[m].astype("float64")
-        out[f"{m}_rolling_mean_5"] = s.rolling(5).mean()
-        out[f"{m}_rolling_std_5"] = s.rolling(5).std()
-        out[f"{m}_rolling_mean_30"] = s.rolling(30).mean()
-    for m in ("temperature", "humidity"):
-        for k in (1, 5):
-            out[f"{m}_lag_{k}"] = rows[m].astype("float64").shift(k)
-    ratio = out["temperature"] / (out["humidity"] + 1)
-    out["temp_humidity_ratio"] = ratio.where(np.isfinite(ratio))
-    return out[feats.FEATURE_COLUMNS]
-
-
-def run_anomaly_scoring(spark: SparkSession, base: str, forest: DataFrame, threshold: float,
-                        sample: int = 256, out: str | None = None) -> DataFrame:
-    """Score arriving readings with a saved forest and threshold.
-
-    Each device keeps its last 29 readings as state, so the features of an
-    arriving reading (rolling statistics and lags) are the batch ones however
-    the stream is split into micro-batches; rows without full history get no
-    score, as in batch.
-    """
-    from fleetlake.operators import models
-    out = out or new_path(spark, "stream_anomaly_scoring")
-    ship_package(spark)
-    nodes = forest.toPandas()
-    trees = [g.sort_values("node").reset_index(drop=True) for _, g in nodes.groupby("tree")]
-    bc = spark.sparkContext.broadcast(trees)
-    c = models.average_path_length(sample)
-    src = stream_table(spark, base, "readings")
-    df = src.withColumns({m: nan_to_null(m) for m in MEASURES}).select(
-        "record_seq", "device_id", "timestamp", *MEASURES)
-
-    def update(key, pdfs, state):
-        new = _sorted_rows(pdfs).drop_duplicates("record_seq")
-        hist = pd.read_json(state.get[0], orient="split") if state.exists else new.iloc[0:0]
-        if len(hist):
-            hist["timestamp"] = pd.to_datetime(hist["timestamp"], unit="us")
-        both = pd.concat([hist, new], ignore_index=True).drop_duplicates("record_seq")
-        both = both.sort_values(["timestamp", "record_seq"], kind="mergesort").reset_index(drop=True)
-        fx = features_from_history(both)
-        fresh = both["record_seq"].isin(set(new["record_seq"].tolist())) & fx.notna().all(axis=1)
-        x = fx[fresh].to_numpy(dtype="float64")
-        total = np.zeros(len(x))
-        for tree in bc.value:
-            total += models._path_lengths(x, tree)
-        scores = np.power(2.0, -(total / max(len(bc.value), 1)) / c) if len(x) else np.zeros(0)
-        keep = both.tail(ROW_HISTORY).copy()
-        keep["timestamp"] = keep["timestamp"].astype("datetime64[us]").astype("int64")
-        state.update((keep.to_json(orient="split", index=False),))
-        rows = both[fresh]
-        yield pd.DataFrame({"record_seq": rows["record_seq"].values, "device_id": key[0],
-                            "timestamp": rows["timestamp"].values, "anomaly_score": scores,
-                            "threshold": threshold, "is_anomaly": scores > threshold})
-
-    scored = df.groupBy("device_id").applyInPandasWithState(
-        update, SCORED_SCHEMA, HISTORY_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    q = (scored.writeStream.format("parquet").option("path", f"{out}/table")
-               .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    _await(q)
-    return spark.read.schema(SCORED_SCHEMA).parquet(f"{out}/table")
