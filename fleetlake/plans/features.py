@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import features as ops
+from fleetlake.operators.sliding import rolling_hour
 from fleetlake.session import new_path
 from fleetlake.sources.sinks import export_csv
 from fleetlake.sources.tables import prepare_readings, read_table, readings
@@ -111,3 +112,8 @@ def linear_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def spectral_features(spark: SparkSession, base: str) -> DataFrame:
     return ops.spectral_features(readings(spark, base))
+
+
+def hot_device_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Statistics of the hour before every motor sample; the busiest motor is shared by many tasks."""
+    return rolling_hour(read_table(spark, base, "motor_samples"))

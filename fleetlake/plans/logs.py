@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.operators import logs as ops
+from fleetlake.operators.rules import ACCESS_LOG_RULES, Rule, apply_rules, rule_report
 from fleetlake.session import new_path
+from fleetlake.sources.files import read_quoted_csv
 from fleetlake.sources.sinks import read_back, write_partitioned
 from fleetlake.sources.tables import read_table
 
@@ -59,6 +61,32 @@ def access_log_quality(spark: SparkSession, base: str, output: str | None = None
     return spark.read.parquet(f"{out}/clean")
 
 
+def quality_rule_report(spark: SparkSession, base: str, rules: tuple[Rule, ...] | list[Rule] = ACCESS_LOG_RULES,
+                        output: str | None = None) -> DataFrame:
+    """Apply a list of rules to the access log; write clean and quarantined rows; return what each rule found.
+
+    Quarantined rows keep their values as they came, with ``rule_no``, the rule that they broke.
+    """
+    out = output or new_path(spark, "quality_rules")
+    logs = read_table(spark, base, "access_logs")
+    apply_rules(logs, rules).write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    checked.filter("left_at IS NULL").select(*logs.columns).write.parquet(f"{out}/clean")
+    quarantine = [n for n, rule in enumerate(rules, 1) if rule.action == "quarantine"]
+    checked.filter(F.col("left_at").isin(quarantine)).select(*logs.columns, F.col("left_at").alias("rule_no")).write.parquet(f"{out}/quarantine")
+    return rule_report(checked, rules)
+
+
+ARCHIVED_LOGS = T.StructType([
+    T.StructField("log_time", T.TimestampType()), T.StructField("log_group", T.StringType()),
+    T.StructField("message", T.StringType())])
+
+
+def load_log_archive(spark: SparkSession, prefix: str) -> DataFrame:
+    """Function and audit logs from the archive's CSV files below ``prefix``, not a character changed."""
+    return read_quoted_csv(spark, prefix, ARCHIVED_LOGS)
+
+
 def keep_first_per_session(spark: SparkSession, base: str) -> DataFrame:
     return ops.keep_first_per_session(read_table(spark, base, "access_logs"))
 

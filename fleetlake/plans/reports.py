@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import reports as ops
+from fleetlake.operators.sites import site_load
 from fleetlake.session import ensure_group_limit
-from fleetlake.sources.tables import readings
+from fleetlake.sources.tables import read_table, readings
 
 
 def latest_per_device(spark: SparkSession, base: str, n: int = 1440) -> DataFrame:
@@ -81,3 +82,8 @@ def dashboard_dataset(spark: SparkSession, base: str) -> DataFrame:
 
 def key_skew(spark: SparkSession, base: str) -> DataFrame:
     return ops.key_skew(readings(spark, base))
+
+
+def site_load_report(spark: SparkSession, base: str, capacity: int = 5000) -> DataFrame:
+    """Load of each site per hour, by where devices stood when their readings arrived."""
+    return site_load(readings(spark, base), read_table(spark, base, "site_moves"), capacity)

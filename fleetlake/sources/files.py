@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,23 @@ def read_csv_batches(spark: SparkSession, prefix: str, schema: T.StructType, glo
     return data.select(*cols)
 
 
+def read_quoted_csv(spark: SparkSession, prefix: str, schema: T.StructType, glob: str = "*.csv") -> DataFrame:
+    """Every CSV file with a header under ``prefix``, each field exactly as it was written.
+
+    Quoted fields may hold separators, line breaks and doubled quotes; a backslash is a plain
+    character.  An empty field is null and a pair of quotes is empty text.  Times are ISO-8601
+    text; what can't be read as its column's type is null.  A record may span lines, so a
+    file is read by one task, as a stream.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    absent = f"null-{uuid.uuid4().hex}"  # text that no field has, so that empty text isn't taken for null
+    rows = (spark.read.schema(text).option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+                 .option("header", "true").option("multiLine", "true").option("quote", '"').option("escape", '"')
+                 .option("nullValue", absent).option("emptyValue", "").option("maxCharsPerColumn", "-1").csv(prefix))
+    return rows.select(*[(F.try_to_timestamp(f.name) if isinstance(f.dataType, T.TimestampType)
+                          else F.col(f.name).try_cast(f.dataType)).alias(f.name) for f in schema])
+
+
 def read_telemetry_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Recursive JSON scan with a declared schema (unknown keys are ignored)."""
     return spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
