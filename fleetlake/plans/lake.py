@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import as_timestamp, fahrenheit, is_anomaly, to_date, to_datetime, utc_parts
 from fleetlake.operators import reports
 from fleetlake.session import local_path, new_path
+from fleetlake.sources.merge import MergedTable
 from fleetlake.sources.sinks import compact, convert_format as write_format, write_partitioned
 from fleetlake.sources.tables import READINGS_SCHEMA, prepare_readings, readings
 
@@ -124,6 +125,21 @@ def incremental_refresh(spark: SparkSession, base: str, as_of="2025-03-15 00:00:
     return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
 
 
+def current_readings_table(path: str) -> MergedTable:
+    """One reading per device and time: the one that arrived last, with all its values."""
+    return MergedTable(path, READINGS_SCHEMA, ("device_id", "timestamp"), ("ingest_time", "record_seq"), "timestamp")
+
+
+def current_readings(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Merge the readings of each day of arrival into the table of current readings."""
+    table = current_readings_table(path or new_path(spark, "current_readings"))
+    arrived = readings(spark, base).withColumn("arrived", F.to_date("ingest_time"))
+    write_partitioned(arrived, batches := new_path(spark, "arrived_readings"), ["arrived"])
+    for (day,) in arrived.select("arrived").distinct().orderBy("arrived").collect():
+        table.merge(spark, spark.read.schema(READINGS_SCHEMA).parquet(f"{batches}/arrived={day}"))
+    return table.read(spark)
+
+
 def expired_partitions(spark: SparkSession, table: str, as_of, years: int = 1) -> DataFrame:
     """Partitions of whole calendar years older than ``years`` before ``as_of``, with rows."""
     cutoff = to_datetime(as_of).year - years
