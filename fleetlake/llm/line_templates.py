@@ -10,18 +10,18 @@ Passages inside a line are sorted in the same way, so that a repeated one is fou
 line that is otherwise a document's own.  At each sentence starts a passage, which ends
 with the sentence that makes it long.
 
-A path down the tree is hashed into one number, which is the shuffle key, so the tree
-is spread over the cluster and words never leave the task that reads them.
+A path down the tree is hashed into one number.  Most templates occur once, so documents
+are read twice: first to count templates, then to find where the recurring ones are.  A
+small bit map of these keeps nearly all others out of the second shuffle.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,107 +34,220 @@ DEPTH = 3
 LONG = 16
 #: Lines of fewer words are too short to call a match boilerplate.
 SHORTEST = 5
+#: Text bytes that a task looks at together.
+SLICE_BYTES = 4 << 20
+#: Bits of the map of recurring templates; it never grows, it only lets more others through.
+MAP_BITS = 24
 
-VARIABLE = re.compile(rb"[^\s\d]*\d\S*")
-#: Between a sentence's end mark (also the Devanagari, Arabic and Urdu ones) and the space after it.
-SENTENCE_END = re.compile(rb"(?=[ \t])(?:(?<=[.!?])|(?<=\xe0\xa5\xa4)|(?<=\xd8\x9f)|(?<=\xdb\x94))")
-
-
-def passages(line: bytes) -> tuple[list[bytes], list[tuple[int, int, list[bytes]]]]:
-    """A line's sentences, and for each passage its first sentence, the one after its last, and its words."""
-    sentences = SENTENCE_END.split(line)
-    found = []
-    if len(sentences) > 1:
-        words = [VARIABLE.sub(b"*", s).split() for s in sentences]
-        for start in range(len(words)):
-            own, end = words[start], start + 1
-            while len(own) < LONG and end < len(words):
-                own, end = own + words[end], end + 1
-            if len(own) < LONG:
-                break
-            found.append((start, end, own))
-    return sentences, found
-
-
-def name(sentences: list[bytes]) -> int:
-    """A hash that tells a document's lines and passages apart."""
-    return xxhash.xxh64_intdigest(b"".join(sentences).lstrip())
-
-
-def entries(line: bytes) -> Iterator[tuple[int, int]]:
-    """The names of a line and its passages, each with every template that it belongs to."""
-    own = name([line])
-    for template in templates(VARIABLE.sub(b"*", line).split()):
-        yield own, template
-    sentences, found = passages(line)
-    for start, end, words in found:
-        own = name(sentences[start:end])
-        for template in templates(words, varied=end == start + 1):
-            yield own, template
-
-
-def templates(words: list[bytes], varied: bool = True) -> list[int]:
-    """Hashes of the templates that words belong to, odd for long ones; a quarter may only vary if ``varied``."""
-    n = len(words)
-    if n < SHORTEST:
-        return []
-    paths = [b" ".join(words)]
-    if n >= LONG and varied:
-        quarter = -(-(n - DEPTH) // 4)
-        for k in range(4):
-            at = DEPTH + k * quarter
-            paths.append(b"%d %d " % (n, k) + b" ".join(words[:at] + words[at + quarter:]))
-    return [xxhash.xxh64_intdigest(p) & ~1 | (n >= LONG) for p in paths]
-
-
-def line_templates(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (the ``name`` of a line or passage) and ``template``, once for each document."""
-    ship_package(documents.sparkSession)
+SPACES = np.isin(np.arange(256), list(b" \t\n\r\f\v"))
+#: Last bytes of a sentence: of ASCII marks, and of the Devanagari, Arabic and Urdu ones with the bytes before.
+END_MARKS = (b".", b"!", b"?", b"\xe0\xa5\xa4", b"\xd8\x9f", b"\xdb\x94")
+VARIABLE = np.uint64(0x2A)
+BASE = 0x9E3779B97F4A7C15
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    """The powers of ``base`` from the zeroth on, modulo 2^64."""
+    found = np.full(count, base, np.uint64)
+    found[:1] = 1
+    return np.cumprod(found)
+
+
+class Sums:
+    """Hashes of any stretches of a sequence of numbers, from running sums; equal stretches have equal ones."""
+
+    def __init__(self, values: np.ndarray):
+        self.running = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(BASE, len(values)), out=self.running[1:])
+        self.back = powers(pow(BASE, -1, 1 << 64), len(values) + 1)
+
+    def of(self, start: np.ndarray, end: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+        """Hashes of the values from ``start`` to ``end``, as parts of stretches that begin at ``at``."""
+        return (self.running[end] - self.running[start]) * self.back[start if at is None else at]
+
+
+def mix(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ hashes >> np.uint64(29)
+
+
+@dataclass
+class Words:
+    """The words of a text: where they start and end, their hashes, and which of them end a sentence or a line."""
+
+    start: np.ndarray
+    end: np.ndarray
+    hashes: np.ndarray
+    ends_sentence: np.ndarray
+    ends_line: np.ndarray
+
+
+def pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """A text cut after white space into parts of about ``SLICE_BYTES``, with where each begins."""
+    start = 0
+    while start < len(text):
+        end = start + SLICE_BYTES
+        while end < len(text) and not SPACES[text[end - 1]]:
+            end += 1
+        yield start, text[start:end]
+        start = end
+
+
+def find_words(text: bytes) -> Words:
+    """The words of a text that ends with a line break."""
+    found, lines = [], 0
+    for offset, piece in pieces(text):
+        letters = np.frombuffer(piece, np.uint8)
+        space = np.concatenate([[True], SPACES[letters]])
+        start = np.flatnonzero(space[:-1] & ~space[1:])
+        end = np.flatnonzero(~space[:-1] & space[1:])
+        hashes = mix(Sums(letters.astype(np.uint64) + np.uint64(1)).of(start, end) + (end - start).astype(np.uint64))
+        digits = np.concatenate([[0], np.cumsum((letters >= 48) & (letters <= 57), dtype=np.int32)])
+        hashes[digits[end] > digits[start]] = VARIABLE
+        marked = np.zeros(len(end), bool)
+        for mark in END_MARKS:
+            fits = end - start >= len(mark)
+            for back, letter in enumerate(reversed(mark), 1):
+                fits &= letters[np.maximum(end - back, 0)] == letter
+            marked |= fits
+        breaks = np.flatnonzero(letters == 10)
+        following = np.isin(letters[end], list(b" \t"))
+        found.append((start + offset, end + offset, hashes, marked & following, np.searchsorted(breaks, start) + lines))
+        lines += len(breaks)
+    start, end, hashes, sentence, line = map(np.concatenate, zip(*found))
+    last = np.append(line[1:] != line[:-1], True)[:len(line)]
+    return Words(start, end, hashes, sentence | last, last)
+
+
+def ranges(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines and passages as the first word of each, the one after its last, and whether a quarter may vary."""
+    line_end = np.flatnonzero(words.ends_line) + 1
+    line = np.append(0, line_end[:-1])[:len(line_end)]
+    sentence_end = np.flatnonzero(words.ends_sentence) + 1
+    sentence = np.append(0, sentence_end[:-1])[:len(sentence_end)]
+    of = np.searchsorted(line_end, sentence, "right")
+    closing = np.searchsorted(sentence_end, sentence + LONG)
+    fits = closing < len(sentence)
+    closing = np.minimum(closing, max(len(sentence) - 1, 0))
+    # Not beyond the line, and not the whole of it, which is there already.
+    fits &= (of == of[closing]) & ((sentence != line[of]) | (sentence_end[closing] != line_end[of]))
+    alone = closing == np.arange(len(sentence))
+    return (np.append(line, sentence[fits]), np.append(line_end, sentence_end[closing][fits]),
+            np.append(np.ones(len(line), bool), alone[fits]))
+
+
+def entries(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every template of the lines and passages in a text, odd for long ones, with the bytes from and to which it goes."""
+    words = find_words(text)
+    first, end, varied = ranges(words)
+    use = end - first >= SHORTEST
+    first, end, varied = first[use], end[use], varied[use]
+    sums, length = Sums(words.hashes), end - first
+    whole = sums.of(first, end)
+    found, owner = [whole], [np.arange(len(first))]
+    rows = np.flatnonzero(varied & (length >= LONG))
+    quarter = -(-(length[rows] - DEPTH) // 4)
+    for k in range(4):
+        begin = np.minimum(first[rows] + DEPTH + k * quarter, end[rows])
+        gap = sums.of(begin, np.minimum(begin + quarter, end[rows]), first[rows])
+        found.append(whole[rows] - gap + np.uint64(k + 1))
+        owner.append(rows)
+    owner = np.concatenate(owner)
+    templates = mix(np.concatenate(found) + length[owner].astype(np.uint64) * np.uint64(BASE))
+    templates = templates & ~np.uint64(1) | (length[owner] >= LONG).astype(np.uint64)
+    return templates.view(np.int64), words.start[first[owner]], words.end[end[owner] - 1]
+
+
+def slice_entries(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """``entries`` of several texts, with the number of the text that each is in."""
+    starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+    templates, start, end = entries(b"\n".join([*texts, b""]))
+    row = np.searchsorted(starts, start, "right") - 1
+    return templates, start - starts[row], end - starts[row], row
+
+
+def recurring_templates(documents: DataFrame, least_documents: int) -> DataFrame:
+    """``template``, the ``first`` document that has it, and how many ``documents`` do.
+
+    Each slice of documents sends a template once, however many of them have it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches, most=SLICE_BYTES):
+            templates, _, _, row = slice_entries(texts)
+            ids = rows.column(0).to_numpy()[row]
+            order = np.lexsort((ids, templates))
+            templates, ids, row = templates[order], ids[order], row[order]
+            begins = np.flatnonzero(np.append(True, templates[1:] != templates[:-1])[:len(templates)])
+            new = np.append(True, (templates[1:] != templates[:-1]) | (ids[1:] != ids[:-1]))[:len(templates)]
+            first, last = ids[begins], ids[np.append(begins[1:], len(ids))[:len(begins)] - 1]
+            number = np.add.reduceat(new.astype(np.int64), begins) if len(begins) else begins
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (templates[begins], first, last - first, number)], ["template", "first", "span", "documents"])
+
+    found = documents.select("doc_id", "text").mapInArrow(run, "template long, first long, span long, documents long")
+    found = found.groupBy("template").agg(F.min("first").alias("first"), F.max(F.col("first") + F.col("span")).alias("last"),
+                                          F.sum("documents").alias("documents"))
+    is_long = F.col("template").bitwiseAND(F.lit(1)) == 1
+    return found.filter((F.col("first") < F.col("last")) & (is_long | (F.col("documents") >= least_documents))).drop("last")
+
+
+def places(documents: DataFrame, recurring: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``template``, ``start`` and ``end`` wherever a recurring template may be."""
+    low = F.col("template").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
+    some = recurring.select(low.alias("bit")).distinct().toArrow().column("bit").to_numpy()
+    bits = np.zeros(1 << MAP_BITS, bool)
+    bits[some] = True
+    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            found = [(row, *entry) for row, text in enumerate(texts)
-                     for line in dict.fromkeys(text.split(b"\n")) for entry in entries(line)]
-            row, line, template = (np.array(x, np.uint64) for x in zip(*found)) if found else [np.zeros(0, np.uint64)] * 3
+        known = np.unpackbits(shared.value).view(bool)
+        for rows, texts in text_slices(batches, most=SLICE_BYTES):
+            templates, start, end, row = slice_entries(texts)
+            use = known[templates & ((1 << MAP_BITS) - 1)]
+            row = pa.array(row[use])
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(row.view(np.int64))), pa.array(line.view(np.int64)), pa.array(template.view(np.int64))],
-                ["doc_id", "line", "template"])
+                [rows.column(0).take(row), rows.column(1).take(row), *(pa.array(c[use]) for c in (templates, start, end))],
+                ["doc_id", "text_hash", "template", "start", "end"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, line long, template long")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, template long, start long, end long")
 
 
 def recurring_lines(documents: DataFrame, least_documents: int) -> DataFrame:
-    """``doc_id`` and ``lines``, the names of the lines and passages that the document must lose."""
+    """``doc_id``, ``text_hash`` and ``gone``, the stretches of bytes that the document must lose."""
     spark = documents.sparkSession
-    line_templates(documents).write.parquet(path := new_path(spark, "line-templates"))
-    lines = spark.read.parquet(path)
-    is_long = F.col("template").bitwiseAND(F.lit(1)) == 1
-    once = lines.filter(~is_long).groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
-    short = (once.groupBy("template").agg(F.count("doc_id").alias("documents"), F.min("doc_id").alias("first"))
-             .filter(F.col("documents") >= least_documents))
-    # Two documents have a template if its smallest and largest ids differ.
-    long = lines.filter(is_long).groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    recurring = short.select("template", "first").union(long.select("template", "first"))
-    return (lines.join(recurring, "template").filter("doc_id <> first")
-            .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
-
-
-def without(text: bytes, gone: set[int]) -> tuple[bytes, int]:
-    """A text without the lines and passages of these names, and how many lines went."""
-    left, dropped = [], 0
+    documents = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
+    recurring_templates(documents, least_documents).write.parquet(path := new_path(spark, "recurring-templates"))
+    recurring = spark.read.parquet(path)
+    places(documents, recurring).write.parquet(path := new_path(spark, "template-places"))
+    found = spark.read.parquet(path)
+    # At most a thousand templates hold a thousandth of all places each; they are looked up in every task.
+    often = recurring.agg(F.coalesce(F.sum("documents"), F.lit(0)) / 1000).first()[0]
+    common = F.broadcast(recurring.filter(F.col("documents") >= often))
+    others = recurring.filter(F.col("documents") < often)
+    both = found.join(common, "template").unionByName(found.join(common, "template", "left_anti").join(others, "template"))
+    return both.filter("doc_id <> first").groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
+
+
+def without(text: bytes, gone: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """A text without these stretches, and how many whole lines went."""
+    left, dropped, at, stretches = [], 0, 0, sorted(gone)
     for line in text.split(b"\n"):
-        if name([line]) in gone:
-            dropped += 1
-            continue
-        sentences, found = passages(line)
-        out = {i for start, end, _ in found if name(sentences[start:end]) in gone for i in range(start, end)}
-        if len(out) == len(sentences):
-            dropped += 1
-        elif out:
-            rest = b"".join(s for i, s in enumerate(sentences) if i not in out)
-            left.append(rest.lstrip() if 0 in out else rest)
-        else:
+        end, kept, begin = at + len(line), [], at
+        while stretches and stretches[0][0] < end:
+            start, stop = stretches.pop(0)
+            if start > begin:
+                kept.append(text[begin:start])
+            begin = max(begin, stop)
+        if begin == at:
             left.append(line)
+        else:
+            rest = b"".join([*(k.rstrip() for k in kept), text[begin:end]])
+            if rest.strip():
+                left.append(rest if kept and kept[0].strip() else rest.lstrip())
+            else:
+                dropped += 1
+        at = end + 1
     return b"\n".join(left), dropped
 
 
@@ -144,27 +257,26 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> Data
     Two documents are enough for long ones, short lines need ``least_documents``.  The
     document with the smallest ``doc_id`` keeps its line.  A document that loses all
     lines stays with an empty text.  Texts that lose nothing, null ones among them, are
-    returned as they are, as are documents without an id.  All columns stay; only
-    ``text`` changes.  ``dropped_lines`` is added: how many whole lines went.
+    returned as they are, as are documents without an id and empty tables.  Rows that repeat
+    an id alone don't make a line recur.  All columns stay; only ``text`` changes.
+    ``dropped_lines`` is added: how many whole lines went.
     """
     spark = documents.sparkSession
     ship_package(spark)
     # Packed, so that no other column can clash with those of this operator.
     rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("row"))
-    marked = rows.join(recurring_lines(documents, least_documents), "doc_id", "left")
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    marked = rows.join(recurring_lines(documents, least_documents), ["doc_id", "text_hash"], "left")
     rest = [c for c in documents.columns if c != "text"]
-    marked = marked.select(F.struct(*(F.col("row")[c].alias(c) for c in rest)).alias("row"), "text", "lines")
+    marked = marked.select(F.struct(*(F.col("row")[c].alias(c) for c in rest)).alias("row"), "text", "gone")
     schema = marked.select("row", "text").schema.add("dropped_lines", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, lines = batch.column(1), batch.column(2)
+            texts, gone = batch.column(1), batch.column(2)
             dropped, changed = np.zeros(len(batch), np.int64), {}
-            for i in np.flatnonzero(lines.is_valid().to_numpy(zero_copy_only=False)).tolist():
-                if not texts[i].is_valid:
-                    continue
-                gone = set(lines[i].values.to_numpy().view(np.uint64).tolist())
-                left, dropped[i] = without(texts[i].as_py().encode(), gone)
+            for i in np.flatnonzero(gone.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                left, dropped[i] = without(texts[i].as_py().encode(), [(g["start"], g["end"]) for g in gone[i].as_py()])
                 changed[i] = left.decode()
             if changed:
                 mask = np.zeros(len(batch), bool)
