@@ -17,7 +17,8 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from heapq import heapify, heappop, heappush
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 
 #: The rank of a pair that never merges.
 NEVER = np.iinfo(np.int32).max
+#: Words of more letters are merged one by one; merging all words at once takes a pass over them for each merge.
+LONG_WORD = 500
 
 
 def byte_letters() -> list[str]:
@@ -69,6 +72,7 @@ class WordBpe:
         self.codes = np.append(codes[order], np.iinfo(np.int64).max)
         self.merges = np.array([*self.ranks.values(), (NEVER, -1)])[np.append(order, len(order))]
         self.reach: dict[str, int] = {}  # the longest entry that begins with these three letters
+        self.longest = max(map(len, self.ids))
         for token in self.ids:
             self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -107,8 +111,8 @@ class WordBpe:
     def propose(self, piece: str) -> list[int]:
         """The longest entry at each place; the last one must carry the end-of-word suffix."""
         found, at, get, reach, whole = [], 0, self.ids.get, self.reach.get, piece + self.end
-        last = len(piece) - 1
-        while (token := get(whole[at:])) is None:
+        last, tail = len(piece) - 1, len(whole) - self.longest
+        while at < tail or (token := get(whole[at:])) is None:
             to = min(last, at + reach(piece[at:at + 3], 2))
             while (token := get(piece[at:to])) is None:
                 to -= 1
@@ -154,6 +158,33 @@ class WordBpe:
         cuts = np.cumsum(np.bincount(owner, minlength=len(words)))
         return slices(symbols[order], cuts)
 
+    def merge_long(self, word: str) -> bytes:
+        """Exact merging of one long word: pairs wait in a heap, so the work hardly grows faster than the word."""
+        symbols = [*self.inner[np.frombuffer(word.encode("utf-32-le"), "<u4")].tolist()[:-1], int(self.final[ord(word[-1])]), -1]
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        get, none = self.ranks.get, (NEVER, -1)
+        waiting = [(get(pair, none)[0], i) for i, pair in enumerate(pairwise(symbols))]
+        waiting = [w for w in waiting if w[0] != NEVER]
+        heapify(waiting)
+        while waiting:
+            rank, i = heappop(waiting)
+            j = after[i]
+            found, merged = get((symbols[i], symbols[j]), none) if symbols[i] >= 0 else none
+            if found != rank:
+                continue  # one of the two has merged with another neighbour
+            symbols[i], symbols[j] = merged, -1
+            after[i] = k = after[j]
+            before[k] = i
+            for left, right in ((before[i], i), (i, k)):
+                if left >= 0 and (found := get((symbols[left], symbols[right]), none)[0]) != NEVER:
+                    heappush(waiting, (found, left))
+        return np.array([s for s in symbols if s >= 0], "<u4").tobytes()
+
+    def merge_words(self, words: list[str]) -> list[bytes]:
+        """Exact merging of whole words, long ones one by one."""
+        short = iter(self.merge([w for w in words if len(w) <= LONG_WORD]))
+        return [self.merge_long(w) if len(w) > LONG_WORD else next(short) for w in words]
+
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbours stands as it is; ``right`` is -1 for a token alone."""
         codes = left * (self.size + 1) + right + 1
@@ -185,7 +216,7 @@ class WordBpe:
         good[tested] = self.compatible(left[tested], right[tested])
         failing = np.unique(np.repeat(np.arange(len(sizes)), sizes)[~good]).tolist()
         ids = slices(left, ends + 1)
-        for k, exact in zip(failing, self.merge([pieces[k] for k in failing])):
+        for k, exact in zip(failing, self.merge_words([pieces[k] for k in failing])):
             ids[k] = exact
         return ids
 
@@ -199,7 +230,7 @@ class WordBpe:
         pieces = list({p for parts in cut for p in parts if isinstance(p, str)})
         ids: dict[str | int, bytes] = {i: np.array([i], "<u4").tobytes() for i in self.special.values()}
         if pieces:
-            ids.update(zip(pieces, self.verified(pieces) if speculate else self.merge(pieces)))
+            ids.update(zip(pieces, self.verified(pieces) if speculate else self.merge_words(pieces)))
         return [ids[parts[0]] if len(parts) == 1 else b"".join([ids[p] for p in parts]) for parts in cut]
 
     def encode(self, text: bytes) -> list[int]:

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -43,6 +44,17 @@ def test_exact_merging_alone_gives_the_same_ids(own, text):
     assert own.encode_words(words, speculate=False) == own.encode_words(words)
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "abcdefghijklmnopqrstuvwxyz", "éàüß日本"])
+def test_very_long_words(own, library, letters):
+    for size in (499, 501, 20_000, 300_000):
+        word = "".join(np.random.default_rng(size).choice(list(letters), size))
+        want = library.encode(word, add_special_tokens=False).ids
+        start = time.process_time()
+        assert own.encode(word.encode()) == want
+        assert own.encode_words([word.encode()], speculate=False) == [np.array(want, "<u4").tobytes()]
+        assert time.process_time() - start < 30
+
+
 def test_documents_round_trip(odd_documents, library):
     rows = encode_and_decode(odd_documents, WORD_BPE).collect()
     texts = {r["doc_id"]: r["text"] or "" for r in odd_documents.collect()}
