@@ -163,7 +163,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *keep: str | Colu
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
     rows = documents.select(*keep, "text")
-    schema = (rows if with_text else rows.drop("text")).schema.add("score", "double")
+    schema = (rows.select("*") if with_text else rows.drop("text")).schema.add("score", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def word_scores(words: list[bytes]) -> list[float]:
