@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ LONG = 16
 SHORTEST = 5
 #: Text bytes that a task looks at together.
 SLICE_BYTES = 4 << 20
+#: Bytes whose words are found at a time, which bounds memory for very long texts.
+PIECE_BYTES = 1 << 19
 #: Bits of the map of recurring templates; it never grows, it only lets more others through.
 MAP_BITS = 24
 
@@ -46,11 +49,16 @@ VARIABLE = np.uint64(0x2A)
 BASE = 0x9E3779B97F4A7C15
 
 
+@lru_cache(8)
+def many_powers(base: int, bits: int) -> np.ndarray:
+    found = np.full(1 << bits, base, np.uint64)
+    found[0] = 1
+    return np.cumprod(found)
+
+
 def powers(base: int, count: int) -> np.ndarray:
     """The powers of ``base`` from the zeroth on, modulo 2^64."""
-    found = np.full(count, base, np.uint64)
-    found[:1] = 1
-    return np.cumprod(found)
+    return many_powers(base, count.bit_length())[:count]
 
 
 class Sums:
@@ -83,10 +91,10 @@ class Words:
 
 
 def pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
-    """A text cut after white space into parts of about ``SLICE_BYTES``, with where each begins."""
+    """A text cut after white space into parts of about ``PIECE_BYTES``, with where each begins."""
     start = 0
     while start < len(text):
-        end = start + SLICE_BYTES
+        end = start + PIECE_BYTES
         while end < len(text) and not SPACES[text[end - 1]]:
             end += 1
         yield start, text[start:end]
@@ -174,13 +182,14 @@ def recurring_templates(documents: DataFrame, least_documents: int) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, most=SLICE_BYTES):
             templates, _, _, row = slice_entries(texts)
+            order = np.argsort(templates, kind="stable")  # texts stay in order
+            templates, row = templates[order], row[order]
             ids = rows.column(0).to_numpy()[row]
-            order = np.lexsort((ids, templates))
-            templates, ids, row = templates[order], ids[order], row[order]
-            begins = np.flatnonzero(np.append(True, templates[1:] != templates[:-1])[:len(templates)])
-            new = np.append(True, (templates[1:] != templates[:-1]) | (ids[1:] != ids[:-1]))[:len(templates)]
-            first, last = ids[begins], ids[np.append(begins[1:], len(ids))[:len(begins)] - 1]
-            number = np.add.reduceat(new.astype(np.int64), begins) if len(begins) else begins
+            other = templates[1:] != templates[:-1]
+            begins = np.flatnonzero(np.append(True, other)[:len(templates)])
+            new = np.append(True, other | (row[1:] != row[:-1]))[:len(templates)]
+            first, last, number = (of.reduceat(values, begins) if len(begins) else begins for of, values in (
+                (np.minimum, ids), (np.maximum, ids), (np.add, new.astype(np.int64))))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c) for c in (templates[begins], first, last - first, number)], ["template", "first", "span", "documents"])
 
@@ -192,7 +201,10 @@ def recurring_templates(documents: DataFrame, least_documents: int) -> DataFrame
 
 
 def places(documents: DataFrame, recurring: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``template``, ``start`` and ``end`` wherever a recurring template may be."""
+    """``doc_id``, ``text_hash``, ``template`` and ``place`` wherever a recurring template may be.
+
+    A place is the first byte times 2^32, plus the number of bytes.
+    """
     low = F.col("template").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
     some = recurring.select(low.alias("bit")).distinct().toArrow().column("bit").to_numpy()
     bits = np.zeros(1 << MAP_BITS, bool)
@@ -206,15 +218,15 @@ def places(documents: DataFrame, recurring: DataFrame) -> DataFrame:
             use = known[templates & ((1 << MAP_BITS) - 1)]
             row = pa.array(row[use])
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(row), rows.column(1).take(row), *(pa.array(c[use]) for c in (templates, start, end))],
-                ["doc_id", "text_hash", "template", "start", "end"])
+                [rows.column(0).take(row), rows.column(1).take(row), pa.array(templates[use]), pa.array((start << 32 | end - start)[use])],
+                ["doc_id", "text_hash", "template", "place"])
 
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(run, "doc_id long, text_hash long, template long, start long, end long")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, template long, place long")
 
 
 def recurring_lines(documents: DataFrame, least_documents: int) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``gone``, the stretches of bytes that the document must lose."""
+    """``doc_id``, ``text_hash`` and ``gone``, the places that the document must lose."""
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
     recurring_templates(documents, least_documents).write.parquet(path := new_path(spark, "recurring-templates"))
@@ -226,7 +238,7 @@ def recurring_lines(documents: DataFrame, least_documents: int) -> DataFrame:
     common = F.broadcast(recurring.filter(F.col("documents") >= often))
     others = recurring.filter(F.col("documents") < often)
     both = found.join(common, "template").unionByName(found.join(common, "template", "left_anti").join(others, "template"))
-    return both.filter("doc_id <> first").groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
+    return both.filter("doc_id <> first").groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("gone"))
 
 
 def without(text: bytes, gone: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -264,11 +276,10 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> Data
     spark = documents.sparkSession
     ship_package(spark)
     # Packed, so that no other column can clash with those of this operator.
-    rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("row"))
-    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    rest = F.struct(*(c for c in documents.columns if c != "text")).alias("row")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", rest)
     marked = rows.join(recurring_lines(documents, least_documents), ["doc_id", "text_hash"], "left")
-    rest = [c for c in documents.columns if c != "text"]
-    marked = marked.select(F.struct(*(F.col("row")[c].alias(c) for c in rest)).alias("row"), "text", "gone")
+    marked = marked.select("row", "text", "gone")
     schema = marked.select("row", "text").schema.add("dropped_lines", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,7 +287,7 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3) -> Data
             texts, gone = batch.column(1), batch.column(2)
             dropped, changed = np.zeros(len(batch), np.int64), {}
             for i in np.flatnonzero(gone.is_valid().to_numpy(zero_copy_only=False)).tolist():
-                left, dropped[i] = without(texts[i].as_py().encode(), [(g["start"], g["end"]) for g in gone[i].as_py()])
+                left, dropped[i] = without(texts[i].as_py().encode(), [(g >> 32, (g >> 32) + (g & 0xFFFFFFFF)) for g in gone[i].as_py()])
                 changed[i] = left.decode()
             if changed:
                 mask = np.zeros(len(batch), bool)

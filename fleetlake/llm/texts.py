@@ -30,6 +30,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 part = texts.slice(start, row + 1 - start).to_pylist()
                 yield batch.slice(start, row + 1 - start), [t or b"" for t in part]
                 start, size = row + 1, 0
+    pa.default_memory_pool().release_unused()  # the worker may go on to another task
 
 
 class WordMemo(dict):

@@ -56,6 +56,7 @@ def brute_force(rows, least=3):
 @pytest.mark.parametrize("slice_bytes", [50, 4 << 20])
 def test_equals_brute_force(spark, documents, monkeypatch, slice_bytes):
     monkeypatch.setattr(line_templates, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(line_templates, "PIECE_BYTES", slice_bytes)
     pick, own = random.Random(slice_bytes), iter(range(10**6))
 
     def sentence(n):
