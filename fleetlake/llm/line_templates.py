@@ -36,7 +36,7 @@ LONG = 16
 #: Lines of fewer words are too short to call a match boilerplate.
 SHORTEST = 5
 #: Text bytes that a task looks at together.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Bytes whose words are found at a time, which bounds memory for very long texts.
 PIECE_BYTES = 1 << 19
 #: Bits of the map of recurring templates; it never grows, it only lets more others through.

@@ -7,6 +7,7 @@ never decoded unless an operator needs characters.  A null text is an empty one.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterable, Iterator
 
@@ -18,9 +19,18 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 8 << 20
 
 
+def release_memory() -> None:
+    """Returns memory that earlier tasks of this worker have freed to the system, where it can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Arrow batches cut into pieces of about ``most`` bytes of text, each with its texts."""
+    release_memory()
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column)).cast(pa.binary())
         start = size = 0
@@ -30,7 +40,6 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 part = texts.slice(start, row + 1 - start).to_pylist()
                 yield batch.slice(start, row + 1 - start), [t or b"" for t in part]
                 start, size = row + 1, 0
-    pa.default_memory_pool().release_unused()  # the worker may go on to another task
 
 
 class WordMemo(dict):

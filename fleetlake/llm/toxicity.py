@@ -166,12 +166,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *keep: str | Colu
     schema = (rows.select("*") if with_text else rows.drop("text")).schema.add("score", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def word_scores(words: list[bytes]) -> list[float]:
-            found, owner = ngrams(words)
-            return np.bincount(owner, shared.value.weights[found], len(words)).tolist()
+        def word_scores(words: list[bytes]) -> Iterator[float]:
+            for at in range(0, len(words), 20_000):
+                part = words[at:at + 20_000]
+                found, owner = ngrams(part)
+                yield from np.bincount(owner, shared.value.weights[found], len(part)).tolist()
 
         memo = WordMemo(word_scores)
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, most=2 << 20):
             split = [t.lower().split() for t in texts]
             memo.learn(split)
             sums = np.array([sum(map(memo.__getitem__, words)) / (len(words) + NEUTRAL_WORDS) for words in split])
