@@ -112,13 +112,14 @@ def threshold_alarm(metrics: DataFrame, period: int = PERIOD_S) -> DataFrame:
     """Low throughput (sum < 100 twice running) and high latency (avg > 30 three times running).
 
     A run counts consecutive existing periods; a missing period breaks it.  The
-    look-back is a range frame on the period index of the per-period table.
+    look-back is a range frame on the period index of the per-period table.  Points
+    without the alarm's label belong to no series and are left out.
     """
     defs = [("low_throughput", "incoming_records", "stream", "sum", lambda s: s < 100, 2),
             ("high_latency", "end_to_end_latency_s", "collector", "avg", lambda s: s > 30, 3)]
     out = None
     for alarm, metric, dim, stat, breach, runs in defs:
-        pts = metrics.filter((F.col("metric") == metric) & F.col("value").isNotNull())
+        pts = metrics.filter((F.col("metric") == metric) & F.col("value").isNotNull() & F.col("labels")[dim].isNotNull())
         per = pts.groupBy(F.col("labels")[dim].alias("dimension"),
                           epoch_period_start("timestamp", period).alias("period_start")) \
                  .agg((F.sum("value") if stat == "sum" else F.avg("value")).alias("statistic"))
