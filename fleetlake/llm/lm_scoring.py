@@ -3,12 +3,7 @@
 The model is a byte-context trie (``ppm``) over all training texts, with every (context,
 next byte) pair that occurs in them.  It grows with the corpus, so it lies in a table and
 no task holds it.  Each slice of documents asks for the probabilities of its distinct
-pairs by a shuffle, and sums them up per document.
-
-A pair's probability depends on pairs whose contexts have the same end.  So pairs are
-dealt out by the last bytes of their context, as many as ``SHARED``, and each task finds
-all longer contexts in its own part.  Shorter ones are known to every task; there are no
-more of them than bytes allow, whatever the size of the corpus.
+pairs by a shuffle (``context_pairs``), and sums them up per document.
 
 Beside it stands a plain word model as a base line.  Its word counts grow with the
 corpus too: each slice keeps which of its words occur in which document and asks for
@@ -18,73 +13,30 @@ the counts of its distinct words in the same way.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from fleetlake.llm import ppm
+from fleetlake.llm.context_pairs import into_buckets, pack, pair_costs, unpack
 from fleetlake.llm.texts import text_slices
 from fleetlake.session import new_path, ship_package
 
 #: Text bytes of a slice.  Larger slices share more of their words, so fewer rows are shuffled.
 SLICE_BYTES = 16 << 20
-SLICE = ("slice long, gram long, word binary, place int, trained long, "
+SLICE = ("slice long, bucket int, grams binary, counts binary, word binary, place int, trained long, "
          "doc_ids binary, held_out binary, texts binary, lengths binary, sizes binary, places binary, numbers binary")
+PACKED = ["doc_ids", "held_out", "texts", "lengths", "sizes", "places", "numbers"]
 SLICE_SCHEMA = pa.schema([(name, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[kind])
                           for name, kind in map(str.split, SLICE.split(", "))])
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, score double, known_score double"
-#: Bytes at the end of a context that decide which task works out its pairs.
-SHARED = 3
-#: Pairs that a task works out at a time, if no context's end has more.
-PAIRS = 1 << 20
-
-
-def _whole_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by ``end`` in tables of about ``PAIRS`` rows, none of which cuts through an ``end``."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += len(batch)
-        if size >= PAIRS:
-            table = pa.Table.from_batches(held)
-            ends = table.column("end").to_numpy()
-            if cut := int(np.searchsorted(ends, ends[-1])):
-                yield table.slice(0, cut)
-            held = table.slice(cut).to_batches()
-            size -= cut
-    if size:
-        yield pa.Table.from_batches(held)
-
-
-def pair_costs(pairs: DataFrame) -> DataFrame:
-    """``gram`` and ``cost``, the log10 probability of each pair, from how often (``n``) texts have it.
-
-    Pairs that no training text has are given with ``n`` zero.
-    """
-    spark = pairs.sparkSession
-    ship_package(spark)
-    pairs.write.parquet(path := new_path(spark, "pairs"))
-    pairs = spark.read.parquet(path)
-    short = (pairs.filter("n > 0").groupBy(F.col("gram").bitwiseAND(F.lit(int(ppm.mask(SHARED - 1)))).alias("gram"))
-             .agg(F.sum("n").alias("n")).toArrow())
-    levels = ppm.count_levels(short.column("gram").to_numpy().astype(np.uint64), short.column("n").to_numpy(), 0, SHARED - 1)
-    shorter = spark.sparkContext.broadcast(ppm.ContextModel(levels).levels)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _whole_ends(batches):
-            names, numbers = part.column("gram").to_numpy().astype(np.uint64), part.column("n").to_numpy()
-            known = numbers > 0
-            model = ppm.ContextModel(ppm.count_levels(names[known], numbers[known], SHARED, ppm.ORDER), shorter.value)
-            yield pa.RecordBatch.from_arrays([part.column("gram").combine_chunks(), pa.array(model.costs(names), pa.float32())], ["gram", "cost"])
-
-    end = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
-    return pairs.withColumn("end", end).repartition("end").sortWithinPartitions("end").mapInArrow(run, "gram long, cost float")
 
 
 def _rows(**columns: pa.Array) -> pa.RecordBatch:
@@ -94,7 +46,7 @@ def _rows(**columns: pa.Array) -> pa.RecordBatch:
 
 
 def _slice_rows(name: int, ids: np.ndarray, held_out: np.ndarray, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """A slice's distinct pairs and words, a row for each, and one row that says which document has which."""
+    """A slice's distinct pairs (a row for each bucket), its distinct words (a row for each), and its documents in one row."""
     plain = [ppm.normal(t) for t in texts]
     found = []
     for held in (False, True):
@@ -103,7 +55,11 @@ def _slice_rows(name: int, ids: np.ndarray, held_out: np.ndarray, texts: list[by
     (grams, trained), (others, _) = found
     others = np.setdiff1d(others, grams, assume_unique=True)
     grams, trained = np.concatenate([grams, others]), np.concatenate([trained, np.zeros(len(others), np.int64)])
-    yield _rows(slice=pa.array(np.full(len(grams), name)), gram=pa.array(grams.view(np.int64)), trained=pa.array(trained))
+    if len(grams):
+        bucket, packed, counts = zip(*into_buckets(grams, trained))
+        yield _rows(slice=pa.array(np.full(len(bucket), name)), bucket=pa.array(bucket, pa.int32()),
+                    grams=pa.array(packed, pa.binary()), counts=pa.array(counts, pa.binary()))
+    del found, grams, trained, others
 
     places: defaultdict[bytes, int] = defaultdict(count().__next__)
     split = [t.lower().split() + [ppm.END] for t in texts]
@@ -115,12 +71,10 @@ def _slice_rows(name: int, ids: np.ndarray, held_out: np.ndarray, texts: list[by
     n = len(places)
     yield _rows(slice=pa.array(np.full(n, name)), word=pa.array(list(places), pa.binary()),
                 place=pa.array(np.arange(n, dtype=np.int32)), trained=pa.array(trained))
-    # The bytes of the word numbers lie plane by plane, which compresses well.
-    planes = (pairs & 0xFFFFFFFF).astype("<u4").view(np.uint8).reshape(-1, 4).T
-    packed = {"doc_ids": ids.tobytes(), "held_out": held_out.tobytes(), "texts": b"".join(plain),
+    packed = {"doc_ids": ids.tobytes(), "held_out": held_out.tobytes(), "texts": zstandard.compress(b"".join(plain), 1),
               "lengths": np.fromiter(map(len, plain), np.int64, len(plain)).tobytes(),
               "sizes": np.bincount(pairs >> 32, minlength=len(split)).tobytes(),
-              "places": planes.tobytes(), "numbers": numbers.astype("<u4").tobytes()}
+              "places": pack(pairs & 0xFFFFFFFF), "numbers": pack(numbers)}
     yield _rows(slice=pa.array([name], pa.int64()), **{c: pa.array([x], pa.binary()) for c, x in packed.items()})
 
 
@@ -134,15 +88,15 @@ def _text_scores(texts: bytes, lengths: np.ndarray, costs: ppm.Table) -> np.ndar
 def _sum_up(documents: pa.Table, asked: pa.Table) -> pa.Table:
     """Per document of one slice: its score, tokens, known tokens and the sum of log10(count + 1)."""
     row = {c: documents.column(c)[0].as_py() for c in documents.column_names}
-    is_gram = asked.column("is_gram").to_numpy()
-    key, value = asked.column("key").to_numpy(), asked.column("value").to_numpy()
-    scores = _text_scores(row["texts"], np.frombuffer(row["lengths"], np.int64),
-                          ppm.Table(key[is_gram].astype(np.uint64), value[is_gram]))
-    counts = np.zeros(np.count_nonzero(~is_gram), np.int64)
-    counts[key[~is_gram]] = value[~is_gram]
+    words = asked.filter(pc.is_valid(asked["place"]))
+    pairs = asked.filter(pc.is_valid(asked["grams"]))
+    names = np.concatenate([unpack(g) for g in pairs["grams"].to_pylist()])
+    costs = ppm.Table(names, np.frombuffer(b"".join(pairs["costs"].to_pylist()), np.float32))
+    scores = _text_scores(zstandard.decompress(row["texts"]), np.frombuffer(row["lengths"], np.int64), costs)
+    counts = np.zeros(len(words), np.int64)
+    counts[words["place"].to_numpy()] = words["count"].to_numpy()
     sizes = np.frombuffer(row["sizes"], np.int64)
-    places = np.frombuffer(row["places"], np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-    numbers = np.frombuffer(row["numbers"], "<u4").astype(float)
+    places, numbers = unpack(row["places"]), unpack(row["numbers"]).astype(float)
     owner, own = np.repeat(np.arange(len(sizes)), sizes), counts[places]
     per_doc = [np.bincount(owner, w, len(sizes)) for w in (numbers, numbers * (own > 0), numbers * np.log10(own + 1))]
     ids = np.frombuffer(row["doc_ids"], np.int64)
@@ -178,17 +132,14 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
     rows.mapInArrow(run, SLICE).write.option("compression", "zstd").parquet(path := new_path(spark, "slices"))
     slices = spark.read.parquet(path)
-    grams = slices.filter("gram IS NOT NULL").select("slice", "gram", "trained")
-    costs = pair_costs(grams.groupBy("gram").agg(F.sum("trained").alias("n")))
-    costs = grams.select("slice", "gram").join(costs, "gram")
-    # A word has at most one row for each slice of documents, so none fills a task.
+    packed = slices.filter("doc_ids IS NOT NULL").select("slice", *PACKED)
+    pairs = slices.filter("bucket IS NOT NULL").select("slice", "bucket", "grams", "counts")
+    costs = pair_costs(pairs, packed.count())
     words = slices.filter("word IS NOT NULL").select("slice", "word", "place", "trained")
-    counted = words.select("slice", "place", F.sum("trained").over(W.partitionBy("word")).alias("count"))
-    totals = words.groupBy("word").agg(F.sum("trained").alias("n")).agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    packed = slices.filter("doc_ids IS NOT NULL").drop("gram", "word", "place", "trained")
-    asked = costs.select(F.col("slice").alias("slice"), F.lit(True).alias("is_gram"), F.col("gram").alias("key"), F.col("cost").cast("double").alias("value")).union(
-        counted.select("slice", F.lit(False), F.col("place").cast("long"), F.col("count").cast("double")))
+    words.groupBy("word").agg(F.sum("trained").alias("count")).write.parquet(path := new_path(spark, "words"))
+    counts = spark.read.parquet(path)
+    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    asked = costs.unionByName(words.join(counts, "word").select("slice", "place", "count"), allowMissingColumns=True)
 
     def finish(own: pa.Table, of_slice: pa.Table) -> pa.Table:
         return _sum_up(own, of_slice)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from fleetlake.llm import lm_scoring, ppm
+from fleetlake.llm import context_pairs, ppm
 from fleetlake.llm.language_id import fit_languages, identify
 from fleetlake.llm.lm_scoring import score_documents
 from fleetlake.llm.texts import remainder
@@ -42,7 +42,8 @@ def test_language_model_scores_equal_brute_force(documents):
 
 def test_every_context_counts_however_rare(documents, monkeypatch):
     # Made-up texts: one common word fills the corpus, the others occur once or twice.
-    monkeypatch.setattr(lm_scoring, "PAIRS", 50)
+    monkeypatch.setattr(context_pairs, "PAIRS", 50)
+    monkeypatch.setattr(context_pairs, "SLICES", 1)
     texts = ["common " * 200_000, "zebra quilt", "zebra quartz", "vexing jumbo", "zebra quilt vexed", "jumble über", None]
     held_out = {4, 5}
     rows = {r["doc_id"]: r["score"] for r in score_documents(documents(list(enumerate(texts))), F.col("doc_id").isin(held_out)).collect()}
