@@ -25,7 +25,9 @@ from fleetlake.session import new_path
 
 #: Bytes at the end of a context that decide which bucket its pairs are in.
 SHARED = 3
-BUCKET_BITS = 10
+#: Text bytes that a bucket stands for in a large corpus, and the bits of the least number of buckets.
+BUCKET_BYTES = 32 << 20
+LEAST_BITS = 10
 #: Slices whose pairs of one bucket a task handles at a time.
 SLICES = 1024
 #: Pairs that are held before those that repeat are added up.
@@ -42,16 +44,26 @@ def unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
-def into_buckets(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-    """For each bucket with any of the pairs: its number, the pairs and how often each occurs."""
+def bucket_bits(text_bytes: int) -> int:
+    """As many bits as bucket numbers need, so that a bucket's distinct pairs or words fit into a task."""
+    return max(LEAST_BITS, (text_bytes // BUCKET_BYTES).bit_length())
+
+
+def shares_of(slices: int) -> int:
+    """Into how many shares the rows of a bucket are split."""
+    return 1 + slices // SLICES
+
+
+def by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that brings the rows of a bucket together; for each bucket its number, start and stop there."""
+    order = np.argsort(buckets, kind="stable")
+    numbers, starts = np.unique(buckets[order], return_index=True)
+    return order, list(zip(numbers.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]))
+
+
+def bucket_numbers(grams: np.ndarray, bits: int) -> np.ndarray:
     end = grams >> np.uint64(8) & np.uint64((1 << 8 * SHARED) - 1)
-    bucket = (end * np.uint64(0x9E3779B1) >> np.uint64(32 - BUCKET_BITS) & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.uint16)
-    order = np.argsort(bucket, kind="stable")
-    stops = np.cumsum(np.bincount(bucket, minlength=1 << BUCKET_BITS))
-    for number, (start, stop) in enumerate(zip(np.append(0, stops), stops)):
-        if start < stop:
-            own = order[start:stop]
-            yield number, pack(grams[own]), pack(counts[own])
+    return (end * np.uint64(0x9E3779B1) >> np.uint64(32 - bits) & np.uint64((1 << bits) - 1)).astype(np.uint16 if bits <= 16 else np.uint32)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,11 +100,11 @@ def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
 def pair_costs(pairs: DataFrame, slices: int) -> DataFrame:
     """``slice``, ``grams`` and ``costs``: the log10 probabilities of the pairs, as 32-bit floats in their order.
 
-    ``pairs`` has ``slice`` and the columns of ``into_buckets``; ``slices`` is how many slices there are.
+    ``pairs`` has ``slice``, ``bucket`` and packed ``grams`` and ``counts``; ``slices`` is how many slices there are.
     Pairs that no training text has are given with a count of zero.
     """
     spark = pairs.sparkSession
-    shares = 1 + slices // SLICES
+    shares = shares_of(slices)
     shared_out = pairs.withColumn("share", F.pmod(F.xxhash64("slice"), F.lit(shares)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

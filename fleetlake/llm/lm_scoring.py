@@ -7,7 +7,7 @@ pairs by a shuffle (``context_pairs``), and sums them up per document.
 
 Beside it stands a plain word model as a base line.  Its word counts grow with the
 corpus too: each slice keeps which of its words occur in which document and asks for
-the counts of its distinct words in the same way.
+the counts of its distinct words in the same way (``word_totals``).
 """
 
 from __future__ import annotations
@@ -25,13 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm import ppm
-from fleetlake.llm.context_pairs import into_buckets, pack, pair_costs, unpack
+from fleetlake.llm.context_pairs import bucket_bits, bucket_numbers, by_bucket, pack, pair_costs, unpack
 from fleetlake.llm.texts import text_slices
+from fleetlake.llm import word_totals
 from fleetlake.session import new_path, ship_package
 
 #: Text bytes of a slice.  Larger slices share more of their words, so fewer rows are shuffled.
 SLICE_BYTES = 16 << 20
-SLICE = ("slice long, bucket int, grams binary, counts binary, word binary, place int, trained long, "
+SLICE = ("slice long, bucket int, grams binary, counts binary, word_bucket int, words binary, "
          "doc_ids binary, held_out binary, texts binary, lengths binary, sizes binary, places binary, numbers binary")
 PACKED = ["doc_ids", "held_out", "texts", "lengths", "sizes", "places", "numbers"]
 SLICE_SCHEMA = pa.schema([(name, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[kind])
@@ -45,8 +46,8 @@ def _rows(**columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in SLICE_SCHEMA], schema=SLICE_SCHEMA)
 
 
-def _slice_rows(name: int, ids: np.ndarray, held_out: np.ndarray, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """A slice's distinct pairs (a row for each bucket), its distinct words (a row for each), and its documents in one row."""
+def _slice_rows(name: int, ids: np.ndarray, held_out: np.ndarray, texts: list[bytes], bits: int) -> Iterator[pa.RecordBatch]:
+    """A slice's distinct pairs and its distinct words, a row for each bucket, and its documents in one row."""
     plain = [ppm.normal(t) for t in texts]
     found = []
     for held in (False, True):
@@ -55,22 +56,28 @@ def _slice_rows(name: int, ids: np.ndarray, held_out: np.ndarray, texts: list[by
     (grams, trained), (others, _) = found
     others = np.setdiff1d(others, grams, assume_unique=True)
     grams, trained = np.concatenate([grams, others]), np.concatenate([trained, np.zeros(len(others), np.int64)])
-    if len(grams):
-        bucket, packed, counts = zip(*into_buckets(grams, trained))
-        yield _rows(slice=pa.array(np.full(len(bucket), name)), bucket=pa.array(bucket, pa.int32()),
-                    grams=pa.array(packed, pa.binary()), counts=pa.array(counts, pa.binary()))
-    del found, grams, trained, others
+    order, buckets = by_bucket(bucket_numbers(grams, bits))
+    grams, trained = grams[order], trained[order]
+    yield _rows(slice=pa.array(np.full(len(buckets), name)), bucket=pa.array([b for b, _, _ in buckets], pa.int32()),
+                grams=pa.array([pack(grams[i:j]) for _, i, j in buckets], pa.binary()),
+                counts=pa.array([pack(trained[i:j]) for _, i, j in buckets], pa.binary()))
+    del found, grams, trained, others, order
 
     places: defaultdict[bytes, int] = defaultdict(count().__next__)
     split = [t.lower().split() + [ppm.END] for t in texts]
     lengths = np.fromiter(map(len, split), np.int64, len(split))
     tokens = np.fromiter((p for words in split for p in map(places.__getitem__, words)), np.int64, lengths.sum())
     owner = np.repeat(np.arange(len(split)), lengths)
-    trained = np.bincount(tokens, ~held_out[owner], len(places)).astype(np.int64)
+    # Words are numbered bucket by bucket, as their totals come back.
+    words = list(places)
+    order, buckets = by_bucket(word_totals.bucket_numbers(words, bits))
+    words = [words[i] for i in order.tolist()]
+    tokens = np.argsort(order)[tokens]
+    trained = np.bincount(tokens, ~held_out[owner], len(words)).astype(np.int64)
+    yield _rows(slice=pa.array(np.full(len(buckets), name)), word_bucket=pa.array([b for b, _, _ in buckets], pa.int32()),
+                words=pa.array([word_totals.pack_words(words[i:j]) for _, i, j in buckets], pa.binary()),
+                counts=pa.array([pack(trained[i:j]) for _, i, j in buckets], pa.binary()))
     pairs, numbers = np.unique(owner << 32 | tokens, return_counts=True)
-    n = len(places)
-    yield _rows(slice=pa.array(np.full(n, name)), word=pa.array(list(places), pa.binary()),
-                place=pa.array(np.arange(n, dtype=np.int32)), trained=pa.array(trained))
     packed = {"doc_ids": ids.tobytes(), "held_out": held_out.tobytes(), "texts": zstandard.compress(b"".join(plain), 1),
               "lengths": np.fromiter(map(len, plain), np.int64, len(plain)).tobytes(),
               "sizes": np.bincount(pairs >> 32, minlength=len(split)).tobytes(),
@@ -88,17 +95,16 @@ def _text_scores(texts: bytes, lengths: np.ndarray, costs: ppm.Table) -> np.ndar
 def _sum_up(documents: pa.Table, asked: pa.Table) -> pa.Table:
     """Per document of one slice: its score, tokens, known tokens and the sum of log10(count + 1)."""
     row = {c: documents.column(c)[0].as_py() for c in documents.column_names}
-    words = asked.filter(pc.is_valid(asked["place"]))
+    words = asked.filter(pc.is_valid(asked["totals"])).sort_by("word_bucket")
     pairs = asked.filter(pc.is_valid(asked["grams"]))
     names = np.concatenate([unpack(g) for g in pairs["grams"].to_pylist()])
     costs = ppm.Table(names, np.frombuffer(b"".join(pairs["costs"].to_pylist()), np.float32))
     scores = _text_scores(zstandard.decompress(row["texts"]), np.frombuffer(row["lengths"], np.int64), costs)
-    counts = np.zeros(len(words), np.int64)
-    counts[words["place"].to_numpy()] = words["count"].to_numpy()
+    counts = np.concatenate([unpack(t) for t in words["totals"].to_pylist()])
     sizes = np.frombuffer(row["sizes"], np.int64)
     places, numbers = unpack(row["places"]), unpack(row["numbers"]).astype(float)
     owner, own = np.repeat(np.arange(len(sizes)), sizes), counts[places]
-    per_doc = [np.bincount(owner, w, len(sizes)) for w in (numbers, numbers * (own > 0), numbers * np.log10(own + 1))]
+    per_doc = [np.bincount(owner, w, len(sizes)) for w in (numbers, numbers * (own > 0), numbers * np.log10(own + 1.0))]
     ids = np.frombuffer(row["doc_ids"], np.int64)
     return pa.table({
         "doc_id": pa.array(ids, mask=ids == NULL_ID), "held_out": np.frombuffer(row["held_out"], bool),
@@ -122,29 +128,28 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     spark = documents.sparkSession
     rows = documents.select("doc_id", "text", held_out.alias("held_out"))
     ship_package(spark)
+    bits = bucket_bits(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for number, (part, texts) in enumerate(text_slices(batches, most=SLICE_BYTES)):
             ids = part.column(0).fill_null(NULL_ID).to_numpy()
             held = part.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            yield from _slice_rows(partition << 32 | number, ids, held, texts)
+            yield from _slice_rows(partition << 32 | number, ids, held, texts, bits)
 
     rows.mapInArrow(run, SLICE).write.option("compression", "zstd").parquet(path := new_path(spark, "slices"))
     slices = spark.read.parquet(path)
     packed = slices.filter("doc_ids IS NOT NULL").select("slice", *PACKED)
     pairs = slices.filter("bucket IS NOT NULL").select("slice", "bucket", "grams", "counts")
     costs = pair_costs(pairs, packed.count())
-    words = slices.filter("word IS NOT NULL").select("slice", "word", "place", "trained")
-    words.groupBy("word").agg(F.sum("trained").alias("count")).write.parquet(path := new_path(spark, "words"))
-    counts = spark.read.parquet(path)
-    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    asked = costs.unionByName(words.join(counts, "word").select("slice", "place", "count"), allowMissingColumns=True)
+    words = slices.filter("word_bucket IS NOT NULL").select("slice", "word_bucket", "words", "counts")
+    totals, n, kinds = word_totals.word_totals(words, packed.count())
+    asked = costs.unionByName(totals, allowMissingColumns=True)
 
     def finish(own: pa.Table, of_slice: pa.Table) -> pa.Table:
         return _sum_up(own, of_slice)
 
     summed = packed.groupBy("slice").cogroup(asked.groupBy("slice")).applyInArrow(finish, RESULT)
     return summed.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(totals[0]).cast("long").alias("train_tokens"),
-        (F.col("known_score") - F.col("n_tokens") * F.lit(float(np.log10(totals[0] + totals[1] + 1)))).alias("base_score"), "score")
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("known_score") - F.col("n_tokens") * F.lit(float(np.log10(n + kinds + 1)))).alias("base_score"), "score")
