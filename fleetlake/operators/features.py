@@ -457,15 +457,39 @@ def maintenance_features(readings: DataFrame, scores: DataFrame, as_of="2025-04-
                           where=lambda d: (F.col("timestamp") >= as_timestamp(start))
                           & (F.col("timestamp") <= as_timestamp(end)))
     df = df.join(scores.select("record_seq", "score"), "record_seq", "left")
-    return hourly_feature_rows(df, last_only=True)
+    hourly = df.groupBy("device_id", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity"), F.avg("score").alias("score"))
+    return last_hour_features(hourly, "device_id")
 
 
-def hourly_feature_rows(df: DataFrame, last_only: bool = True) -> DataFrame:
-    """Hourly rows per device with the maintenance features; optionally only the last."""
-    hourly = df.groupBy("device_id", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
-        F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity"),
-        F.avg("score").alias("_score"))
-    w = Window.partitionBy("device_id").orderBy("hour_start")
+def maintenance_examples(readings: DataFrame, scores: DataFrame, until, days: int = 30) -> DataFrame:
+    """``maintenance_features`` of every device at each midnight (``cutoff``) up to ``until``.
+
+    A device has a row for each midnight with readings in the ``days`` before it.  Readings
+    are summed up by the hour first, so only hourly sums are repeated for the midnights they
+    count for.  A reading at midnight sharp counts for that midnight, the rest of its hour
+    only for later ones.
+    """
+    end = as_timestamp(to_datetime(until))
+    measures = ("temperature", "humidity", "score")
+    df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature", "humidity"],
+                          where=lambda d: F.col("timestamp") <= end)
+    df = df.join(scores.select("record_seq", "score"), "record_seq", "left")
+    day = F.date_trunc("day", "timestamp")
+    sums = df.groupBy("device_id", F.date_trunc("hour", "timestamp").alias("hour_start"),
+                      F.when(F.col("timestamp") == day, day).otherwise(day + F.expr("INTERVAL 1 DAY")).alias("_first")).agg(
+        *(F.sum(m).alias(f"_sum_{m}") for m in measures), *(F.count(m).alias(f"_n_{m}") for m in measures))
+    last = F.least(F.date_trunc("day", "hour_start") + F.make_dt_interval(days=F.lit(days)), F.date_trunc("day", end))
+    sums = sums.withColumn("_last", last).filter("_first <= _last").withColumn(
+        "cutoff", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))))
+    hourly = sums.groupBy("device_id", "cutoff", "hour_start").agg(
+        *(F.try_divide(F.sum(f"_sum_{m}"), F.sum(f"_n_{m}")).alias(m) for m in measures))
+    return last_hour_features(hourly, "device_id", "cutoff")
+
+
+def last_hour_features(hourly: DataFrame, *by: str) -> DataFrame:
+    """The maintenance features at the last hourly row of each group."""
+    w = Window.partitionBy(*by).orderBy("hour_start")
     cols = {}
     for n in (1, 3, 7):
         f = w.rowsBetween(1 - 24 * n, 0)
@@ -475,15 +499,12 @@ def hourly_feature_rows(df: DataFrame, last_only: bool = True) -> DataFrame:
         prev = F.lag(m).over(w)
         name = "temp_change_rate" if m == "temperature" else "humidity_change_rate"
         cols[name] = F.when(prev != 0, F.col(m) / prev - 1)
-    cols["anomaly_score_ma"] = F.avg("_score").over(w.rowsBetween(-23, 0))
+    cols["anomaly_score_ma"] = F.avg("score").over(w.rowsBetween(-23, 0))
     cols["operating_hours"] = ((F.unix_seconds("hour_start")
-                                - F.min(F.unix_seconds("hour_start")).over(Window.partitionBy("device_id")))
+                                - F.min(F.unix_seconds("hour_start")).over(Window.partitionBy(*by)))
                                / 3600.0)
-    cols["_last"] = F.row_number().over(Window.partitionBy("device_id").orderBy(F.col("hour_start").desc()))
-    out = hourly.withColumns(cols)
-    if last_only:
-        out = out.filter(F.col("_last") == 1)
-    return out.select("device_id", "hour_start", "temperature", "humidity",
-                      "temp_rolling_mean_1d", "temp_rolling_std_1d", "temp_rolling_mean_3d",
-                      "temp_rolling_std_3d", "temp_rolling_mean_7d", "temp_rolling_std_7d",
-                      "temp_change_rate", "humidity_change_rate", "anomaly_score_ma", "operating_hours")
+    cols["_last"] = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("hour_start").desc()))
+    return hourly.withColumns(cols).filter(F.col("_last") == 1).select(
+        *by, "hour_start", "temperature", "humidity", "temp_rolling_mean_1d", "temp_rolling_std_1d",
+        "temp_rolling_mean_3d", "temp_rolling_std_3d", "temp_rolling_mean_7d", "temp_rolling_std_7d",
+        "temp_change_rate", "humidity_change_rate", "anomaly_score_ma", "operating_hours")
