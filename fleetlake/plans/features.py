@@ -27,7 +27,7 @@ def salted_keys(spark: SparkSession, base: str, buckets: int = 1000, output: str
     """Salted keys per reading; the readings are written distributed by the salted key."""
     df = ops.salt_keys(prepare_readings(readings(spark, base)), buckets)
     out = output or new_path(spark, "salted_readings")
-    df.repartition("salted_key").write.mode("overwrite").parquet(out)
+    df.repartition("salted_key").write.parquet(out)
     return spark.read.parquet(out).select("record_seq", "device_id", "salted_key")
 
 
@@ -69,7 +69,7 @@ def feature_matrix(spark: SparkSession, base: str, output: str | None = None) ->
     out = output or new_path(spark, "feature_matrix")
     spark.sparkContext.setJobDescription("feature_matrix")
     matrix = ops.feature_matrix(readings(spark, base))
-    matrix.write.mode("overwrite").parquet(f"{out}/parquet")
+    matrix.write.parquet(f"{out}/parquet")
     stored = spark.read.parquet(f"{out}/parquet")
     export_csv(stored.select(*ops.FEATURE_COLUMNS), f"{out}/train_csv", header=True)
     export_csv(stored.select(*ops.FEATURE_COLUMNS), f"{out}/score_csv", header=False)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import as_timestamp, fahrenheit, is_anomaly, to_date, to_datetime, utc_parts
 from fleetlake.operators import reports
-from fleetlake.session import local_path, new_path
+from fleetlake.session import new_path
 from fleetlake.sources.merge import MergedTable
 from fleetlake.sources.sinks import compact, convert_format as write_format, write_partitioned
 from fleetlake.sources.tables import READINGS_SCHEMA, prepare_readings, readings
@@ -55,12 +55,18 @@ PROCESSED_DDL = ("record_seq BIGINT, device_id STRING, `timestamp` TIMESTAMP, te
                  "day INT, hour INT")
 
 
+#: Folders that this run made for tables, by table name: the only ones whose files it may delete.
+_MADE: dict[str, str] = {}
+
+
 def build_processed_table(spark: SparkSession, r: DataFrame, path: str, name: str) -> str:
     """Write the processed fact table partitioned by year/month/day/hour and register it.
 
-    A rerun overwrites the folder and gives the same table.
+    A repeat in the same run writes the folder again and gives the same table.  A folder from
+    elsewhere is never written over: that is an error.
     """
-    write_partitioned(processed_rows(r), path, PARTITIONS, mode="overwrite")
+    write_partitioned(processed_rows(r), path, PARTITIONS, mode="overwrite" if _MADE.get(name) == path else "errorifexists")
+    _MADE[name] = path
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return register_table(spark, name, path, PROCESSED_DDL, PARTITIONS)
 
@@ -86,7 +92,7 @@ def build_hourly_summary(r: DataFrame, path: str, day=None) -> str:
         where = (F.col("timestamp") >= as_timestamp(start)) & (
             F.col("timestamp") < as_timestamp(start + dt.timedelta(days=1)))
     summary = reports.hourly_summary(r, where=where)
-    write_partitioned(summary, path, ["year", "month", "day"], mode="overwrite", dynamic=day is not None)
+    write_partitioned(summary, path, ["year", "month", "day"], dynamic=day is not None)
     return path
 
 
@@ -110,7 +116,7 @@ def incremental_refresh_table(r: DataFrame, path: str, as_of, lookback_hours: fl
     touched = new.select(F.to_date("timestamp").alias("_day")).distinct()
     affected = upto.join(F.broadcast(touched), F.to_date(upto["timestamp"]) == touched["_day"], "left_semi")
     summary = reports.hourly_summary(affected)
-    write_partitioned(summary, path, ["year", "month", "day"], mode="overwrite", dynamic=True)
+    write_partitioned(summary, path, ["year", "month", "day"], dynamic=True)
     return path
 
 
@@ -151,10 +157,13 @@ def apply_retention_to(spark: SparkSession, table: str, as_of, years: int = 1, d
                        purge: bool = False, report_path: str | None = None) -> DataFrame:
     """Report expired partitions; unless ``dry_run`` drop them (and with ``purge`` delete files).
 
-    The report is written before anything is dropped and read back from there.
+    The report is written before anything is dropped and read back from there.  Only the
+    files of a table that this run built can be deleted; ``purge`` of another one is an error.
     """
+    if purge and not dry_run and table not in _MADE:
+        raise ValueError(f"{table} wasn't built in this run: drop its partitions without purge")
     report_path = report_path or new_path(spark, "retention_report")
-    expired_partitions(spark, table, as_of, years).write.mode("overwrite").parquet(report_path)
+    expired_partitions(spark, table, as_of, years).write.parquet(report_path)
     report = spark.read.parquet(report_path)
     if not dry_run:
         cutoff = to_datetime(as_of).year - years
@@ -164,32 +173,21 @@ def apply_retention_to(spark: SparkSession, table: str, as_of, years: int = 1, d
             parts = dict(p.split("=", 1) for p in row["partition"].split("/"))
             if int(parts["year"]) < cutoff:
                 clause = ", ".join(f"{k}={int(v)}" for k, v in parts.items())
-                purge_sql = " PURGE" if purge else ""
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({clause}){purge_sql}")
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({clause})")
         if purge:
-            _delete_expired_folders(spark, table, cutoff)
+            _delete_expired_folders(spark, _MADE[table], cutoff)
         spark.catalog.refreshTable(table)
     return report.select(*PARTITIONS, "rows")
 
 
-def _delete_expired_folders(spark: SparkSession, table: str, cutoff: int) -> None:
-    """Delete the year folders below ``cutoff`` of a table this package wrote."""
-    import shutil
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()["data_type"]
-    root = local_path(location)
-    if root is None:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(location)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("year=") and int(name.split("=")[1]) < cutoff:
-                fs.delete(status.getPath(), True)
-        return
-    import os
-    for name in os.listdir(root):
+def _delete_expired_folders(spark: SparkSession, made: str, cutoff: int) -> None:
+    """Delete the year folders below ``cutoff`` of a table folder that this run made."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
         if name.startswith("year=") and name.split("=")[1].isdigit() and int(name.split("=")[1]) < cutoff:
-            shutil.rmtree(os.path.join(root, name))
+            fs.delete(status.getPath(), True)
 
 
 def apply_retention(spark: SparkSession, base: str) -> DataFrame:
@@ -229,7 +227,7 @@ def corrected_day(r: DataFrame, day) -> DataFrame:
 def replace_partition_of(spark: SparkSession, table: str, r: DataFrame, day, path: str) -> None:
     """Write corrected data for ``day`` to ``path`` and repoint only that day's partitions."""
     d = to_date(day)
-    write_partitioned(corrected_day(r, d), path, PARTITIONS, mode="overwrite")
+    write_partitioned(corrected_day(r, d), path, PARTITIONS)
     hours = [row["hour"] for row in spark.read.parquet(path).select("hour").distinct().collect()]
     existing = {int(dict(p.split("=", 1) for p in row["partition"].split("/"))["hour"])
                 for row in spark.sql(f"SHOW PARTITIONS {table} PARTITION (year={d.year}, month={d.month}, "

@@ -33,7 +33,7 @@ def log_etl(spark: SparkSession, base: str, output: str | None = None) -> DataFr
     a missing one, so the rows also hold it, as ``host``.
     """
     out = output or new_path(spark, "log_etl")
-    write_partitioned(parsed_logs(spark, base).withColumn("host", F.col("domain")), out, ["domain"], mode="overwrite")
+    write_partitioned(parsed_logs(spark, base).withColumn("host", F.col("domain")), out, ["domain"])
     return read_back(spark, out, LOG_ETL_SCHEMA).select(
         "event_timestamp", "user_id", F.col("host").alias("domain"), "http_status_code")
 
@@ -56,8 +56,8 @@ def access_log_quality(spark: SparkSession, base: str, output: str | None = None
     """Apply the access-log rules; write clean rows and the quarantine; return clean rows."""
     out = output or new_path(spark, "access_log_quality")
     clean, quarantine = ops.access_log_quality(read_table(spark, base, "access_logs"))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    quarantine.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/clean")
 
 

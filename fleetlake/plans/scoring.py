@@ -47,7 +47,7 @@ def anomaly_model_training(spark: SparkSession, base: str, output: str | None =
     export_csv(matrix.select(*feats.FEATURE_COLUMNS), f"{out}/train_csv", header=True)
     forest = models.fit_forest(matrix, feats.FEATURE_COLUMNS, trees=FOREST_TREES, sample=FOREST_SAMPLE,
                                seed=SEED, cut="range")
-    forest.write.mode("overwrite").parquet(f"{out}/forest")
+    forest.write.parquet(f"{out}/forest")
     return spark.read.parquet(f"{out}/forest")
 
 
@@ -65,7 +65,7 @@ def batch_anomaly_scoring(spark: SparkSession, base: str, output: str | None = N
     scored.write.parquet(f"{out}/scores")
     scored = spark.read.parquet(f"{out}/scores")
     threshold = models.exact_percentile(scored, "anomaly_score", 0.95)
-    spark.createDataFrame([(threshold,)], "threshold double").write.mode("overwrite").parquet(f"{out}/threshold")
+    spark.createDataFrame([(threshold,)], "threshold double").write.parquet(f"{out}/threshold")
     th = F.lit(threshold).cast("double")
     return scored.select("record_seq", "device_id", "timestamp", "anomaly_score", th.alias("threshold"),
                          (F.col("anomaly_score") > th).alias("is_anomaly"))
@@ -134,10 +134,10 @@ def triage(spark: SparkSession, base: str, output: str | None = None) -> DataFra
     out = output or new_path(spark, "triage")
     blended = blend_scores(spark, base)
     routed = blended.select("record_seq", "combined", ops.triage_route(F.col("combined")).alias("route"))
-    routed.write.mode("overwrite").partitionBy("route").parquet(f"{out}/rows")
+    routed.write.partitionBy("route").parquet(f"{out}/rows")
     written = spark.read.schema("record_seq bigint, combined double, route string").parquet(f"{out}/rows")
     quiet = readings(spark, base).join(written.filter("route = 'aggregate'").select("record_seq"), "record_seq", "left_semi")
-    hourly_summary(quiet).write.mode("overwrite").parquet(f"{out}/hourly")
+    hourly_summary(quiet).write.parquet(f"{out}/hourly")
     return written.select("record_seq", "combined", "route")
 
 

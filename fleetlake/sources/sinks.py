@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite",
+def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "errorifexists",
                       compression: str = "snappy", cluster: bool = True, dynamic: bool = False) -> str:
     """Parquet partitioned by ``by``.
 
@@ -18,11 +18,11 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "over
     (the ``REBALANCE`` hint), so a folder is written by few tasks instead of
     every task; adaptive execution splits a hot value (one domain with a third
     of all rows) over several tasks and merges small ones.  ``dynamic``
-    overwrites only the partitions present in ``df``; otherwise an overwrite
-    replaces the whole target.
+    replaces only the partitions present in ``df``, whatever the mode; otherwise
+    a target that exists is an error, unless the mode says to replace it whole.
     """
     out = df.hint("rebalance", *by) if (cluster and by) else df
-    (out.write.mode(mode).option("compression", compression)
+    (out.write.mode("overwrite" if dynamic else mode).option("compression", compression)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(*by).parquet(path))
     return path
