@@ -319,24 +319,29 @@ def seasonal_decompose(readings: DataFrame, period: int = 24) -> DataFrame:
     The hourly grid spans each device's first to last hour; the trend is the
     centred 2x``period`` moving average (null unless all ``period + 1`` values
     exist), the seasonal part the mean detrended value per hour of day, centred.
+
+    A clock that ran wrong can put decades between two readings, so everything is
+    worked out on the hours with a value, and the empty ones after each are added last.
     """
     half = period // 2
-    hourly = hourly_means(readings)
-    bounds = hourly.groupBy("device_id").agg(F.min("hour_start").alias("_a"), F.max("hour_start").alias("_b"))
-    grid = bounds.select("device_id", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    g = grid.join(hourly, ["device_id", "hour_start"], "left")
-    w = Window.partitionBy("device_id").orderBy("hour_start")
-    frame = w.rowsBetween(-half, half)
-    full = F.count("value").over(frame) == period + 1
-    trend = F.sum("value").over(frame) / period - (F.lag("value", half).over(w) + F.lead("value", half).over(w)) / (2 * period)
-    g = g.withColumn("trend", F.when(full, trend)).withColumn("_j", F.hour("hour_start"))
-    detr = F.col("value") - F.col("trend")
-    per_j = g.groupBy("device_id", "_j").agg(F.avg(detr).alias("_m"))
-    centre = per_j.groupBy("device_id").agg(F.avg("_m").alias("_c"))
-    seas = per_j.join(centre, "device_id").select("device_id", "_j", (F.col("_m") - F.col("_c")).alias("seasonal"))
-    out = g.join(seas, ["device_id", "_j"], "left")
-    return out.select("device_id", "hour_start", "value", "trend", "seasonal",
-                      (F.col("value") - F.col("trend") - F.col("seasonal")).alias("residual"))
+    device = Window.partitionBy("device_id").orderBy("_h")
+    frame = device.rangeBetween(-half, half)
+    ends = F.first("value").over(frame) + F.last("value").over(frame)
+    trend = F.sum("value").over(frame) / period - ends / (2 * period)
+    hourly = hourly_means(readings).withColumn("_h", F.floor(F.unix_seconds("hour_start") / 3600)).withColumns({
+        "trend": F.when(F.count("value").over(frame) == period + 1, trend),
+        "_next": F.lead("hour_start").over(device)})
+    per_j = hourly.groupBy("device_id", F.hour("hour_start").alias("_j")).agg(F.avg(F.col("value") - F.col("trend")).alias("_m"))
+    seasons = per_j.groupBy(F.col("device_id").alias("_of")).agg(
+        F.avg("_m").alias("_c"), F.map_from_entries(F.collect_list(F.struct("_j", "_m"))).alias("_means"))
+    until = F.coalesce(F.col("_next") - F.expr("INTERVAL 1 HOUR"), F.col("hour_start"))
+    grid = hourly.join(seasons, F.col("device_id") == F.col("_of")).withColumn(
+        "_at", F.explode(F.sequence("hour_start", until, F.expr("INTERVAL 1 HOUR"))))
+    filled = F.col("_at") == F.col("hour_start")
+    out = grid.select("device_id", F.col("_at").alias("hour_start"), F.when(filled, F.col("value")).alias("value"),
+                      F.when(filled, F.col("trend")).alias("trend"),
+                      (F.try_element_at("_means", F.hour("_at")) - F.col("_c")).alias("seasonal"))
+    return out.withColumn("residual", F.col("value") - F.col("trend") - F.col("seasonal"))
 
 
 def linear_trend(readings: DataFrame, origin="2025-01-01 00:00:00") -> DataFrame:
