@@ -49,6 +49,18 @@ def test_other_days_stay(spark):
     assert table.merge(spark, spark.createDataFrame([], READINGS_SCHEMA)) == set() and len(content(table, spark)) == 4
 
 
+def test_late_rows_leave_large_days_as_they_are(spark):
+    table = current_readings_table(path := new_path(spark, "merged"))
+    table.merge(spark, spark.createDataFrame([reading(i, f"d{i}", 0, 20.0, 1) for i in range(100)], READINGS_SCHEMA))
+    for late in range(5):
+        table.merge(spark, spark.createDataFrame([reading(100 + late, f"d{late % 2}", 0, 30.0 + late, 20 + late)], READINGS_SCHEMA))
+    assert spark.read.schema(READINGS_SCHEMA).parquet(f"{path}/merge=*/day=*").count() == 105
+    found = {r["device_id"]: r["temperature"] for r in table.read(spark).collect()}
+    assert found == {f"d{i}": 20.0 for i in range(100)} | {"d0": 34.0, "d1": 33.0}
+    table.merge(spark, spark.createDataFrame([reading(200 + i, f"e{i}", 0, 1.0, 30) for i in range(60)], READINGS_SCHEMA))
+    assert len(table.current(spark)[1][dt.date(2025, 1, 1)]) == 1 and table.read(spark).count() == 160
+
+
 def test_all_batches(spark, data_dir):
     rows = readings(spark, f"{data_dir}/sf0.001").filter("ingest_time < '2025-01-08'")
     rows.write.parquet(f"{(base := new_path(spark, 'week'))}/readings.parquet")
