@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -471,25 +472,82 @@ def maintenance_examples(readings: DataFrame, scores: DataFrame, until, days: in
     """``maintenance_features`` of every device at each midnight (``cutoff``) up to ``until``.
 
     A device has a row for each midnight with readings in the ``days`` before it.  Readings
-    are summed up by the hour first, so only hourly sums are repeated for the midnights they
-    count for.  A reading at midnight sharp counts for that midnight, the rest of its hour
-    only for later ones.
+    are averaged by the hour first, and ``features_at_midnights`` works out all midnights of a
+    device from its hours.  A reading at midnight sharp counts for that midnight, the rest of
+    its hour only for later ones.
     """
     end = as_timestamp(to_datetime(until))
-    measures = ("temperature", "humidity", "score")
     df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature", "humidity"],
                           where=lambda d: F.col("timestamp") <= end)
     df = df.join(scores.select("record_seq", "score"), "record_seq", "left")
-    day = F.date_trunc("day", "timestamp")
-    sums = df.groupBy("device_id", F.date_trunc("hour", "timestamp").alias("hour_start"),
-                      F.when(F.col("timestamp") == day, day).otherwise(day + F.expr("INTERVAL 1 DAY")).alias("_first")).agg(
-        *(F.sum(m).alias(f"_sum_{m}") for m in measures), *(F.count(m).alias(f"_n_{m}") for m in measures))
-    last = F.least(F.date_trunc("day", "hour_start") + F.make_dt_interval(days=F.lit(days)), F.date_trunc("day", end))
-    sums = sums.withColumn("_last", last).filter("_first <= _last").withColumn(
-        "cutoff", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))))
-    hourly = sums.groupBy("device_id", "cutoff", "hour_start").agg(
-        *(F.try_divide(F.sum(f"_sum_{m}"), F.sum(f"_n_{m}")).alias(m) for m in measures))
-    return last_hour_features(hourly, "device_id", "cutoff")
+    sharp = F.col("timestamp") == F.date_trunc("day", "timestamp")
+    hourly = df.groupBy("device_id", F.floor(F.unix_seconds("timestamp") / 3600).alias("hour")).agg(
+        *(F.avg(m).alias(m) for m in HOURLY), *(F.avg(F.when(sharp, F.col(m))).alias(f"sharp_{m}") for m in HOURLY),
+        F.max(sharp).alias("sharp"))
+    hourly = hourly.withColumn("last", F.floor(F.unix_seconds(end) / 86400))
+    names = ["temperature", "humidity", *MAINTENANCE_COLUMNS]
+    schema = f"device_id string, cutoff long, hour long, {', '.join(f'{n} double' for n in names)}"
+    ship_package(readings.sparkSession)
+    found = hourly.groupBy("device_id").applyInPandas(lambda rows: features_at_midnights(rows, days), schema)
+    return found.select("device_id", F.timestamp_seconds(F.col("cutoff") * 86400).alias("cutoff"),
+                        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), *names)
+
+
+HOURLY = ("temperature", "humidity", "score")
+MAINTENANCE_COLUMNS = ["temp_rolling_mean_1d", "temp_rolling_std_1d", "temp_rolling_mean_3d", "temp_rolling_std_3d",
+                       "temp_rolling_mean_7d", "temp_rolling_std_7d", "temp_change_rate", "humidity_change_rate",
+                       "anomaly_score_ma", "operating_hours"]
+
+
+def features_at_midnights(rows: pd.DataFrame, days: int) -> pd.DataFrame:
+    """The maintenance features of one device at each midnight, from its hourly means.
+
+    Each frame is the difference of two running sums, so the work is linear in hours and midnights.
+    """
+    rows = rows.sort_values("hour")
+    hour, sharp = rows["hour"].to_numpy(), rows["sharp"].to_numpy(dtype=bool)
+    day = np.unique(hour // 24)
+    cutoff = np.unique(np.concatenate([(day[:, None] + np.arange(1, days + 1)).ravel(), hour[sharp] // 24]))
+    cutoff = cutoff[cutoff <= rows["last"].iloc[0]]
+    start, end = np.searchsorted(hour, (cutoff - days) * 24), np.searchsorted(hour, cutoff * 24)
+    at = np.minimum(end, len(hour) - 1)
+    extra = (hour[at] == cutoff * 24) & sharp[at]  # the hour that has only begun at the cut-off
+
+    def values(name: str) -> tuple[np.ndarray, np.ndarray]:
+        return rows[name].to_numpy(dtype=float), np.where(extra, rows[f"sharp_{name}"].to_numpy(dtype=float)[at], np.nan)
+
+    def stats(name: str, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and sample stddev of the last ``n`` hourly rows before each cut-off."""
+        x, more = values(name)
+        centre = np.nanmean(x) if not np.isnan(x).all() else 0.0
+        first = np.maximum(start, end + extra - n)
+
+        def total(power: int) -> np.ndarray:
+            held, added = (np.where(np.isnan(v), 0.0, (v - centre) ** power) for v in (x, more))
+            running = np.concatenate([[0], np.cumsum(held, dtype=np.longdouble)])
+            return (running[end] - running[first] + added).astype(float)
+
+        count, mean = total(0), total(1)
+        mean = mean / np.where(count > 0, count, np.nan)
+        spread = np.maximum(total(2) - count * mean ** 2, 0) / np.where(count > 1, count - 1, np.nan)
+        return mean + centre, np.sqrt(spread)
+
+    def newest(name: str) -> tuple[np.ndarray, np.ndarray]:
+        """The value of the last hourly row, and its change from the one before."""
+        x, more = values(name)
+        last = np.where(extra, more, x[end - 1])
+        place = end - 2 + extra
+        before = np.where(place >= start, x[place], np.nan)
+        return last, last / np.where(before != 0, before, np.nan) - 1
+
+    out = {"device_id": rows["device_id"].iloc[0], "cutoff": cutoff, "hour": np.where(extra, cutoff * 24, hour[end - 1])}
+    (out["temperature"], warmer), (out["humidity"], wetter) = newest("temperature"), newest("humidity")
+    for n in (1, 3, 7):
+        out[f"temp_rolling_mean_{n}d"], out[f"temp_rolling_std_{n}d"] = stats("temperature", 24 * n)
+    out |= {"temp_change_rate": warmer, "humidity_change_rate": wetter, "anomaly_score_ma": stats("score", 24)[0]}
+    begun = np.where(start < end, hour[np.minimum(start, len(hour) - 1)], out["hour"])
+    out["operating_hours"] = (out["hour"] - begun).astype(float)
+    return pd.DataFrame(out)
 
 
 def last_hour_features(hourly: DataFrame, *by: str) -> DataFrame:
@@ -510,6 +568,4 @@ def last_hour_features(hourly: DataFrame, *by: str) -> DataFrame:
                                / 3600.0)
     cols["_last"] = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("hour_start").desc()))
     return hourly.withColumns(cols).filter(F.col("_last") == 1).select(
-        *by, "hour_start", "temperature", "humidity", "temp_rolling_mean_1d", "temp_rolling_std_1d",
-        "temp_rolling_mean_3d", "temp_rolling_std_3d", "temp_rolling_mean_7d", "temp_rolling_std_7d",
-        "temp_change_rate", "humidity_change_rate", "anomaly_score_ma", "operating_hours")
+        *by, "hour_start", "temperature", "humidity", *MAINTENANCE_COLUMNS)

@@ -46,3 +46,8 @@ def test_features_at_a_cutoff_are_those_scored_then(made_up):
 def test_no_example_after_the_end(made_up):
     last = features.maintenance_examples(*made_up, T0 + 10 * DAY - dt.timedelta(seconds=1)).agg(F.max(F.unix_seconds("cutoff"))).first()[0]
     assert last == (T0 + 9 * DAY).timestamp()
+
+
+def test_hours_are_not_repeated_for_midnights(made_up):
+    plan = features.maintenance_examples(*made_up, T0 + 10 * DAY)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
