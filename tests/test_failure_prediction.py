@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import features
+from fleetlake.plans.prediction import predict_failure_frame
 from fleetlake.sources.tables import READINGS_SCHEMA
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -51,3 +52,11 @@ def test_no_example_after_the_end(made_up):
 def test_hours_are_not_repeated_for_midnights(made_up):
     plan = features.maintenance_examples(*made_up, T0 + 10 * DAY)._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan
+
+
+def test_devices_are_scored_from_stored_features(spark, made_up):
+    readings, _ = made_up
+    devices = spark.createDataFrame([("steady", T0 - DAY, [T0 + 20 * DAY])], "device_id string, installed_at timestamp, failure_times array<timestamp>")
+    found = predict_failure_frame(readings, devices, T0 + 45 * DAY, bags=2)
+    assert "record_seq" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["device_id"] for r in found.collect()} == {"steady", "pausing", "sharp"}
