@@ -129,24 +129,28 @@ def fit_forest(features: DataFrame, columns: list[str], key: str = "record_seq",
     return rows.groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
 
 
-def _path_lengths(x: np.ndarray, tree: pd.DataFrame) -> np.ndarray:
-    feature = tree["feature"].to_numpy()
-    split = tree["split"].to_numpy()
-    left = tree["left"].to_numpy()
-    right = tree["right"].to_numpy()
-    size = tree["size"].to_numpy()
+def prepared_tree(tree: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+    """A tree as arrays by node: feature, split, both children, path length if a row ends there; and its height.
+
+    The children of a leaf are the leaf itself, so all rows can take the same number of steps.
+    """
+    feature, left, right = (tree[c].to_numpy() for c in ("feature", "left", "right"))
+    inner, own = feature >= 0, np.arange(len(tree))
+    depth = np.zeros(len(tree))
+    for node in np.flatnonzero(inner):  # parents come before their children
+        depth[[left[node], right[node]]] = depth[node] + 1
+    children = np.stack([np.where(inner, left, own), np.where(inner, right, own)], axis=1).ravel()
+    length = depth + np.array([average_path_length(n) for n in tree["size"]])
+    return np.where(inner, feature, 0), tree["split"].to_numpy(), children, length, int(depth.max())
+
+
+def _path_lengths(x: np.ndarray, tree: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]) -> np.ndarray:
+    feature, split, children, length, height = tree
+    flat, row = x.ravel(), np.arange(len(x)) * x.shape[1]
     node = np.zeros(len(x), dtype=np.int64)
-    depth = np.zeros(len(x), dtype=np.float64)
-    active = feature[node] >= 0
-    while active.any():
-        idx = np.flatnonzero(active)
-        f = feature[node[idx]]
-        go_left = x[idx, f] < split[node[idx]]
-        node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
-        depth[idx] += 1
-        active = feature[node] >= 0
-    leaf_adj = np.array([average_path_length(s) for s in size])
-    return depth + leaf_adj[node]
+    for _ in range(height):
+        node = children[2 * node + ~(flat[row + feature[node]] < split[node])]
+    return length[node]
 
 
 def score_forest(features: DataFrame, forest: DataFrame, columns: list[str], sample: int = 256,
@@ -159,7 +163,7 @@ def score_forest(features: DataFrame, forest: DataFrame, columns: list[str], sam
     spark = features.sparkSession
     ship_package(spark)
     nodes = forest.toPandas()
-    trees = [g.sort_values("node").reset_index(drop=True) for _, g in nodes.groupby("tree")]
+    trees = [prepared_tree(g.sort_values("node")) for _, g in nodes.groupby("tree")]
     bc = spark.sparkContext.broadcast(trees)
     c = average_path_length(sample)
     fields = [features.schema[k] for k in keep] + [T.StructField(out, T.DoubleType())]
