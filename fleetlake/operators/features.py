@@ -448,27 +448,35 @@ def restrict_rows(readings: DataFrame, accounts: DataFrame, account_id: str) ->
 
 # ---------------------------------------------------------------- maintenance features
 
-def maintenance_features(readings: DataFrame, scores: DataFrame, as_of="2025-04-01 00:00:00",
+def scored_readings(readings: DataFrame, scores: DataFrame | None, where: Column) -> DataFrame:
+    """Readings once per record with the rule score that ``scores`` holds per ``record_seq``.
+
+    Without ``scores``, ``readings`` are such rows already.
+    """
+    if scores is None:
+        return readings.filter(where)
+    df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature", "humidity"], where=where)
+    return df.join(scores.select("record_seq", "score"), "record_seq", "left")
+
+
+def maintenance_features(readings: DataFrame, scores: DataFrame | None = None, as_of="2025-04-01 00:00:00",
                          days: int = 30) -> DataFrame:
     """Latest hourly feature vector per device for failure prediction.
 
-    ``scores`` holds the rule score per ``record_seq``.  Readings in
+    ``readings`` and ``scores`` are those of ``scored_readings``.  Readings in
     [as_of - days, as_of] become hourly rows; rolling statistics over 24, 72
     and 168 hourly rows (fewer allowed), change rates, mean score over 24 rows
     and operating hours are taken at each device's last hourly row.
     """
     end = to_datetime(as_of)
     start = end - dt.timedelta(days=days)
-    df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature", "humidity"],
-                          where=lambda d: (F.col("timestamp") >= as_timestamp(start))
-                          & (F.col("timestamp") <= as_timestamp(end)))
-    df = df.join(scores.select("record_seq", "score"), "record_seq", "left")
+    df = scored_readings(readings, scores, F.col("timestamp").between(as_timestamp(start), as_timestamp(end)))
     hourly = df.groupBy("device_id", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
         F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity"), F.avg("score").alias("score"))
     return last_hour_features(hourly, "device_id")
 
 
-def maintenance_examples(readings: DataFrame, scores: DataFrame, until, days: int = 30) -> DataFrame:
+def maintenance_examples(readings: DataFrame, scores: DataFrame | None, until, days: int = 30) -> DataFrame:
     """``maintenance_features`` of every device at each midnight (``cutoff``) up to ``until``.
 
     A device has a row for each midnight with readings in the ``days`` before it.  Readings
@@ -477,9 +485,7 @@ def maintenance_examples(readings: DataFrame, scores: DataFrame, until, days: in
     its hour only for later ones.
     """
     end = as_timestamp(to_datetime(until))
-    df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature", "humidity"],
-                          where=lambda d: F.col("timestamp") <= end)
-    df = df.join(scores.select("record_seq", "score"), "record_seq", "left")
+    df = scored_readings(readings, scores, F.col("timestamp") <= end)
     sharp = F.col("timestamp") == F.date_trunc("day", "timestamp")
     hourly = df.groupBy("device_id", F.floor(F.unix_seconds("timestamp") / 3600).alias("hour")).agg(
         *(F.avg(m).alias(m) for m in HOURLY), *(F.avg(F.when(sharp, F.col(m))).alias(f"sharp_{m}") for m in HOURLY),
@@ -552,20 +558,18 @@ def features_at_midnights(rows: pd.DataFrame, days: int) -> pd.DataFrame:
 
 def last_hour_features(hourly: DataFrame, *by: str) -> DataFrame:
     """The maintenance features at the last hourly row of each group."""
-    w = Window.partitionBy(*by).orderBy("hour_start")
-    cols = {}
+    rows = hourly.withColumn("_back", F.row_number().over(Window.partitionBy(*by).orderBy(F.col("hour_start").desc())))
+
+    def at(name: str, place: int) -> Column:
+        return F.max(F.when(F.col("_back") == place, F.col(name)))
+
+    cols = {"hour_start": F.max("hour_start"), "temperature": at("temperature", 1), "humidity": at("humidity", 1)}
     for n in (1, 3, 7):
-        f = w.rowsBetween(1 - 24 * n, 0)
-        cols[f"temp_rolling_mean_{n}d"] = F.avg("temperature").over(f)
-        cols[f"temp_rolling_std_{n}d"] = F.stddev_samp("temperature").over(f)
-    for m in ("temperature", "humidity"):
-        prev = F.lag(m).over(w)
-        name = "temp_change_rate" if m == "temperature" else "humidity_change_rate"
-        cols[name] = F.when(prev != 0, F.col(m) / prev - 1)
-    cols["anomaly_score_ma"] = F.avg("score").over(w.rowsBetween(-23, 0))
-    cols["operating_hours"] = ((F.unix_seconds("hour_start")
-                                - F.min(F.unix_seconds("hour_start")).over(Window.partitionBy(*by)))
-                               / 3600.0)
-    cols["_last"] = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("hour_start").desc()))
-    return hourly.withColumns(cols).filter(F.col("_last") == 1).select(
-        *by, "hour_start", "temperature", "humidity", *MAINTENANCE_COLUMNS)
+        recent = F.when(F.col("_back") <= 24 * n, F.col("temperature"))
+        cols[f"temp_rolling_mean_{n}d"], cols[f"temp_rolling_std_{n}d"] = F.avg(recent), F.stddev_samp(recent)
+    for name, m in (("temp_change_rate", "temperature"), ("humidity_change_rate", "humidity")):
+        cols[name] = F.when(at(m, 2) != 0, at(m, 1) / at(m, 2) - 1)
+    cols["anomaly_score_ma"] = F.avg(F.when(F.col("_back") <= 24, F.col("score")))
+    seconds = F.unix_seconds("hour_start")
+    cols["operating_hours"] = (F.max(seconds) - F.min(seconds)) / 3600.0
+    return rows.groupBy(*by).agg(*[c.alias(name) for name, c in cols.items()])

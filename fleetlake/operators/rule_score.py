@@ -159,10 +159,16 @@ def chain(summaries: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "device_id string, block long, accepted double")
 
 
-def score_blocks(blocks: DataFrame, starts: DataFrame) -> DataFrame:
-    """Scores of the readings in ``blocks``; each block's row of ``starts`` comes first in its task."""
+def score_blocks(blocks: DataFrame, starts: DataFrame, measures: tuple[str, ...] = ()) -> DataFrame:
+    """Scores of the readings in ``blocks``, once per record, with the given measures.
+
+    Each block's row of ``starts`` comes first in its task.  Copies of a reading follow each other and
+    get the same score, since a reading that was accepted or not is so again right after.
+    """
+    schema = T.StructType([*RULE_SCORE_SCHEMA, *[T.StructField(m, T.DoubleType()) for m in measures]])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_key, accepted = None, nan
+        open_key, accepted, newest = None, nan, None
         for rows, cuts, keys in parts(batches):
             starting = rows["starting"].to_numpy()
             given = rows["accepted"].to_numpy().astype(float)
@@ -183,7 +189,13 @@ def score_blocks(blocks: DataFrame, starts: DataFrame) -> DataFrame:
                         accepted = runs.last[at]
                     at += 1
             out = real.select(["record_seq", "device_id", "timestamp"]).append_column("score", pa.array(score[~starting] if marks else score))
-            yield from out.combine_chunks().to_batches()
+            for name in measures:
+                out = out.append_column(name, real[name])
+            if len(out):
+                record = out["record_seq"].fill_null(-1).to_numpy()
+                first = np.append(record[0] != newest, record[1:] != record[:-1])
+                newest = record[-1]
+                yield from (out if first.all() else out.filter(first)).combine_chunks().to_batches()
 
     impossible = F.lit(LIMITS["temperature"][0] - 1).alias("temperature")
     nothing = [F.lit(None).cast("double").alias(name) for name in ("humidity", "pressure")]
@@ -193,7 +205,7 @@ def score_blocks(blocks: DataFrame, starts: DataFrame) -> DataFrame:
                           impossible, *nothing, "accepted", F.lit(True).alias("starting"))
     dealt = readings.union(marks).repartition("device_id", "block")
     ordered = dealt.sortWithinPartitions("device_id", "block", F.desc("starting"), "timestamp", "record_seq")
-    return ordered.mapInArrow(run, RULE_SCORE_SCHEMA)
+    return ordered.mapInArrow(run, schema)
 
 
 def in_blocks(readings: DataFrame, length: int = BLOCK) -> DataFrame:
@@ -201,13 +213,15 @@ def in_blocks(readings: DataFrame, length: int = BLOCK) -> DataFrame:
     return readings.withColumn("block", F.floor(F.unix_micros("timestamp") / length))
 
 
-def rule_score(readings: DataFrame, length: int = BLOCK) -> DataFrame:
+def rule_score(readings: DataFrame, length: int = BLOCK, measures: tuple[str, ...] = ()) -> DataFrame:
     """Sequential edge rule score per reading, in order of time and then ``record_seq`` on each device.
 
     1.0 for an impossible value; 0.8 for a jump over the limit from the last accepted temperature; else
     0.0, and the reading becomes the accepted one.  Missing values take their defaults, but an accepted
-    reading without a temperature has none to jump from.
+    reading without a temperature has none to jump from.  ``measures`` come along with NaN as null.
+
+    Redeliveries need no shuffle of their own: they don't change a summary, and scoring leaves them out.
     """
     ship_package(readings.sparkSession)
-    blocks = in_blocks(prepare_readings(readings, columns=["device_id", "timestamp", *LIMITS]), length)
-    return score_blocks(blocks, chain(summarise(blocks)))
+    blocks = in_blocks(prepare_readings(readings, columns=["device_id", "timestamp", *LIMITS], dedup=False), length)
+    return score_blocks(blocks, chain(summarise(blocks)), measures)

@@ -60,3 +60,19 @@ def test_devices_are_scored_from_stored_features(spark, made_up):
     found = predict_failure_frame(readings, devices, T0 + 45 * DAY, bags=2)
     assert "record_seq" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {r["device_id"] for r in found.collect()} == {"steady", "pausing", "sharp"}
+
+
+def test_stored_scores_give_the_same_features_without_a_join(made_up):
+    readings, _ = made_up
+    scored = features.rule_score(readings, measures=("temperature", "humidity"))
+    assert scored.count() == readings.select("record_seq").distinct().count()
+    cutoff = T0 + 45 * DAY
+    found = features.maintenance_features(scored, as_of=cutoff)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    joined = features.maintenance_features(readings, features.rule_score(readings), cutoff)
+    one, other = ({r["device_id"]: r.asDict() for r in df.collect()} for df in (found, joined))
+    assert one.keys() == other.keys()
+    for device, row in one.items():
+        for name, value in row.items():
+            same = other[device][name]
+            assert same == value or math.isclose(same, value, rel_tol=1e-9, abs_tol=1e-9), (device, name)
