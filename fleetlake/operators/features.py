@@ -133,30 +133,35 @@ def rolling_extremes(readings: DataFrame, k: int = 10, block_rows: int = 50_000)
 
 # ---------------------------------------------------------------- time windows
 
-def frame_stats(t: np.ndarray, x: np.ndarray, minutes: int) -> tuple[np.ndarray, ...]:
-    """Row count, mean, stddev, trend and volatility of ``x`` over (t - minutes, t] for every row.
+def frame_stats(t: np.ndarray, x: np.ndarray, cuts: np.ndarray, minutes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each of ``minutes`` the row count, mean, stddev, trend and volatility of ``x`` over (t - minutes, t] at every row.
 
-    ``t`` ascends, in microseconds; rows of equal time are in each other's frames.  Every
-    frame is the difference of two running sums, so the work is linear in the rows.
+    ``t`` ascends in each block, in microseconds, and ``cuts`` are the blocks' first rows; rows of equal
+    time are in each other's frames.  Every frame is the difference of two running sums, so the work is
+    linear in the rows, and all blocks are worked on at once, however small they are.
     """
-    def total(values: np.ndarray, start: np.ndarray) -> np.ndarray:
-        running = np.concatenate([[0], np.cumsum(values, dtype=np.longdouble)])
-        return (running[end] - running[start]).astype("float64")
-
-    start, end = np.searchsorted(t, t - minutes * MINUTE, "right"), np.searchsorted(t, t, "right")
-    n = (end - start).astype("float64")
-    centre = x.mean()
+    size = np.diff(np.append(cuts, len(t)))
+    first, of = np.repeat(cuts, size), np.repeat(size, size)
+    t = t - t[first]
+    t += np.repeat(np.arange(len(cuts)), size) * (t.max() + max(minutes) * MINUTE + 1)  # no frame reaches into another block
+    centre = np.repeat(np.add.reduceat(x, cuts) / size, size)
     x = x - centre
     step = np.diff(x, prepend=x[:1])  # a frame's first row has no step inside the frame
-    sx, sd = total(x, start), total(step, start + 1)
-    place = np.arange(len(x)) - len(x) / 2
-    middle = (start + end - 1) / 2 - len(x) / 2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        mean = sx / n
-        std = np.sqrt(np.maximum(total(x * x, start) / n - mean ** 2, 0))
-        trend = (total(place * x, start) - middle * sx) / (n * (n * n - 1) / 12)
-        volatility = np.sqrt(np.maximum(total(step * step, start + 1) / (n - 1) - (sd / (n - 1)) ** 2, 0))
-    return n, mean + centre, std, trend, volatility
+    place = np.arange(len(x)) - first - of / 2
+    sums = [np.concatenate([[0], np.cumsum(v, dtype=np.longdouble)]) for v in (x, x * x, place * x, step, step * step)]
+    end = np.searchsorted(t, t, "right")
+    for length in minutes:
+        start = np.searchsorted(t, t - length * MINUTE, "right")
+        sx, sxx, spx = ((s[end] - s[start]).astype("float64") for s in sums[:3])
+        sd, sdd = ((s[end] - s[start + 1]).astype("float64") for s in sums[3:])
+        n = (end - start).astype("float64")
+        middle = (start + end - 1) / 2 - first - of / 2
+        with np.errstate(divide="ignore", invalid="ignore"):
+            mean = sx / n
+            std = np.sqrt(np.maximum(sxx / n - mean ** 2, 0))
+            trend = (spx - middle * sx) / (n * (n * n - 1) / 12)
+            volatility = np.sqrt(np.maximum(sdd / (n - 1) - (sd / (n - 1)) ** 2, 0))
+        yield n, mean + centre, std, trend, volatility
 
 
 def rolling_time_stats(df: DataFrame, minutes=(5, 15, 30, 60), value: str = "temperature",
@@ -182,11 +187,9 @@ def rolling_time_stats(df: DataFrame, minutes=(5, 15, 30, 60), value: str = "tem
 
     def add(rows: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         t, x = rows["_t"].to_numpy(), rows[value].to_numpy()
-        found = [[frame_stats(t[a:b], x[a:b], m) for a, b in zip(cuts, [*cuts[1:], len(t)])] for m in minutes]
         out = rows.select(columns)
         stats = []
-        for parts in found:
-            n, *values = map(np.concatenate, zip(*parts))
+        for n, *values in frame_stats(t, x, cuts, minutes):
             stats += [pa.array(v, mask=n < 2) for v in values]
         for name, column in zip(names, stats):
             out = out.append_column(name, column)

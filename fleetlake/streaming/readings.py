@@ -23,7 +23,7 @@ from fleetlake.operators import rule_score as rules
 from fleetlake.operators.blocks import DAY, MINUTE
 from fleetlake.session import new_path, ship_package
 from fleetlake.sources.tables import MEASURES, READINGS_SCHEMA, stream_table
-from fleetlake.streaming.store import BatchTable, add_new, days_in, drain, latest
+from fleetlake.streaming.store import BatchTable, add_new, days_in, drain, latest, newest_results
 
 #: How long a window stays open for readings that arrive late.
 DELAY = dt.timedelta(minutes=10)
@@ -156,26 +156,29 @@ def run_live_features(spark: SparkSession, base: str, out: str | None = None, fi
     kept = columns_of("record_seq", "device_id", "timestamp", "temperature")
     rows = BatchTable(f"{out}/readings", kept)
     results = BatchTable(f"{out}/features", T.StructType(
-        [*kept.fields, *[T.StructField(c, T.DoubleType()) for c in features.ROLLING_TIME_COLUMNS]]))
+        [*kept.fields, *[T.StructField(c, T.DoubleType()) for c in features.ROLLING_TIME_COLUMNS]]), by_day=False)
     at = F.unix_micros("timestamp")
     hour = F.floor(at / HOUR)
 
     def each(batch: DataFrame, number: int) -> None:
         new = add_new(spark, rows, batch, number, "timestamp")
         touched = new.groupBy(F.col("device_id").alias("_of"), hour.alias("_hour")).agg(F.min(at).alias("_from"), F.max(at).alias("_to"))
-
-        def around(*hours: int) -> DataFrame:
-            return touched.withColumn("_hour", F.explode(F.array(*[F.col("_hour") + h for h in hours])))
-
-        same = F.col("device_id").eqNullSafe(F.col("_of")) & (hour == F.col("_hour"))
-        near = rows.read(spark, number, days_in(new, before=1, after=1)).join(around(-1, 0, 1), same, "left_semi")
-        changed = same & (at >= F.col("_from")) & (at < F.col("_to") + HOUR)
-        found = features.rolling_time_stats(near.select(*kept.names, "day"), block=HOUR).join(around(0, 1), changed, "left_semi")
-        results.write(found, number)
+        # Rows after the first new one in their own hour change, and those up to an hour after the last one of the hour before.
+        none = F.lit(None).cast("long")
+        around = touched.select("_of", F.inline(F.array(
+            F.struct((F.col("_hour") - 1).alias("_hour"), none.alias("_from"), none.alias("_until")),
+            F.struct("_hour", "_from", none.alias("_until")),
+            F.struct((F.col("_hour") + 1).alias("_hour"), none.alias("_from"), (F.col("_to") + HOUR).alias("_until")))))
+        around = around.groupBy("_of", "_hour").agg(F.min("_from").alias("_from"), F.max("_until").alias("_until"))
+        changed = F.coalesce(at >= F.col("_from"), F.lit(False)) | F.coalesce(at < F.col("_until"), F.lit(False))
+        near = rows.read(spark, number, days_in(new, before=1, after=1)).join(
+            around, F.col("device_id").eqNullSafe(F.col("_of")) & (hour == F.col("_hour")))
+        found = features.rolling_time_stats(near.select(*kept.names, changed.alias("_changed")))
+        results.write(found.filter("_changed"), number)
 
     stream = stream_table(spark, base, "readings", files).withColumn("temperature", nan_to_null("temperature"))
     drain(stream.filter("temperature IS NOT NULL"), out, each)
-    return latest(results.read(spark), "record_seq").drop("batch", "day")
+    return newest_results(spark, results)
 
 
 def run_rule_score(spark: SparkSession, base: str, out: str | None = None, files: int | None = None) -> DataFrame:

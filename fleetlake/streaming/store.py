@@ -24,18 +24,26 @@ from fleetlake.session import path_exists
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table with a folder for each batch number and, in it, for each ``day``."""
+    """A Parquet table with a folder for each batch number and, in it, for each ``day``.
+
+    Tables that are only read as a whole need no days (``by_day`` is false), which saves the shuffle by day.
+    """
 
     path: str
     schema: T.StructType
+    by_day: bool = True
 
     def write(self, rows: DataFrame, batch: int) -> None:
+        path = f"{self.path}/batch={batch}"
+        if not self.by_day:
+            rows.select(*self.schema.names).write.mode("overwrite").parquet(path)
+            return
         rows = rows.select(*self.schema.names, "day").hint("rebalance", "day")
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/batch={batch}")
+        rows.write.mode("overwrite").partitionBy("day").parquet(path)
 
     def read(self, spark: SparkSession, upto: int | None = None, days: Iterable[dt.date] | None = None) -> DataFrame:
         """Rows with their ``batch`` and ``day``; only of batches up to ``upto`` and of the given days."""
-        schema = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+        schema = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType()), *[T.StructField("day", T.DateType())] * self.by_day])
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], schema)
         rows = spark.read.schema(schema).parquet(self.path)
@@ -56,6 +64,13 @@ def latest(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumn("_place", F.row_number().over(order)).filter("_place = 1").drop("_place")
 
 
+def newest_results(spark: SparkSession, table: BatchTable, key: str = "record_seq") -> DataFrame:
+    """The last version of each row.  A batch writes a row once, so a single batch needs no comparing."""
+    rows = table.read(spark)
+    several = rows.select("batch").distinct().count() > 1
+    return (latest(rows, key) if several else rows).select(*table.schema.names)
+
+
 def add_new(spark: SparkSession, table: BatchTable, rows: DataFrame, batch: int, time: str, key: str = "record_seq") -> DataFrame:
     """Stores the rows whose ``key`` no earlier batch has, once each, and returns them.
 

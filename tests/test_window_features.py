@@ -109,3 +109,21 @@ def test_rule_score_brute_force(spark, data_dir):
                 accepted = None if pd.isna(row.temperature) else t
     got = {r["record_seq"]: r["score"] for r in features.rule_score(readings(spark, base)).collect()}
     assert got == want
+
+
+def test_frames_of_many_blocks_at_once():
+    rng = np.random.default_rng(3)
+    sizes = [1, 5, 1, 40, 2]
+    times = [np.sort(rng.integers(0, 7_200, n)) * 1_000_000 for n in sizes]
+    values = [rng.normal(1_000 * i, 5, n) for i, n in enumerate(sizes)]
+    cuts = np.cumsum([0, *sizes[:-1]])
+    together = list(features.frame_stats(np.concatenate(times), np.concatenate(values), cuts, (5, 60)))
+    for t, x, cut in zip(times, values, cuts):
+        for minutes, found in zip((5, 60), together):
+            for i in range(len(t)):
+                frame = x[(t > t[i] - minutes * 60_000_000) & (t <= t[i])]
+                n, mean, std, trend, volatility = (column[cut + i] for column in found)
+                assert n == len(frame) and _close(mean, frame.mean())
+                if n > 1:
+                    assert _close(std, frame.std()) and _close(volatility, np.diff(frame).std())
+                    assert _close(trend, np.polyfit(np.arange(len(frame)), frame, 1)[0])
