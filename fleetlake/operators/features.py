@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.columns import as_timestamp, haversine_km, to_datetime
-from fleetlake.operators.blocks import DAY, MINUTE, ORDER, day_of, time_blocks, with_row_windows
+from fleetlake.operators.blocks import DAY, MINUTE, ORDER, time_blocks, with_row_windows
 from fleetlake.operators.rule_score import rule_score
 from fleetlake.session import ship_package
-from fleetlake.sources.tables import prepare_readings
+from fleetlake.sources.tables import prepare_readings, spread
 
 # ---------------------------------------------------------------- calendar, flatten, keys
 
@@ -258,36 +258,33 @@ def live_features(readings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- as-of lags
 
-def time_lag_features(readings: DataFrame, hours=(1, 6, 24)) -> DataFrame:
+def time_lag_features(readings: DataFrame, hours=(1, 6, 24), block: int = 4 * DAY) -> DataFrame:
     """Each reading's device temperature at or before ``t - N`` hours (as-of join).
 
-    Spark has no as-of join, so probes (one per reading and lag) are unioned
-    with the candidate readings and ``last(ignorenulls)`` in time order picks the
-    latest candidate at or before each probe.  Candidates sort before probes at
-    equal times, and by ``record_seq`` among themselves.  Each day of a device is
-    one window, which starts with the last candidate of the days before.
+    A range frame that ends N hours before a reading holds its candidates, of which the newest
+    counts, by ``record_seq`` at equal times.  A device is worked on in blocks of ``block``
+    microseconds with the longest lag before them, and where that holds no candidate, the newest one
+    from before it is taken.  Redeliveries fall in the same block, so one shuffle serves for all.
     """
-    df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature"])
-    at = F.unix_micros("timestamp")
-    events = df.select(
-        "device_id", "record_seq", "temperature",
-        F.explode(F.array(*[F.struct(F.lit(h).alias("lag"), (at - h * 60 * MINUTE).alias("t")) for h in (0, *hours)])).alias("e"))
-    events = events.select(
-        "device_id", day_of(F.col("e.t")).alias("_day"), F.col("e.t").alias("_t"), F.col("e.lag").alias("_lag"),
-        "record_seq", F.when(F.col("e.lag") == 0, F.col("temperature")).alias("_v"))
-    before = Window.partitionBy("device_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    newest = F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct("_t", "record_seq")))
-    carried = events.groupBy("device_id", "_day").agg(newest.alias("_v")).select(
-        "device_id", "_day", F.lit(None).cast("long").alias("_t"), F.lit(-1).alias("_lag"),
-        F.lit(None).cast("long").alias("record_seq"), F.last("_v", ignorenulls=True).over(before).alias("_v"))
-    w = (Window.partitionBy("device_id", "_day").orderBy(F.col("_t").asc_nulls_first(), F.col("_lag") > 0, "record_seq")
-               .rowsBetween(Window.unboundedPreceding, 0))
-    found = (events.unionByName(carried)
-                   .withColumn("_found", F.last("_v", ignorenulls=True).over(w))
-                   .filter(F.col("_lag") > 0))
-    pivot = found.groupBy("record_seq").agg(
-        *[F.max(F.when(F.col("_lag") == h, F.col("_found"))).alias(f"temp_lag_{h}h") for h in hours])
-    return df.select("record_seq", "device_id", "timestamp").join(pivot, "record_seq", "left")
+    back = max(hours) * 60 * MINUTE
+    df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature"], dedup=False)
+    dealt = spread(time_blocks(df, back, block).select(
+        "record_seq", "device_id", "temperature", "_block", F.unix_micros("timestamp").alias("_t")), "device_id", "_block")
+    order = F.when(F.col("temperature").isNotNull(), F.struct("_t", "record_seq"))
+
+    # The newest candidate that the next block doesn't get as a copy.
+    passed = F.when(F.col("_t") < (F.col("_block") + 1) * block - back, order)
+    before = Window.partitionBy("_of").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    newest = dealt.groupBy(F.col("device_id").alias("_of"), F.col("_block").alias("_at")).agg(F.max_by("temperature", passed).alias("_v"))
+    earlier = newest.select("_of", "_at", F.last("_v", ignorenulls=True).over(before).alias("_earlier"))
+
+    w = Window.partitionBy("device_id", "_block").orderBy("_t")
+    found = dealt.dropDuplicates(["device_id", "_block", "record_seq"]).withColumns({
+        f"_{h}": F.max_by("temperature", order).over(w.rangeBetween(Window.unboundedPreceding, -h * 60 * MINUTE)) for h in hours})
+    own = found.filter(F.floor(F.col("_t") / block) == F.col("_block"))
+    return own.join(earlier, (F.col("device_id") == F.col("_of")) & (F.col("_block") == F.col("_at")), "left").select(
+        "record_seq", "device_id", F.timestamp_micros("_t").alias("timestamp"),
+        *[F.coalesce(f"_{h}", "_earlier").alias(f"temp_lag_{h}h") for h in hours])
 
 
 # ---------------------------------------------------------------- calendar-day and hourly series

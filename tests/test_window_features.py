@@ -127,3 +127,18 @@ def test_frames_of_many_blocks_at_once():
                 if n > 1:
                     assert _close(std, frame.std()) and _close(volatility, np.diff(frame).std())
                     assert _close(trend, np.polyfit(np.arange(len(frame)), frame, 1)[0])
+
+
+def test_earlier_temperatures_brute_force_in_one_shuffle_of_readings(spark, data_dir):
+    rows = readings(spark, f"{data_dir}/sf0.001")
+    found = features.time_lag_features(rows.union(rows.limit(50)), block=2 * 86_400_000_000)
+    assert "Union" not in features.time_lag_features(rows)._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["record_seq"]: r for r in found.collect()}
+    pdf = _once(spark, f"{data_dir}/sf0.001")
+    assert found.count() == len(got) == rows.select("record_seq").distinct().count()
+    for _, g in pdf.groupby("device_id"):
+        t = g["timestamp"].astype("datetime64[us]").astype("int64").to_numpy()
+        for seq, at in zip(g["record_seq"], t):
+            for h in (1, 6, 24):
+                place = np.searchsorted(t, at - h * 3_600_000_000, "right") - 1
+                assert got[seq][f"temp_lag_{h}h"] == (g["temperature"].iloc[place] if place >= 0 else None)
