@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.sources.tables import once_per_record
+from fleetlake.sources.tables import spread
 
 
 def stays(moves: DataFrame) -> DataFrame:
@@ -40,13 +40,13 @@ def site_load(readings: DataFrame, moves: DataFrame, capacity: int = 5000, near:
 
     ``near_capacity`` marks hours whose busiest five minutes reach ``near`` of ``capacity``.
     """
-    once = once_per_record(readings.select("record_seq", "device_id", "ingest_time"))
-    slot = F.window("ingest_time", "5 minutes").start
-    counted = with_site(once, moves).groupBy("site", slot.alias("slot"), "device_id").agg(F.count("*").alias("readings"))
-    key = ["site", F.date_trunc("hour", "slot").alias("hour_start")]
-    devices = counted.select(*key, "device_id").distinct().groupBy("site", "hour_start").agg(F.count("device_id").alias("devices"))
-    slots = counted.groupBy("site", "slot").agg(F.sum("readings").alias("readings"))
-    hours = slots.groupBy(*key).agg(F.sum("readings").alias("readings"), F.max("readings").alias("peak_5min"))
-    devices = devices.select(F.col("site").alias("_site"), F.col("hour_start").alias("_hour"), "devices")
-    both = hours.join(devices, F.col("site").eqNullSafe(F.col("_site")) & (F.col("hour_start") == F.col("_hour")))
-    return both.select("site", "hour_start", "readings", "devices", "peak_5min", (F.col("peak_5min") >= near * capacity).alias("near_capacity"))
+    arrived = with_site(readings.select("record_seq", "device_id", "ingest_time"), moves)
+    # Redeliveries arrived from the same device at the same time, so they are found among the rows of that hour.
+    arrived = spread(arrived.withColumn("hour_start", F.date_trunc("hour", "ingest_time")), "device_id", "hour_start")
+    once = arrived.dropDuplicates(["device_id", "hour_start", "record_seq"])
+    slots = [f"_slot_{i}" for i in range(12)]
+    slot = F.floor(F.minute("ingest_time") / 5)
+    per_device = once.groupBy("site", "hour_start", "device_id").agg(*[F.count_if(slot == i).alias(name) for i, name in enumerate(slots)])
+    hours = per_device.groupBy("site", "hour_start").agg(F.count("*").alias("devices"), *[F.sum(name).alias(name) for name in slots])
+    hours = hours.withColumns({"readings": sum(F.col(name) for name in slots), "peak_5min": F.greatest(*slots)})
+    return hours.select("site", "hour_start", "readings", "devices", "peak_5min", (F.col("peak_5min") >= near * capacity).alias("near_capacity"))

@@ -32,6 +32,8 @@ def test_site_load(spark):
     assert {(r[0], (r[1] - begin) // 3600, *r[2:]) for r in hours} == {
         (None, 0, 1, 1, 1, False), ("north", 1, 3, 1, 2, True), ("north", 29, 1, 1, 1, False), ("west", 30, 2, 2, 2, True),
         (None, 70, 3, 3, 2, True)}
+    # Readings meet the stays once; devices and five-minute peaks are counted together.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 2
 
 
 def samples(spark, rows):
