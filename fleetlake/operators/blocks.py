@@ -41,8 +41,9 @@ def with_row_windows(df: DataFrame, before: int, columns: Callable[[WindowSpec],
 
     Frames may reach ``before`` rows back.  Rows are numbered per device, from row numbers
     within each day and the counts of the days before, and cut into blocks of ``rows`` rows.
+    Rows that have their ``_day`` already may be dealt out by it, which saves a shuffle.
     """
-    df = df.withColumn("_day", day_of(F.unix_micros("timestamp")))
+    df = df if "_day" in df.columns else df.withColumn("_day", day_of(F.unix_micros("timestamp")))
     earlier = Window.partitionBy("_of").orderBy("_on").rowsBetween(Window.unboundedPreceding, -1)
     counts = df.groupBy(F.col("device_id").alias("_of"), F.col("_day").alias("_on")).count().select(
         "_of", "_on", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_earlier"))

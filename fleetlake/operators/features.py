@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.columns import as_timestamp, haversine_km, to_datetime
-from fleetlake.operators.blocks import DAY, MINUTE, ORDER, time_blocks, with_row_windows
+from fleetlake.operators.blocks import DAY, MINUTE, ORDER, day_of, time_blocks, with_row_windows
 from fleetlake.operators.rule_score import rule_score
 from fleetlake.session import ship_package
 from fleetlake.sources.tables import prepare_readings, spread
@@ -105,9 +105,12 @@ def feature_matrix(readings: DataFrame, block_rows: int = 50_000) -> DataFrame:
     """The anomaly model's 20 numeric features per reading, complete rows only.
 
     Rolling statistics and lags share one window specification, so Spark sorts
-    each block of a device once for all of them.
+    each block of a device once for all of them.  Redeliveries are left out among the
+    rows of their device and day, where the rows are numbered too.
     """
-    df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature", "humidity", "pressure"])
+    df = prepare_readings(readings, columns=["device_id", "timestamp", "temperature", "humidity", "pressure"], dedup=False)
+    df = df.withColumn("_day", day_of(F.unix_micros("timestamp"))).repartition("device_id", "_day")
+    df = df.dropDuplicates(["device_id", "_day", "record_seq"])
     df = with_row_windows(df, 29, lambda w: rolling_columns(w) | lag_columns(w), block_rows)
     df = df.withColumns({
         "hour": F.hour("timestamp").cast("int"),

@@ -30,9 +30,9 @@ def residual_outliers(spark: SparkSession, base: str) -> DataFrame:
     return ops.residual_outliers(feats.hourly_means(readings(spark, base)))
 
 
-def _stored_features(spark: SparkSession, base: str) -> DataFrame:
+def _stored_features(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """The feature matrix written once under the shared folder and read back (cuts lineage)."""
-    path = new_path(spark, "features")
+    path = path or new_path(spark, "features")
     feats.feature_matrix(readings(spark, base)).write.parquet(path)
     return spark.read.parquet(path)
 
@@ -40,10 +40,10 @@ def _stored_features(spark: SparkSession, base: str) -> DataFrame:
 def anomaly_model_training(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Feature matrix -> CSV export -> random cut forest (100 trees, 256 rows each), saved.
 
-    Returns the saved forest's node table.
+    The features stay beside the model.  Returns the saved forest's node table.
     """
     out = output or new_path(spark, "anomaly_model")
-    matrix = _stored_features(spark, base)
+    matrix = _stored_features(spark, base, f"{out}/features")
     export_csv(matrix.select(*feats.FEATURE_COLUMNS), f"{out}/train_csv", header=True)
     forest = models.fit_forest(matrix, feats.FEATURE_COLUMNS, trees=FOREST_TREES, sample=FOREST_SAMPLE,
                                seed=SEED, cut="range")
@@ -59,7 +59,7 @@ def batch_anomaly_scoring(spark: SparkSession, base: str, output: str | None = N
     out = output or new_path(spark, "anomaly_model")
     anomaly_model_training(spark, base, output=out)
     forest = spark.read.parquet(f"{out}/forest")
-    matrix = _stored_features(spark, base)
+    matrix = spark.read.parquet(f"{out}/features")
     scored = models.score_forest(matrix, forest, feats.FEATURE_COLUMNS, sample=FOREST_SAMPLE,
                                  keep=("record_seq", "device_id", "timestamp"), out="anomaly_score")
     scored.write.parquet(f"{out}/scores")

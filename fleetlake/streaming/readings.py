@@ -21,7 +21,7 @@ from fleetlake.functions.columns import is_anomaly, nan_to_null, round_half_up
 from fleetlake.operators import features, models
 from fleetlake.operators import rule_score as rules
 from fleetlake.operators.blocks import DAY, MINUTE
-from fleetlake.session import new_path, ship_package
+from fleetlake.session import new_path, path_exists, ship_package
 from fleetlake.sources.tables import MEASURES, READINGS_SCHEMA, stream_table
 from fleetlake.streaming.store import BatchTable, add_new, days_in, drain, latest, newest_results
 
@@ -249,7 +249,7 @@ def run_anomaly_scoring(spark: SparkSession, base: str, forest: DataFrame, thres
     out = out or new_path(spark, "stream_anomaly_scoring")
     rows = BatchTable(f"{out}/readings", columns_of("record_seq", "device_id", "timestamp", *MEASURES))
     counts = BatchTable(f"{out}/counts", T.StructType.fromDDL("device_id string, rows long"))
-    results = BatchTable(f"{out}/scores", SCORED)
+    results = BatchTable(f"{out}/scores", SCORED, by_day=False)
     key = ["device_id", "day"]
 
     def each(batch: DataFrame, number: int) -> None:
@@ -262,15 +262,20 @@ def run_anomaly_scoring(spark: SparkSession, base: str, forest: DataFrame, thres
         days = spark.read.parquet(path)
         near = rows.read(spark, number, days_in(days)).join(days, key, "left_semi")
         first = touched.groupBy("device_id").agg(F.min("_from").alias("_from"))
-        again = near.join(days.filter("redo"), key, "left_semi").join(first, "device_id").filter(F.col("timestamp") >= F.col("_from"))
+
+        def changed(of: DataFrame) -> DataFrame:
+            return of.join(days.filter("redo"), key, "left_semi").join(first, "device_id").filter(F.col("timestamp") >= F.col("_from"))
+
         # Stored first: planning a join with that many computed columns takes longer than the work.
         features.feature_matrix(near).write.mode("overwrite").parquet(path := f"{out}/features/batch={number}")
-        matrix = spark.read.parquet(path).join(again, "record_seq", "left_semi")
-        scored = models.score_forest(matrix, forest, features.FEATURE_COLUMNS, sample, ("record_seq",), "anomaly_score")
-        # A reading whose history isn't complete any more gets a null score in place of an earlier one.
-        results.write(again.join(scored, "record_seq", "left"), number)
+        matrix = changed(spark.read.parquet(path).withColumn("day", F.to_date("timestamp")))
+        scored = models.score_forest(matrix, forest, features.FEATURE_COLUMNS, sample, ("record_seq", "device_id", "timestamp"), "anomaly_score")
+        if path_exists(spark, results.path):
+            # A reading whose history isn't complete any more gets a null score in place of an earlier one.
+            scored = changed(near).join(scored.select("record_seq", "anomaly_score"), "record_seq", "left")
+        results.write(scored, number)
 
     drain(stream_table(spark, base, "readings", files), out, each)
     above = F.lit(threshold).cast("double")
-    return latest(results.read(spark), "record_seq").filter("anomaly_score IS NOT NULL").select(
+    return newest_results(spark, results).filter("anomaly_score IS NOT NULL").select(
         *SCORED.names, above.alias("threshold"), (F.col("anomaly_score") > above).alias("is_anomaly"))

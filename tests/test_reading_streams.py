@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import features, models
 from fleetlake.operators.rule_score import rule_score
+from fleetlake.plans import scoring
 from fleetlake.session import new_path
 from fleetlake.sources.tables import prepare_readings, readings
 from fleetlake.streaming import readings as streams
@@ -127,3 +128,11 @@ def test_days_to_redo(spark):
             needed = {line[j][0] for i, (day, _) in enumerate(line) if day in redo for j in range(max(0, i - reach), i + 1)}
             assert {day for d, day in got if d == device and got[d, day][0]} == redo
             assert {day for d, day in got if d == device and got[d, day][1]} == needed
+
+
+def test_features_are_worked_out_once_for_training_and_scoring(spark, rows, monkeypatch):
+    rows.write.parquet(f"{(base := new_path(spark, 'once'))}/readings.parquet")
+    calls, matrix = [], features.feature_matrix
+    monkeypatch.setattr(features, "feature_matrix", lambda *given: calls.append(1) or matrix(*given))
+    scored = scoring.batch_anomaly_scoring(spark, base)
+    assert len(calls) == 1 and scored.count() == matrix(rows).count()
