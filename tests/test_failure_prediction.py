@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import features
+from fleetlake.plans import prediction
 from fleetlake.plans.prediction import predict_failure_frame
-from fleetlake.sources.tables import READINGS_SCHEMA
+from fleetlake.sources.tables import READINGS_SCHEMA, read_table
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 DAY = dt.timedelta(days=1)
@@ -76,3 +77,18 @@ def test_stored_scores_give_the_same_features_without_a_join(made_up):
         for name, value in row.items():
             same = other[device][name]
             assert same == value or math.isclose(same, value, rel_tol=1e-9, abs_tol=1e-9), (device, name)
+
+
+def test_both_equipment_models_read_stored_messages(spark, data_dir, monkeypatch):
+    given = []
+
+    def score(telemetry, **_):
+        given.append(telemetry)
+        return telemetry.select(F.col("isFail").alias("is_fail"), (F.col("sensor1") > 100).alias("predicted_fail"))
+
+    monkeypatch.setattr(prediction, "fit_and_score_equipment", score)
+    base = f"{data_dir}/sf0.001"
+    prediction.evaluate_models(spark, base)
+    usable = prediction.usable_telemetry(read_table(spark, base, "telemetry"))
+    assert len(given) == 2 and all("Aggregate" not in t._jdf.queryExecution().optimizedPlan().toString() for t in given)
+    assert [t.select("event_timestamp", "isFail").count() for t in given] == [usable.count()] * 2
